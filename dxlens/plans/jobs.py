@@ -138,7 +138,7 @@ def replay(spark: SparkSession, tables_dir: str, experiment_ids, store: ResultSt
     return run_experiments(
         spark, read_patient_batches(spark, tables_dir), read_expected_codes(spark, tables_dir),
         exps, recorded_answers(spark, tables_dir, [e.experiment_id for e in exps]), store,
-        RunOptions(cutoff_at_run=True, history=history))
+        RunOptions(cutoff_at_run=True, history=history, recorded_answers=True))
 
 
 # --------------------------------------------------------------- sources

@@ -39,12 +39,16 @@ class RunOptions:
     ``cutoff_at_run``: group only batches ingested before the experiment's
     ``run_at`` (replays of past experiments).  ``history``: partition the
     result tables by experiment.  ``store_text``: keep the joined clinical
-    text in ``llm_sp_results``.
+    text in ``llm_sp_results``.  ``recorded_answers``: the answers are a
+    stored log that may be read again; answers whose group is not among
+    the current groups are then flattened and scored too.  Never set it
+    for a live model, whose answers must be read only once.
     """
 
     cutoff_at_run: bool = False
     history: bool = False
     store_text: bool = True
+    recorded_answers: bool = False
 
 
 def experiment_labels(spark: SparkSession, exps: Sequence[Experiment]) -> DataFrame:
@@ -115,7 +119,20 @@ def run_experiments(
 
     keep = ["experiment_id", "experiment_name", "patient_id", "batch_group_range", "min_date",
             "max_date", "batch_group_summary", "model_used", "extracted_at"]
-    parsed = stored_results.withColumn("codes", F.try_parse_json("icd10_codes_json"))
+    flatten = stored_results
+    if options.recorded_answers:
+        orphans = rp.with_results(rp.decode_replies(
+            answers.join(groups.select(*key), on=key, how="left_anti")))
+        orphans = orphans.join(F.broadcast(labels), "experiment_id", "left").select(
+            "experiment_id", "experiment_name", "patient_id", "batch_group_range",
+            F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"),
+            F.lit(None).cast("string").alias("clinical_text"),
+            F.col("response_text").alias("llm_response"),
+            F.to_json("codes").alias("icd10_codes_json"), "batch_group_summary",
+            "num_codes_extracted", F.col("model_name").alias("model_used"),
+            F.col("run_at").alias("extracted_at"))
+        flatten = stored_results.unionByName(orphans)
+    parsed = flatten.withColumn("codes", F.try_parse_json("icd10_codes_json"))
     codes = rp.explode_codes(parsed, "codes", keep=keep, evidence_json=True)
     stored_codes = _write(store, codes, "llm_extracted_codes", options)
 
