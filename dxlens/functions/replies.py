@@ -5,6 +5,11 @@ around the payload text; the payload may also sit under ``message``, come
 bare, or be wrapped in a Markdown fence.  The payload is parsed into a
 VARIANT so that irregular shapes (bare strings among objects, objects
 instead of arrays) keep their good parts.
+
+Parsing is the costly step.  Spark inlines a column into every place that
+uses it unless the column is its own projection, so callers that use a
+parse result more than once should first store :func:`parse_wrapped` in a
+column and derive the rest from that column (as ``decode_replies`` does).
 """
 
 from __future__ import annotations
@@ -18,35 +23,57 @@ from pyspark.sql import functions as F
 _END_MARK = "~dxlens:end-of-reply~"
 
 
+def parse_wrapped(text: Column) -> Column:
+    """``text`` parsed as ``[<text>, "<end mark>"]`` into a VARIANT."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def wrapped_ok(wrapped: Column) -> Column:
+    """True when the wrapped parse holds exactly one value before the end
+    mark: no trailing prose, no second value, not cut off.  Duplicate keys
+    and trailing commas already fail the parse."""
+    return F.coalesce(
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        F.lit(False))
+
+
+def wrapped_value(wrapped: Column, ok: Column, path: str = "$[0]", kind: str = "variant") -> Column:
+    """The parsed value (or a path inside it) when ``ok``, else NULL."""
+    return F.when(ok, F.try_variant_get(wrapped, path, kind))
+
+
 def strict_parse_json(text: Column) -> Column:
     """Parse ``text`` as exactly one JSON value into a VARIANT, else NULL.
 
-    The text is parsed as ``[<text>, "<end mark>"]``; it is valid only when
-    that array has exactly two elements and the second is the end mark,
-    which rules out trailing prose, a second value, and cut-off text.
-    Duplicate keys and trailing commas are rejected by the parser.
+    Single-use convenience: it repeats the parse expression, so store
+    :func:`parse_wrapped` in a column when the result is used more than
+    once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & \
-        F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
+    wrapped = parse_wrapped(text)
+    return wrapped_value(wrapped, wrapped_ok(wrapped))
 
 
-def response_text(raw: Column) -> Column:
-    """Reply text out of the envelope.
+def envelope_text(wrapped: Column, ok: Column, raw: Column) -> Column:
+    """Reply text out of a parsed envelope.
 
     First of: ``choices[0].messages``, then ``choices[0].message`` (a JSON
     string gives its text, any other value its JSON text; JSON null counts
     as absent), else the raw response unchanged.  Keys are case-sensitive.
     """
-    envelope = strict_parse_json(raw)
     return F.coalesce(
-        F.try_variant_get(envelope, "$.choices[0].messages", "string"),
-        F.try_variant_get(envelope, "$.choices[0].message", "string"),
+        wrapped_value(wrapped, ok, "$[0].choices[0].messages", "string"),
+        wrapped_value(wrapped, ok, "$[0].choices[0].message", "string"),
         raw,
     )
 
 
+def response_text(raw: Column) -> Column:
+    """Single-use form of :func:`envelope_text` straight from the raw text."""
+    wrapped = parse_wrapped(raw)
+    return envelope_text(wrapped, wrapped_ok(wrapped), raw)
+
+
 def strip_fences(text: Column) -> Column:
     """Remove one leading ``^\\s*```[a-z]*\\s*`` and one trailing
     ``\\s*```\\s*$``.  Only lower-case tags are stripped."""

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from dxlens.functions.codes import normalize_code
 from dxlens.functions.replies import (
-    reply_payload,
+    envelope_text,
+    parse_wrapped,
     response_text,
+    strip_fences,
     variant_array_size,
     variant_string,
+    wrapped_ok,
+    wrapped_value,
 )
 from dxlens.session import join_small
 
@@ -43,10 +47,20 @@ def latest_replies(log: DataFrame) -> DataFrame:
 def decode_replies(latest: DataFrame) -> DataFrame:
     """Add ``response_text`` (reply text out of its envelope), ``payload``
     (VARIANT, NULL when the fence-stripped text is not one JSON value) and
-    ``parsed_ok``."""
-    d = latest.withColumn("response_text", response_text(F.col("llm_raw_response")))
-    d = d.withColumn("payload", reply_payload(F.col("response_text")))
-    return d.withColumn("parsed_ok", F.col("payload").isNotNull())
+    ``parsed_ok``.
+
+    Each parse is stored in its own column before anything reads it, so the
+    raw response and the reply text are each parsed exactly once per row.
+    """
+    raw = F.col("llm_raw_response")
+    d = latest.withColumn("_env", parse_wrapped(raw))
+    d = d.withColumn("_env_ok", wrapped_ok(F.col("_env")))
+    d = d.withColumn("response_text", envelope_text(F.col("_env"), F.col("_env_ok"), raw)) \
+        .drop("_env", "_env_ok")
+    d = d.withColumn("_body", parse_wrapped(strip_fences(F.col("response_text"))))
+    d = d.withColumn("parsed_ok", wrapped_ok(F.col("_body")))
+    return d.withColumn("payload", wrapped_value(F.col("_body"), F.col("parsed_ok"))) \
+        .drop("_body")
 
 
 def unwrap_response(latest: DataFrame) -> DataFrame:
@@ -77,12 +91,14 @@ def with_results(decoded: DataFrame) -> DataFrame:
     (array size; 0 when the payload or key is missing; NULL for JSON null
     or a non-array)."""
     p = F.col("payload")
-    return (decoded
-            .withColumn("codes", code_list(p))
-            .withColumn("batch_group_summary", variant_string(p, "$.batch_group_summary"))
-            .withColumn("num_codes_extracted",
-                        F.when(p.isNull(), F.lit(0).cast("bigint"))
-                         .otherwise(variant_array_size(p, "$.icd10_codes", missing=0))))
+    d = decoded.withColumn("_node", F.try_variant_get(p, "$.icd10_codes", "variant"))
+    node = F.col("_node")
+    size = F.array_size(F.try_variant_get(node, "$", "array<variant>")).cast("bigint")
+    return (d.withColumn("codes", F.when(~F.is_variant_null(node), node))
+             .withColumn("batch_group_summary", variant_string(p, "$.batch_group_summary"))
+             .withColumn("num_codes_extracted",
+                         F.when(node.isNull(), F.lit(0).cast("bigint")).otherwise(size))
+             .drop("_node"))
 
 
 def extraction_results(decoded: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -97,6 +113,21 @@ def extraction_results(decoded: DataFrame, experiments: DataFrame) -> DataFrame:
                     "num_codes_extracted", "model_used")
 
 
+def _element_fields(v, i, evidence_json: bool):
+    """Fields of one code-list element, computed inside the array lambda so
+    that the exploded rows carry plain struct fields."""
+    fields = [
+        i.alias("i"),
+        variant_string(v, "$.code").alias("code"),
+        F.try_variant_get(v, "$.justification", "string").alias("justification"),
+        variant_array_size(v, "$.evidence", missing=0).alias("evidence_count"),
+    ]
+    if evidence_json:
+        fields.append(F.to_json(F.try_variant_get(v, "$.evidence", "variant"))
+                      .alias("evidence_json"))
+    return F.struct(*fields)
+
+
 def explode_codes(results: DataFrame, codes_col: str = "codes",
                   keep=("experiment_id", "patient_id", "batch_group_range"),
                   evidence_json: bool = False) -> DataFrame:
@@ -105,33 +136,29 @@ def explode_codes(results: DataFrame, codes_col: str = "codes",
 
     ``icd10_code`` is the element's ``code`` when it is a string; rows with
     a NULL or blank code are dropped after positions are assigned.
-    ``evidence_json`` adds the element's evidence list as JSON text.
+    ``evidence_json`` adds the element's evidence list as JSON text.  The
+    flatten is a generator over each row: no shuffle.
     """
     codes = F.col(codes_col)
-    as_array = F.try_variant_get(codes, "$", "array<variant>")
-    as_object = F.try_variant_get(codes, "$", "map<string,variant>")
+    no_index = F.lit(None).cast("long")
     items = F.coalesce(
-        F.transform(as_array, lambda v, i: F.struct(i.cast("long").alias("i"), v.alias("v"))),
-        F.transform(F.map_values(as_object),
-                    lambda v: F.struct(F.lit(None).cast("long").alias("i"), v.alias("v"))),
+        F.transform(F.try_variant_get(codes, "$", "array<variant>"),
+                    lambda v, i: _element_fields(v, i.cast("long"), evidence_json)),
+        F.transform(F.map_values(F.try_variant_get(codes, "$", "map<string,variant>")),
+                    lambda v: _element_fields(v, no_index, evidence_json)),
     )
     exploded = results.where(codes.isNotNull()).select(*keep, F.explode(items).alias("e"))
-    el = F.col("e.v")
-    code = variant_string(el, "$.code")
-    out = exploded.select(
+    code = F.col("e.code")
+    out = exploded.where(code.isNotNull() & (F.length(F.trim(code)) > 0))
+    return out.select(
         *keep,
         code.alias("icd10_code"),
-        F.try_variant_get(el, "$.justification", "string").alias("justification"),
-        variant_array_size(el, "$.evidence", missing=0).alias("evidence_count"),
+        normalize_code(code).alias("icd10_code_normalized"),
+        F.col("e.justification").alias("justification"),
+        F.col("e.evidence_count").alias("evidence_count"),
         F.col("e.i").alias("code_index"),
-        *([F.to_json(F.try_variant_get(el, "$.evidence", "variant")).alias("evidence_json")]
-          if evidence_json else []),
+        *([F.col("e.evidence_json").alias("evidence_json")] if evidence_json else []),
     )
-    out = out.where(F.col("icd10_code").isNotNull()
-                    & (F.length(F.trim(F.col("icd10_code"))) > 0))
-    return out.select(*keep, "icd10_code", normalize_code(F.col("icd10_code"))
-                      .alias("icd10_code_normalized"), "justification", "evidence_count",
-                      "code_index", *(["evidence_json"] if evidence_json else []))
 
 
 def normalize_codes(codes: DataFrame) -> DataFrame:

@@ -121,8 +121,10 @@ def run_experiments(
             "max_date", "batch_group_summary", "model_used", "extracted_at"]
     flatten = stored_results
     if options.recorded_answers:
+        # The stored table holds exactly the current groups, so the anti join
+        # reads it instead of building the groups again.
         orphans = rp.with_results(rp.decode_replies(
-            answers.join(groups.select(*key), on=key, how="left_anti")))
+            answers.join(stored_results.select(*key), on=key, how="left_anti")))
         orphans = orphans.join(F.broadcast(labels), "experiment_id", "left").select(
             "experiment_id", "experiment_name", "patient_id", "batch_group_range",
             F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"),
