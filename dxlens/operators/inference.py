@@ -7,8 +7,6 @@
 * :func:`explicit_code_replies` is a model-free answer: the codes written
   literally in the text, built with Spark expressions in the reply shape a
   model returns, so the rest of the job cannot tell the difference.
-* :func:`pending_groups` keeps the groups that have no stored answer, for
-  incremental reruns.
 """
 
 from __future__ import annotations
@@ -151,16 +149,3 @@ def explicit_code_replies(groups: DataFrame, staged: DataFrame) -> DataFrame:
          .alias("batch_group_summary")))
     envelope = F.to_json(F.struct(F.array(F.struct(payload.alias("messages"))).alias("choices")))
     return g.select("patient_id", "batch_group_range", envelope.alias("llm_raw_response"))
-
-
-def pending_groups(groups: DataFrame, log: DataFrame, experiment_id: str) -> DataFrame:
-    """Groups with no ``ok`` reply of the experiment for exactly that
-    patient and range (an anti join on the group key)."""
-    done = (log.where((F.col("experiment_id") == F.lit(experiment_id))
-                      & (F.col("status") == F.lit("ok")))
-               .select(F.col("member_id").alias("patient_id"), "batch_group_range"))
-    return groups.join(done, on=["patient_id", "batch_group_range"], how="left_anti")
-
-
-__all__ = ["ChatBackend", "LiteralCodeBackend", "complete", "extract_explicit_codes",
-           "explicit_code_replies", "pending_groups"]

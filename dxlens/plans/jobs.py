@@ -23,6 +23,7 @@ from dxlens.config import (
     Experiment,
 )
 from dxlens.operators import checks, diagnostics, evaluate, inference, prepare, replies, reports
+from dxlens.plans import incremental
 from dxlens.plans.pipeline import (
     RunOptions,
     request_groups,
@@ -273,16 +274,14 @@ def extract_explicit_codes_job(spark: SparkSession, tables_dir: str) -> DataFram
 def incremental_extraction_run_job(spark: SparkSession, tables_dir: str,
                                    experiment_id: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
     """Groups of the experiment's current grouping (late batches included)
-    that have no successful stored reply, i.e. what a rerun would send."""
+    that have no successful reply in the request log: what an incremental
+    rerun (:func:`dxlens.plans.incremental.incremental_run`) would send."""
     e = experiment_setting(spark, tables_dir, experiment_id)
-    staged = prepare.stage_events(read_patient_batches(spark, tables_dir))
-    groups = prepare.experiment_groups(staged, e.batch_group_size, text=False) \
-        .where(F.col("batch_group_range").isNotNull())
-    pending = inference.pending_groups(groups, read_model_replies(spark, tables_dir),
-                                       e.experiment_id)
-    return pending.select(F.lit(e.experiment_id).alias("experiment_id"),
-                          F.col("patient_id").alias("member_id"), "batch_group_range",
-                          "num_batches")
+    groups = incremental.current_groups(read_patient_batches(spark, tables_dir), e, text=False)
+    answered = incremental.log_answers(read_model_replies(spark, tables_dir), e.experiment_id)
+    return incremental.pending(groups, answered).select(
+        "experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range",
+        "num_batches")
 
 
 # --------------------------------------------------------------- replies
