@@ -24,7 +24,7 @@ def normalize_code(code: Column) -> Column:
 
 
 def expected_code_array(codes: Column) -> Column:
-    """Reviewer code list -> array: drop ASCII spaces, split on commas.
+    """Expected code list -> array: drop ASCII spaces, split on commas.
 
     Empty pieces and repeats are kept (``'I10,'`` gives ``['I10', '']``),
     case is kept, NULL stays NULL.

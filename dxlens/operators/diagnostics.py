@@ -192,3 +192,21 @@ def approx_distinct_codes(codes: DataFrame, rsd: float = 0.01) -> DataFrame:
     return codes.groupBy("experiment_id").agg(
         F.approx_count_distinct("icd10_code_normalized", rsd).alias("distinct_codes"),
         F.approx_count_distinct("patient_id", rsd).alias("distinct_patients"))
+
+
+def retry_outcomes(log: DataFrame) -> DataFrame:
+    """Per experiment: request groups, groups answered on the first attempt,
+    groups with a failed attempt, failed groups later answered, and groups
+    never answered.  Two partial aggregations: per group, then per
+    experiment."""
+    ok = F.col("status") == F.lit("ok")
+    per_group = log.groupBy("experiment_id", "member_id", "batch_group_range").agg(
+        F.max(ok.cast("int")).alias("_ok"),
+        F.max((~ok).cast("int")).alias("_failed"),
+        F.max((ok & (F.col("attempt") == 1)).cast("int")).alias("_first_ok"))
+    return per_group.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count_if(F.col("_first_ok") == 1).alias("first_attempt_ok"),
+        F.count_if(F.col("_failed") == 1).alias("needed_retry"),
+        F.count_if((F.col("_failed") == 1) & (F.col("_ok") == 1)).alias("recovered"),
+        F.count_if(F.col("_ok") == 0).alias("never_answered"))

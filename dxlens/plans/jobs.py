@@ -335,6 +335,11 @@ def quarantine_bad_replies_job(spark: SparkSession, tables_dir: str) -> DataFram
     return bad
 
 
+def retry_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-try successes, retries and unanswered groups per experiment."""
+    return diagnostics.retry_outcomes(read_model_replies(spark, tables_dir))
+
+
 def reply_echo_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed replies that echo another patient or range."""
     return diagnostics.reply_echo_mismatches(_decoded(spark, tables_dir))
@@ -490,7 +495,7 @@ def events_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ground_truth_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ground truth as reviewers typed it."""
+    """Ground truth as it was typed."""
     return reports.ground_truth_listing(
         prepare.stage_ground_truth(read_expected_codes(spark, tables_dir)))
 
