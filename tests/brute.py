@@ -202,3 +202,8 @@ def code_sets(codes: list[dict]) -> dict:
     for c in codes:
         sets[(c["experiment_id"], c["patient_id"])].add(c["icd10_code_normalized"])
     return sets
+
+
+def two_places(score: float) -> float:
+    units = round(score * 10000)
+    return math.floor(Fraction(units, 100) + Fraction(1, 2)) / 100

@@ -107,3 +107,113 @@ def test_replay_equals_scorecard(spark, case):
         .toPandas()
     exp = pd.DataFrame([brute.summary(case["metrics"])[e]])
     assert_same_rows(got, exp[list(got.columns)], tol=1e-12)
+
+
+def _expected_codes_sorted_key(v):
+    return (v is not None, v or "")
+
+
+def test_record_ranking_and_best_worst(spark, case):
+    e = "exp_chunk8_large"
+    got = jobs.record_ranking_job(spark, case["folder"], e).toPandas().sort_values("position")
+    rows = [r for r in case["metrics"] if r["experiment_id"] == e]
+    rows.sort(key=lambda r: (-r["f1_score"], r["patient_id"],
+                             _expected_codes_sorted_key(r["expected_codes"]),
+                             _expected_codes_sorted_key(r["condition_notes"])))
+    assert list(got["position"]) == list(range(1, len(rows) + 1))
+    assert [(r.patient_id, r.true_positives) for r in got.itertuples()] == \
+        [(r["patient_id"], r["true_positives"]) for r in rows]
+    bw = {r.label: r for r in jobs.best_and_worst_job(spark, case["folder"], e).collect()}
+    assert bw["best"].patient_id == rows[0]["patient_id"]
+    assert bw["worst"].patient_id == rows[-1]["patient_id"]
+    assert bw["worst"].f1 == brute.two_places(rows[-1]["f1_score"])
+
+
+def test_reply_problem_reports(spark, case):
+    decoded = case["decoded"]
+    bad = {}
+    for d in decoded:
+        key = (d["experiment_id"], d["member_id"], d["batch_group_range"])
+        if not d["parsed_ok"]:
+            bad[key] = "unparsed"
+        elif not isinstance(brute.result_fields(d)["codes"], list):
+            bad[key] = "no_code_list"
+    got = {(r.experiment_id, r.member_id, r.batch_group_range): r.reason
+           for r in jobs.quarantine_bad_replies_job(spark, case["folder"]).collect()}
+    assert got == bad
+    rates = {r.experiment_id: r for r in jobs.parse_failure_rates_job(spark, case["folder"]).collect()}
+    log = case["log"]
+    for exp, r in rates.items():
+        ds = [d for d in decoded if d["experiment_id"] == exp]
+        assert r.answered == len(ds)
+        assert r.unparsed == sum(1 for d in ds if not d["parsed_ok"])
+        assert r.no_code_list == sum(1 for k, v in bad.items() if k[0] == exp and v == "no_code_list")
+        sub = log[log["experiment_id"] == exp]
+        groups = sub.groupby(["member_id", "batch_group_range"])["status"].apply(
+            lambda s: (s == "ok").any())
+        assert r.unanswered == int((~groups).sum())
+        assert r.failed_attempts == sub[sub["status"] != "ok"]["request_id"].nunique()
+
+
+def test_echo_mismatches(spark, case):
+    want = set()
+    for d in case["decoded"]:
+        if not d["parsed_ok"]:
+            continue
+        p = d["payload"] if isinstance(d["payload"], dict) else {}
+        pid, rng = p.get("patient_id"), p.get("batch_group_range")
+        pid = pid if isinstance(pid, str) else None
+        rng = rng if isinstance(rng, str) else None
+        if pid != d["member_id"] or rng != d["batch_group_range"]:
+            want.add((d["experiment_id"], d["member_id"], d["batch_group_range"], pid, rng))
+    got = {tuple(r) for r in jobs.reply_echo_mismatches_job(spark, case["folder"]).collect()}
+    assert got == want
+
+
+def test_per_code_accuracy(spark, case):
+    counts = {}
+    for r in case["metrics"]:
+        x = set(r["extracted_codes_array"])
+        e = set(r["expected_codes_array"] or [])
+        for c in x | e:
+            k = (r["experiment_id"], c)
+            tp, fp, fn = counts.get(k, (0, 0, 0))
+            counts[k] = (tp + (c in x and c in e), fp + (c in x and c not in e),
+                         fn + (c in e and c not in x))
+    got = {(r.experiment_id, r.code): (r.tp, r.fp, r.fn)
+           for r in jobs.per_code_accuracy_job(spark, case["folder"]).collect()}
+    assert got == counts
+
+
+def test_evidence_coverage(spark, case):
+    got = {r.experiment_id: r for r in jobs.evidence_coverage_job(spark, case["folder"]).collect()}
+    for exp, r in got.items():
+        rows = [c for c in case["codes"] if c["experiment_id"] == exp]
+        assert r.mentions == len(rows)
+        assert r.with_evidence == sum(1 for c in rows if (c["evidence_count"] or 0) > 0)
+        vals = [c["evidence_count"] for c in rows if c["evidence_count"] is not None]
+        assert abs(r.mean_evidence - sum(vals) / len(vals)) < 1e-9
+
+
+def test_history_equals_scorecards(spark, case):
+    got = jobs.experiment_history_job(spark, case["folder"]).drop(
+        "experiment_name", "evaluated_at").toPandas()
+    exp = pd.DataFrame(list(brute.summary(case["metrics"]).values()))
+    assert_same_rows(got, exp[list(got.columns)], tol=1e-12)
+
+
+def test_result_table_row_counts(spark, case):
+    e = "exp_chunk8_large"
+    got = {r.table_name: r.row_count
+           for r in jobs.output_table_row_counts_job(spark, case["folder"], e).collect()}
+    records = sum(1 for r in case["metrics"] if r["experiment_id"] == e)
+    assert got["llm_extracted_codes"] == sum(1 for c in case["codes"] if c["experiment_id"] == e)
+    assert got["eval_code_matches"] == got["eval_metrics_per_record"] == records
+    assert got["llm_call_log"] == 1 and got["eval_experiment_summary"] == 1
+    budget = {r.experiment_id: r.groups
+              for r in jobs.experiment_token_budget_job(spark, case["folder"]).collect()}
+    assert got["llm_sp_results"] == budget[e]
+    reset = {r.table_name: (r.present, r.row_count)
+             for r in jobs.reset_outputs_job(spark, case["folder"], e).collect()}
+    assert all(reset[t] == (False, None) for t in got)
+    assert reset["model_replies"] == (True, len(case["log"]))
