@@ -217,3 +217,51 @@ def test_result_table_row_counts(spark, case):
              for r in jobs.reset_outputs_job(spark, case["folder"], e).collect()}
     assert all(reset[t] == (False, None) for t in got)
     assert reset["model_replies"] == (True, len(case["log"]))
+
+
+def test_small_reports(spark, case):
+    e = "exp_chunk8_large"
+    folder = case["folder"]
+    codes = [c for c in case["codes"] if c["experiment_id"] == e]
+    mentions = {}
+    for c in codes:
+        mentions[c["icd10_code"]] = mentions.get(c["icd10_code"], 0) + 1
+    top = sorted(mentions.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    got = [(r.position, r.icd10_code, r.mentions) for r in
+           jobs.top_codes_job(spark, folder, e).orderBy("position").collect()]
+    assert got == [(i + 1, c, n) for i, (c, n) in enumerate(top)]
+
+    fields = [brute.result_fields(d) for d in case["decoded"]]
+    nulls = {r.column_name: r.null_rows for r in jobs.check_not_null_job(spark, folder).collect()}
+    assert nulls == {"patient_id": 0,
+                     "num_codes_extracted": sum(1 for f in fields if f["num_codes_extracted"] is None)}
+
+    totals = {r.experiment_id: (r.total_codes_extracted, r.result_rows, r.patients)
+              for r in jobs.extraction_totals_job(spark, folder).collect()}
+    for exp, (n_codes, n_rows, n_pat) in totals.items():
+        ds = [d for d in case["decoded"] if d["experiment_id"] == exp]
+        assert n_rows == len(ds)
+        assert n_pat == len({d["member_id"] for d in ds})
+        assert n_codes == sum(brute.result_fields(d)["num_codes_extracted"] or 0 for d in ds)
+
+    comp = sorted(((r.patient_id, r.extracted, r.expected) for r in
+                   jobs.code_comparison_job(spark, folder, e).collect()), key=repr)
+    want = sorted(((r["patient_id"], ",".join(r["extracted_codes_array"]),
+                   None if r["expected_codes_array"] is None else ",".join(r["expected_codes_array"]))
+                   for r in case["metrics"] if r["experiment_id"] == e), key=repr)
+    assert comp == want
+
+    norm = {r.icd10_code: r.icd10_code_normalized
+            for r in jobs.normalize_codes_job(spark, folder).collect()}
+    assert norm == {c["icd10_code"]: c["icd10_code_normalized"] for c in case["codes"]}
+
+
+def test_leaderboard_and_gate(spark, case):
+    cards = brute.summary(case["metrics"])
+    order = sorted(cards.values(), key=lambda s: (-s["micro_f1"], -s["macro_f1"], s["experiment_id"]))
+    board = [r.experiment_id for r in
+             jobs.experiment_leaderboard_job(spark, case["folder"]).orderBy("position").collect()]
+    assert board == [s["experiment_id"] for s in order]
+    gate = {r.experiment_id: r.passes_all for r in jobs.quality_gate_job(spark, case["folder"]).collect()}
+    assert gate == {k: (s["micro_precision"] > 0.8 and s["micro_recall"] > 0.8 and s["micro_f1"] > 0.8)
+                    for k, s in cards.items()}
