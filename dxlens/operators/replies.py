@@ -59,8 +59,21 @@ def decode_replies(latest: DataFrame) -> DataFrame:
         .drop("_env", "_env_ok")
     d = d.withColumn("_body", parse_wrapped(strip_fences(F.col("response_text"))))
     d = d.withColumn("parsed_ok", wrapped_ok(F.col("_body")))
-    return d.withColumn("payload", wrapped_value(F.col("_body"), F.col("parsed_ok"))) \
-        .drop("_body")
+    d = d.withColumn("payload", wrapped_value(F.col("_body"), F.col("parsed_ok"))).drop("_body")
+    return derived_fence(d)
+
+
+def derived_fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so that later filters on
+    derived columns stay above it.
+
+    Spark pushes a filter below the projections that compute its columns by
+    substituting their expressions, so a filter on ``payload`` would repeat
+    every parse in the filter.  Filters cannot move below a generator that
+    produces the columns they test; ``inline_outer`` of a one-element array
+    is such a generator and infers no filters of its own.
+    """
+    return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def unwrap_response(latest: DataFrame) -> DataFrame:
@@ -113,21 +126,6 @@ def extraction_results(decoded: DataFrame, experiments: DataFrame) -> DataFrame:
                     "num_codes_extracted", "model_used")
 
 
-def _element_fields(v, i, evidence_json: bool):
-    """Fields of one code-list element, computed inside the array lambda so
-    that the exploded rows carry plain struct fields."""
-    fields = [
-        i.alias("i"),
-        variant_string(v, "$.code").alias("code"),
-        F.try_variant_get(v, "$.justification", "string").alias("justification"),
-        variant_array_size(v, "$.evidence", missing=0).alias("evidence_count"),
-    ]
-    if evidence_json:
-        fields.append(F.to_json(F.try_variant_get(v, "$.evidence", "variant"))
-                      .alias("evidence_json"))
-    return F.struct(*fields)
-
-
 def explode_codes(results: DataFrame, codes_col: str = "codes",
                   keep=("experiment_id", "patient_id", "batch_group_range"),
                   evidence_json: bool = False) -> DataFrame:
@@ -137,27 +135,34 @@ def explode_codes(results: DataFrame, codes_col: str = "codes",
     ``icd10_code`` is the element's ``code`` when it is a string; rows with
     a NULL or blank code are dropped after positions are assigned.
     ``evidence_json`` adds the element's evidence list as JSON text.  The
-    flatten is a generator over each row: no shuffle.
+    flatten is a ``posexplode`` over each row (no shuffle), and the element
+    fields are plain projections, so both run in generated code.
     """
     codes = F.col(codes_col)
-    no_index = F.lit(None).cast("long")
-    items = F.coalesce(
-        F.transform(F.try_variant_get(codes, "$", "array<variant>"),
-                    lambda v, i: _element_fields(v, i.cast("long"), evidence_json)),
-        F.transform(F.map_values(F.try_variant_get(codes, "$", "map<string,variant>")),
-                    lambda v: _element_fields(v, no_index, evidence_json)),
-    )
-    exploded = results.where(codes.isNotNull()).select(*keep, F.explode(items).alias("e"))
-    code = F.col("e.code")
-    out = exploded.where(code.isNotNull() & (F.length(F.trim(code)) > 0))
-    return out.select(
+    as_array = F.try_variant_get(codes, "$", "array<variant>")
+    as_object = F.map_values(F.try_variant_get(codes, "$", "map<string,variant>"))
+    # Items and the array flag are computed before the generator; anything
+    # put beside a generator in one select is evaluated after it, per element.
+    items = results.select(*keep, as_array.isNotNull().alias("_is_array"),
+                           F.coalesce(as_array, as_object).alias("_items"))
+    # The outer form infers no filters on the items (which Spark would copy
+    # below the projections that parse them); rows without items come out
+    # with a NULL element and are dropped by the code filter below.
+    exploded = items.select(*keep, "_is_array",
+                            F.posexplode_outer("_items").alias("_pos", "_v"))
+    v = F.col("_v")
+    # The filter names the code once: Spark copies it below the projection.
+    coded = exploded.withColumn("icd10_code", variant_string(v, "$.code")) \
+        .where(F.length(F.trim(F.col("icd10_code"))) > 0)
+    return coded.select(
         *keep,
-        code.alias("icd10_code"),
-        normalize_code(code).alias("icd10_code_normalized"),
-        F.col("e.justification").alias("justification"),
-        F.col("e.evidence_count").alias("evidence_count"),
-        F.col("e.i").alias("code_index"),
-        *([F.col("e.evidence_json").alias("evidence_json")] if evidence_json else []),
+        "icd10_code",
+        normalize_code(F.col("icd10_code")).alias("icd10_code_normalized"),
+        F.try_variant_get(v, "$.justification", "string").alias("justification"),
+        variant_array_size(v, "$.evidence", missing=0).alias("evidence_count"),
+        F.when(F.col("_is_array"), F.col("_pos").cast("long")).alias("code_index"),
+        *([F.to_json(F.try_variant_get(v, "$.evidence", "variant")).alias("evidence_json")]
+          if evidence_json else []),
     )
 
 
