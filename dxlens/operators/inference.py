@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dxlens.functions.codes import EXPLICIT_CODE_PATTERN, explicit_codes
 from dxlens.operators.ordering import ordered_offsets
+from dxlens.operators.replies import derived_fence
 
 REPLY_SCHEMA = "patient_id string, batch_group_range string, llm_raw_response string"
 
@@ -121,10 +122,10 @@ def extract_explicit_codes(staged: DataFrame) -> DataFrame:
     the batch's offset (matches in earlier batches, by the skew-safe
     :func:`ordered_offsets`) plus the position inside the batch.
     """
-    m = (staged.where(F.col("clinical_text").isNotNull())
-               .select("patient_id", "batch_number", "clinical_text",
-                       explicit_codes(F.col("clinical_text")).alias("_codes"))
-               .where(F.size("_codes") > 0))
+    m = derived_fence(staged.where(F.col("clinical_text").isNotNull())
+                      .select("patient_id", "batch_number", "clinical_text",
+                              explicit_codes(F.col("clinical_text")).alias("_codes"))) \
+        .where(F.size("_codes") > 0)
     ranked = ordered_offsets(m, ["patient_id"], "batch_number", _batch_order(),
                              weight=F.size("_codes"), name="_first")
     return ranked.select("patient_id", "_first", F.posexplode("_codes").alias("_i", "code")) \
@@ -134,10 +135,11 @@ def extract_explicit_codes(staged: DataFrame) -> DataFrame:
 def explicit_code_replies(groups: DataFrame, staged: DataFrame) -> DataFrame:
     """Replies in the model's response shape for whole-history groups:
     the distinct literal codes of each patient, sorted."""
-    found = (staged.where(F.col("clinical_text").isNotNull())
-                   .select("patient_id", F.explode(explicit_codes(F.col("clinical_text")))
-                           .alias("code"))
-                   .groupBy("patient_id").agg(F.array_sort(F.collect_set("code")).alias("codes")))
+    matched = derived_fence(staged.where(F.col("clinical_text").isNotNull())
+                            .select("patient_id", explicit_codes(F.col("clinical_text"))
+                                    .alias("_codes")))
+    found = (matched.select("patient_id", F.explode("_codes").alias("code"))
+                    .groupBy("patient_id").agg(F.array_sort(F.collect_set("code")).alias("codes")))
     g = groups.select("patient_id", "batch_group_range").join(found, "patient_id", "left")
     items = F.transform(F.coalesce("codes", F.array().cast("array<string>")), lambda c: F.struct(
         c.alias("code"), F.lit("Written in the record.").alias("justification"),
