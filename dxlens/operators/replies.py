@@ -86,12 +86,6 @@ def parse_response(decoded: DataFrame) -> DataFrame:
     return decoded.select(*GROUP_KEY, "parsed_ok", F.to_json("payload").alias("payload_json"))
 
 
-def code_list(payload) -> F.Column:
-    """The ``icd10_codes`` node of a payload: NULL when the payload is NULL,
-    the key is missing, or its value is JSON null."""
-    node = F.try_variant_get(payload, "$.icd10_codes", "variant")
-    return F.when(~F.is_variant_null(node), node)
-
 
 def has_code_list(payload) -> F.Column:
     """True when ``icd10_codes`` is an array (possibly empty)."""

@@ -64,12 +64,3 @@ def join_small(left: DataFrame, small: DataFrame, on, how: str = "left",
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return left.join(side, on=on, how=how)
-
-
-def lineage_cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint directory and cut its lineage.
-
-    Used after the model calls so that later branches never repeat them.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
