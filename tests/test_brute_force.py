@@ -265,3 +265,15 @@ def test_leaderboard_and_gate(spark, case):
     gate = {r.experiment_id: r.passes_all for r in jobs.quality_gate_job(spark, case["folder"]).collect()}
     assert gate == {k: (s["micro_precision"] > 0.8 and s["micro_recall"] > 0.8 and s["micro_f1"] > 0.8)
                     for k, s in cards.items()}
+
+
+def test_attempted_summary(spark, case):
+    e = "exp_chunk8_large"
+    members = {d["member_id"] for d in case["decoded"] if d["experiment_id"] == e}
+    sets = {k: v for k, v in brute.code_sets(case["codes"]).items() if k[0] == e}
+    for m in members:
+        sets.setdefault((e, m), set())
+    want = brute.summary(brute.metrics(brute.matches(sets, case["truth"])))[e]
+    got = jobs.attempted_experiment_summary_job(spark, case["folder"], e) \
+        .drop("experiment_name").toPandas()
+    assert_same_rows(got, pd.DataFrame([want])[list(got.columns)], tol=1e-12)
