@@ -46,24 +46,48 @@ def ordered_offsets(
     row position.  Rows that are equal in every order column take
     consecutive positions in an arbitrary order.
     """
+    w = weight if weight is not None else F.lit(1)
+    return ordered_offsets_many(df, keys, coarse, order, {name: w}, width)
+
+
+def ordered_offsets_many(
+    df: DataFrame,
+    keys: Sequence[str],
+    coarse: str,
+    order: Sequence[Column],
+    weights: dict[str, Column],
+    width: int = 4096,
+) -> DataFrame:
+    """:func:`ordered_offsets` for several weights in one pass: one output
+    column per entry of ``weights`` (name -> weight), all from the same
+    shuffle and the same windows."""
     keys = list(keys)
+    names = list(weights)
     bucket = F.when(F.col(coarse).isNull(), F.lit(_LAST_BUCKET)).otherwise(
         (F.col(coarse) - F.pmod(F.col(coarse), F.lit(width))) / F.lit(width)
     ).cast("long")
-    d = (df.withColumn("_bucket", bucket)
-           .withColumn("_weight", (weight if weight is not None else F.lit(1)).cast("long")))
+    d = df.withColumn("_bucket", bucket)
+    for i, n in enumerate(names):
+        d = d.withColumn(f"_w{i}", weights[n].cast("long"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    d = (d.withColumn("_before", F.coalesce(
-            F.sum("_weight").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long")))
-          .withColumn("_bucket_total", F.sum("_weight").over(Window.partitionBy(*keys, "_bucket"))))
-    totals = d.groupBy(*keys, "_bucket").agg(F.max("_bucket_total").alias("_bucket_total"))
+    whole_bucket = Window.partitionBy(*keys, "_bucket")
+    zero = F.lit(0).cast("long")
+    for i in range(len(names)):
+        d = (d.withColumn(f"_before{i}", F.coalesce(
+                F.sum(f"_w{i}").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), zero))
+              .withColumn(f"_total{i}", F.sum(f"_w{i}").over(whole_bucket)))
+    totals = d.groupBy(*keys, "_bucket").agg(
+        *[F.max(f"_total{i}").alias(f"_total{i}") for i in range(len(names))])
     by_key = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", F.coalesce(
-        F.sum("_bucket_total").over(by_key), F.lit(0).cast("long")).alias("_offset"))
+    offsets = totals.select(*keys, "_bucket", *[
+        F.coalesce(F.sum(f"_total{i}").over(by_key), zero).alias(f"_offset{i}")
+        for i in range(len(names))])
     out = d.join(offsets, on=[*keys, "_bucket"], how="inner")
-    return (out.withColumn(name, F.col("_offset") + F.col("_before"))
-               .drop("_bucket", "_weight", "_before", "_bucket_total", "_offset"))
+    for i, n in enumerate(names):
+        out = out.withColumn(n, F.col(f"_offset{i}") + F.col(f"_before{i}"))
+    drop = ["_bucket"] + [f"_{p}{i}" for i in range(len(names))
+                          for p in ("w", "before", "total", "offset")]
+    return out.drop(*drop)
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

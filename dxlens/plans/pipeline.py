@@ -65,17 +65,13 @@ def staged_with_ingest(batches: DataFrame) -> DataFrame:
 
 def request_groups(staged: DataFrame, exps: Sequence[Experiment], options: RunOptions,
                    text: bool = True) -> DataFrame:
-    """Request groups of every experiment, tagged with its id; groups with
-    a NULL batch range cannot be sent and are left out."""
-    parts = []
-    for e in exps:
-        rows = staged
-        if options.cutoff_at_run:
-            rows = rows.where(F.col("ingested_at") < F.lit(e.run_at))
-        g = prep.experiment_groups(rows.drop("ingested_at"), e.batch_group_size, text=text)
-        parts.append(g.where(F.col("batch_group_range").isNotNull())
-                      .withColumn("experiment_id", F.lit(e.experiment_id)))
-    return reduce(DataFrame.unionByName, parts)
+    """Request groups of every experiment, tagged with its id, from one pass
+    over the batches; groups with a NULL batch range cannot be sent and are
+    left out."""
+    specs = [(e.experiment_id, e.batch_group_size, e.run_at if options.cutoff_at_run else None)
+             for e in exps]
+    groups = prep.experiments_groups(staged, specs, text=text)
+    return groups.where(F.col("batch_group_range").isNotNull())
 
 
 def _write(store: ResultStore, df: DataFrame, name: str, options: RunOptions) -> DataFrame:
