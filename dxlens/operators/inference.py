@@ -65,7 +65,7 @@ class LiteralCodeBackend(ChatBackend):
 
 def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
              on_error: str = "fail", partitions: int | None = None,
-             concurrency: int = 4) -> DataFrame:
+             concurrency: int = 4, carry=()) -> DataFrame:
     """One chat completion per prompt row.
 
     ``prompts`` has ``patient_id, batch_group_range, system_content,
@@ -73,13 +73,17 @@ def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
     message are not sent and get a NULL response.  ``on_error="null"``
     turns a failed call into a NULL response instead of failing the job.
     ``partitions`` sets how many tasks call the model at once (model
-    latency, not bytes, decides this, so it is not left to AQE).
+    latency, not bytes, decides this, so it is not left to AQE).  ``carry``
+    names narrow columns passed through to the output unchanged.
     """
     if on_error not in ("fail", "null"):
         raise ValueError("on_error must be 'fail' or 'null'")
     cols = ["patient_id", "batch_group_range", "system_content", "user_content", "model",
             "max_tokens", "temperature"]
-    narrow = prompts.select(*cols)
+    carry = list(carry)
+    narrow = prompts.select(*cols, *carry)
+    schema = REPLY_SCHEMA + "".join(
+        f", {c} {prompts.schema[c].dataType.simpleString()}" for c in carry)
     if partitions:
         narrow = narrow.repartition(partitions)
 
@@ -102,11 +106,13 @@ def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for pdf in batches:
                 answers = list(pool.map(one, pdf.itertuples(index=False)))
-                yield pd.DataFrame({"patient_id": pdf["patient_id"],
-                                    "batch_group_range": pdf["batch_group_range"],
-                                    "llm_raw_response": answers})
+                out = {"patient_id": pdf["patient_id"],
+                       "batch_group_range": pdf["batch_group_range"],
+                       "llm_raw_response": answers}
+                out.update({c: pdf[c] for c in carry})
+                yield pd.DataFrame(out)
 
-    return narrow.mapInPandas(call_partition, REPLY_SCHEMA)
+    return narrow.mapInPandas(call_partition, schema)
 
 
 def _batch_order():

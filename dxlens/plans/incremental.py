@@ -6,6 +6,12 @@ leaves nothing behind and its groups are still pending next time).  The
 current answer of a group is the newest stored one for exactly that
 experiment, patient and batch range; answers to groups that no longer
 exist (late batches changed their range) are ignored, not deleted.
+
+Each stored answer carries ``request_hash``, a SHA-256 of the model, the
+generation options and both messages.  With ``match_content=True`` a group
+whose request changed (a re-sent batch with new text inside the same range,
+a new prompt wording or model) is pending again even though its key has an
+answer.
 """
 
 from __future__ import annotations
@@ -21,7 +27,15 @@ from dxlens.operators import inference, prepare
 
 KEY = ["experiment_id", "patient_id", "batch_group_range"]
 STORE_SCHEMA = ("experiment_id string, patient_id string, batch_group_range string, "
-                "llm_raw_response string, answered_at timestamp, run_id string")
+                "llm_raw_response string, answered_at timestamp, run_id string, "
+                "request_hash string")
+
+
+def request_hash() -> F.Column:
+    """SHA-256 of everything that defines a request."""
+    return F.sha2(F.concat_ws("\u001f", F.col("model"), F.col("max_tokens").cast("string"),
+                              F.col("temperature").cast("string"), F.col("system_content"),
+                              F.col("user_content")), 256)
 
 
 def current_groups(batches: DataFrame, exp: Experiment, text: bool = True) -> DataFrame:
@@ -49,17 +63,21 @@ def log_answers(log: DataFrame, experiment_id: str) -> DataFrame:
                .select("experiment_id", F.col("member_id").alias("patient_id"),
                        "batch_group_range", "llm_raw_response",
                        F.col("requested_at").alias("answered_at"),
-                       F.lit("request-log").alias("run_id")))
+                       F.lit("request-log").alias("run_id"),
+                       F.lit(None).cast("string").alias("request_hash")))
 
 
-def pending(groups: DataFrame, answered: DataFrame) -> DataFrame:
-    """Groups with no stored answer for exactly their key."""
-    return groups.join(answered.select(*KEY), on=KEY, how="left_anti")
+def pending(groups: DataFrame, answered: DataFrame, match_content: bool = False) -> DataFrame:
+    """Groups with no stored answer for exactly their key (and, with
+    ``match_content``, for their ``request_hash`` too)."""
+    on = KEY + (["request_hash"] if match_content else [])
+    return groups.join(answered.select(*on), on=on, how="left_anti")
 
 
 def incremental_run(spark: SparkSession, batches: DataFrame, exp: Experiment,
                     backend_factory: Callable[[], inference.ChatBackend], store: str,
-                    earlier: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+                    earlier: DataFrame | None = None, partitions: int | None = None,
+                    match_content: bool = False) -> DataFrame:
     """Send the pending groups of ``exp`` to the model and add the answers
     to the reply store at ``store``.
 
@@ -70,15 +88,17 @@ def incremental_run(spark: SparkSession, batches: DataFrame, exp: Experiment,
     answered = stored_answers(spark, store)
     if earlier is not None:
         answered = answered.unionByName(earlier)
-    todo = pending(current_groups(batches, exp), answered)
-    prompts = prepare.build_prompts(todo, exp.model_name, exp.max_tokens, exp.temperature)
+    prompts = prepare.build_prompts(current_groups(batches, exp), exp.model_name,
+                                    exp.max_tokens, exp.temperature)
+    prompts = prompts.withColumn("request_hash", request_hash())
+    todo = pending(prompts, answered, match_content)
     run_id = uuid.uuid4().hex
-    replies = inference.complete(prompts, backend_factory, on_error="null",
-                                 partitions=partitions)
+    replies = inference.complete(todo, backend_factory, on_error="null", partitions=partitions,
+                                 carry=("request_hash",))
     out = replies.where(F.col("llm_raw_response").isNotNull()).select(
         F.lit(exp.experiment_id).alias("experiment_id"), "patient_id", "batch_group_range",
         "llm_raw_response", F.current_timestamp().alias("answered_at"),
-        F.lit(run_id).alias("run_id"))
+        F.lit(run_id).alias("run_id"), "request_hash")
     out.write.mode("append").parquet(store)
     return stored_answers(spark, store).where(F.col("run_id") == F.lit(run_id))
 

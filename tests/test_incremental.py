@@ -75,3 +75,17 @@ def test_request_log_counts_as_answered(spark):
                                        earlier=incremental.log_answers(log, "e2"))
     assert [r.patient_id for r in sent.collect()] == ["d"]
     assert sent.where(F.col("experiment_id") == "e2").count() == 1
+
+
+def test_changed_request_is_pending_with_content_matching(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="dxlens-replies-"), "store")
+    exp = Experiment(experiment_id="e3", model_name="m", batch_group_size=None)
+    first = batches(spark, [("p", 1, "old text", None, None)])
+    assert incremental.incremental_run(spark, first, exp, COUNTING, store).count() == 1
+    # Same patient and range, new text: only content matching resends it.
+    resent = batches(spark, [("p", 1, "new text", None, None)])
+    assert incremental.incremental_run(spark, resent, exp, COUNTING, store).count() == 0
+    again = incremental.incremental_run(spark, resent, exp, COUNTING, store, match_content=True)
+    assert again.count() == 1 and again.first().request_hash is not None
+    assert incremental.incremental_run(spark, resent, exp, COUNTING, store,
+                                       match_content=True).count() == 0
