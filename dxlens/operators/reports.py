@@ -135,3 +135,24 @@ def extraction_totals(results: DataFrame) -> DataFrame:
         F.sum("num_codes_extracted").cast("long").alias("total_codes_extracted"),
         F.count(F.lit(1)).alias("result_rows"),
         F.countDistinct("patient_id").alias("patients"))
+
+
+def experiment_pairs(metrics: DataFrame, experiment_a: str, experiment_b: str) -> DataFrame:
+    """Per patient, F1 under two experiments side by side and the change.
+
+    A patient scored on several truth rows gets the mean of its record F1
+    scores per experiment, so each side has one row per patient and the
+    full outer join pairs patients, never records.  A patient scored by
+    only one experiment has NULL on the other side.
+    """
+    per = (metrics.where(F.col("experiment_id").isin(experiment_a, experiment_b))
+                  .groupBy("experiment_id", "patient_id")
+                  .agg(F.avg("f1_score").alias("f1")))
+    a = per.where(F.col("experiment_id") == F.lit(experiment_a)) \
+        .select("patient_id", F.col("f1").alias("f1_a"))
+    b = per.where(F.col("experiment_id") == F.lit(experiment_b)) \
+        .select("patient_id", F.col("f1").alias("f1_b"))
+    return a.join(b, "patient_id", "full").select(
+        "patient_id", F.lit(experiment_a).alias("experiment_a"),
+        F.lit(experiment_b).alias("experiment_b"), "f1_a", "f1_b",
+        (F.col("f1_b") - F.col("f1_a")).alias("f1_change"))

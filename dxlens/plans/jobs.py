@@ -540,6 +540,28 @@ def best_and_worst_job(spark: SparkSession, tables_dir: str,
     return reports.best_and_worst(_metrics(spark, tables_dir, experiment_id))
 
 
+def latest_two_experiments(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """The two most recently run experiments that have logged requests,
+    older first (a distinct over the log's experiment ids, a handful of
+    rows)."""
+    logged = read_model_replies(spark, tables_dir).select("experiment_id").distinct()
+    runs = join_small(logged, read_experiments(spark, tables_dir)
+                      .select("experiment_id", "created_at"), on="experiment_id", how="inner")
+    rows = runs.orderBy(F.desc("created_at"), F.desc("experiment_id")).limit(2).collect()
+    if len(rows) < 2:
+        raise ValueError("fewer than two experiments have logged requests")
+    return rows[1].experiment_id, rows[0].experiment_id
+
+
+def experiment_pairs_job(spark: SparkSession, tables_dir: str, experiment_a: str | None = None,
+                         experiment_b: str | None = None) -> DataFrame:
+    """Per-patient F1 of two experiments side by side; by default the two
+    most recently run experiments with logged requests."""
+    if experiment_a is None or experiment_b is None:
+        experiment_a, experiment_b = latest_two_experiments(spark, tables_dir)
+    return reports.experiment_pairs(_metrics(spark, tables_dir), experiment_a, experiment_b)
+
+
 def code_comparison_job(spark: SparkSession, tables_dir: str,
                         experiment_id: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
     """Extracted against expected codes per record of one experiment."""

@@ -277,3 +277,19 @@ def test_attempted_summary(spark, case):
     got = jobs.attempted_experiment_summary_job(spark, case["folder"], e) \
         .drop("experiment_name").toPandas()
     assert_same_rows(got, pd.DataFrame([want])[list(got.columns)], tol=1e-12)
+
+
+def test_experiment_pairs(spark, case):
+    a, b = "exp_chunk8_large", "exp_chunk8_small"
+    per = {}
+    for r in case["metrics"]:
+        if r["experiment_id"] in (a, b):
+            per.setdefault((r["experiment_id"], r["patient_id"]), []).append(r["f1_score"])
+    mean = {k: sum(v) / len(v) for k, v in per.items()}
+    patients = {p for _, p in mean}
+    got = {r.patient_id: (r.f1_a, r.f1_b)
+           for r in jobs.experiment_pairs_job(spark, case["folder"], a, b).collect()}
+    assert set(got) == patients
+    for p, (fa, fb) in got.items():
+        for v, key in ((fa, (a, p)), (fb, (b, p))):
+            assert (v is None and key not in mean) or abs(v - mean[key]) < 1e-12
