@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxlens.llm import jaccard, mixing, packing, quality, toxicity, vectors
+from dxlens.llm import jaccard, mixing, packing, quality, toxicity, url_templates, vectors, warc
 from dxlens.llm.tables import in_fold, read_table
 
 
@@ -54,3 +54,27 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of embeddings whose cosine is at least 0.9."""
     return vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+# The list that overrides learnt verdicts.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts on all page urls; a page's number in its path names the labelled
+    document that it shows."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    number = F.regexp_extract("url", r"^[^?#]*/([0-9]{1,18})(?:[/.?#]|$)", 1)
+    shown = pages.withColumn("number", number).selectExpr("url", "try_cast(number as long) as doc_id")
+    return url_templates.judge_urls(pages, shown.join(labels, "doc_id", "left").select(
+        "url", "bad"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to web archives and read back from them."""
+    files = warc.write_archive(read_table(spark, tables_dir, "pages"))
+    return warc.read_archive(files, payloads=False).where("record_type != 'gap'").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
