@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxlens.llm import jaccard, mixing, packing, quality, toxicity, url_templates, vectors, warc
+from dxlens.llm import jaccard, katz, mixing, packing, quality, toxicity, url_templates, vectors, warc
 from dxlens.llm.tables import in_fold, read_table
 
 
@@ -78,3 +78,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = warc.write_archive(read_table(spark, tables_dir, "pages"))
     return warc.read_archive(files, payloads=False).where("record_type != 'gap'").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = in_fold("doc_id", 7, 2)
+    return katz.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
