@@ -112,7 +112,8 @@ def cutoffs(measured: DataFrame) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return (high + F.greatest(FENCE * (high - low), F.lit(margin))).alias(f"max_{ratio}")
 
-    return joined.select("g.lang", "g.source", *[limit(r, m) for r, m in RATIOS.items()])
+    return stored(joined.select("g.lang", "g.source", *[limit(r, m) for r, m in RATIOS.items()]),
+                  "quality-cutoffs")
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
