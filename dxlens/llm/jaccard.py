@@ -3,10 +3,11 @@
 Texts with equal shingle sets collapse into one representative first.  The
 rest takes two steps.
 
-Grouping.  Similar sets differ in a bounded number of shingles.  Cutting the
-hash space into more parts than that leaves at least one part in which both
-sets agree, so documents are grouped by the contents of their parts.  Sets are
-compared only inside a size class, whose bound fixes the number of parts.
+Grouping.  Large sets are grouped by combinations of min-hashes, as many as keep
+the chance of missing a pair at the threshold below ``MISSED``; more similar
+pairs are missed far more rarely still.  Sets of up to ``SMALL`` shingles are
+grouped without loss: they are cut into more parts than two linked sets can
+differ in, so both agree in at least one part.
 
 Search.  Inside a group, a T-occurrence search counts how many shingles of a
 document each other document shares.  The short inverted lists of its shingles
@@ -27,15 +28,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dxlens.llm.links import Forest, components, rows_by_key
-from dxlens.llm.tables import stored
+from dxlens.llm.tables import filtered_scans, stored
 from dxlens.llm.words import WordHashes, mixed, shingles
 
 # Documents that one search task indexes at a time.
 BLOCK = 512
 # Documents of a large group that are compared with all its blocks at first.
 HUBS = 4
-# Size classes grow by this factor.
+MISSED = 1e-5
+SMALL = 100
+# Size classes of small sets grow by this factor.
 _CLASS_RATIO = 1.25
+# Min-hashes taken from one ordering of a set: the successors of these points.
+_POINTS = np.arange(23, dtype=np.uint64) * np.uint64(2 ** 64 // 23)
 # Weight of the cost of counting against that of binary search.
 _MERGE_COST = 0.05
 
@@ -52,17 +57,37 @@ def differing(level: int, threshold: Fraction) -> int:
     return int((1 - threshold) / (1 + threshold) * 2 * largest)
 
 
+def bands(threshold: Fraction) -> tuple[int, int]:
+    """Min-hashes per key, and how many times ``len(_POINTS)`` keys are needed."""
+    hashes = min(8, math.ceil(math.log(0.3) / math.log(threshold)))
+    chance = math.log(1 - float(threshold) ** hashes) * len(_POINTS)
+    return hashes, math.ceil(math.log(MISSED) / chance)
+
+
+def _min_hash_keys(sets: np.ndarray, threshold: Fraction) -> np.ndarray:
+    hashes, groups = bands(threshold)
+    seeds = mixed(np.arange(1, hashes * groups + 1, dtype=np.uint64))
+    ordered = np.sort(mixed(sets[None, :] + seeds[:, None]), axis=1)
+    keys = np.zeros((groups, len(_POINTS)), np.uint64)
+    for i, row in enumerate(ordered):
+        successors = row[np.searchsorted(row, _POINTS) % len(row)]
+        keys[i // hashes] = mixed(keys[i // hashes] + successors)
+    return mixed(keys + np.arange(keys.size, dtype=np.uint64).reshape(keys.shape)).ravel()
+
+
 def signatures(sets: np.ndarray, threshold: Fraction) -> np.ndarray:
     """64-bit keys of which two linked sets share at least one.
 
+    A pair is found in the size class of its larger set.  For small sets,
     ``spare`` parts more than needed allow leaving out parts with under
     ``light`` shingles, which unrelated sets often share.  A set with more
     light parts than spare ones keeps them all.
     """
     own = size_class(len(sets), threshold)
     largest = size_class(int(len(sets) / threshold), threshold)
-    keys = []
-    for level in range(own, largest + 1):
+    last = size_class(SMALL, threshold)
+    keys = [_min_hash_keys(sets, threshold)] if largest > last else []
+    for level in range(own, min(largest, last) + 1):
         differ = differing(level, threshold)
         if not differ:
             continue
@@ -218,7 +243,8 @@ def linked_documents(docs: DataFrame, width: int = 5, threshold: Fraction = Frac
     members = stored(_groups(distinct), "shingle-members").withColumn(
         "own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     block = F.xxhash64("grp", "own").alias("block")
-    members_text = stored(members.join(texts, "id"), "shingle-texts")
+    with filtered_scans(docs.sparkSession):
+        members_text = stored(members.where("blocks >= 1").join(texts, "id"), "shingle-texts")
     # First every block by itself and with a few documents of its group ...
     hubs = members.where("blocks > 1").groupBy("grp").agg(F.slice(F.sort_array(
         F.collect_set(F.when(F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")) == 0,

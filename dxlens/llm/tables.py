@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +27,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``key`` as text leaves the remainder ``fold``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
+
+
+@contextmanager
+def filtered_scans(spark: SparkSession) -> Iterator[None]:
+    """Let Spark filter scans of any size by the keys of a join's smaller side.
+
+    The filter has a fixed largest size.  Spark adds it by itself only to scans of
+    10 GB or more; here it also keeps texts of fewer documents out of shuffles.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
