@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from dxlens.functions.replies import variant_string
 from dxlens.operators.replies import has_code_list
-from dxlens.session import join_small
 
 
 def conflicting_batches(raw: DataFrame) -> DataFrame:
@@ -41,8 +40,8 @@ def late_batches(raw: DataFrame, latest: DataFrame, experiments: DataFrame) -> D
     """
     runs = experiments.where(F.col("created_at").isNotNull()) \
         .select("experiment_id", "created_at")
-    answered = join_small(latest.select("experiment_id", "member_id").distinct(), runs,
-                          on="experiment_id", how="inner")
+    answered = latest.select("experiment_id", "member_id").distinct().join(
+        runs, on="experiment_id", how="inner")
     rows = raw.select("member_id", "batch_number", "ingested_at")
     return (rows.join(answered, "member_id", "inner")
                 .where(F.col("ingested_at") >= F.col("created_at"))

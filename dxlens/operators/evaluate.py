@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dxlens.functions.scores import half_up_mean, half_up_ratio, score_units
-from dxlens.session import join_small
 
 COUNT_COLUMNS = ("num_extracted", "num_expected", "true_positives", "false_positives",
                  "false_negatives")
@@ -32,7 +31,7 @@ def collect_code_sets(codes: DataFrame, experiments: DataFrame | None = None) ->
     sets = sets.withColumn("num_extracted", F.array_size("extracted_codes_array").cast("long"))
     if experiments is not None:
         names = experiments.select("experiment_id", "experiment_name")
-        sets = join_small(sets, names, on="experiment_id", how="left")
+        sets = sets.join(names, on="experiment_id", how="left")
     else:
         sets = sets.withColumn("experiment_name", F.lit(None).cast("string"))
     return sets.select("experiment_id", "experiment_name", "patient_id",

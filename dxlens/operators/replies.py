@@ -22,7 +22,6 @@ from dxlens.functions.replies import (
     wrapped_ok,
     wrapped_value,
 )
-from dxlens.session import join_small
 
 GROUP_KEY = ("experiment_id", "member_id", "batch_group_range")
 
@@ -113,7 +112,7 @@ def extraction_results(decoded: DataFrame, experiments: DataFrame) -> DataFrame:
     r = with_results(decoded)
     labels = experiments.select("experiment_id", "experiment_name",
                                 F.col("model_name").alias("model_used"))
-    r = join_small(r, labels, on="experiment_id", how="left")
+    r = r.join(labels, on="experiment_id", how="left")
     return r.select("experiment_id", "experiment_name",
                     F.col("member_id").alias("patient_id"), "batch_group_range",
                     F.to_json("codes").alias("icd10_codes_json"), "batch_group_summary",

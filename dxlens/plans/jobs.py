@@ -30,7 +30,7 @@ from dxlens.plans.pipeline import (
     run_experiments,
     staged_with_ingest,
 )
-from dxlens.session import join_small, results_root, scratch_path
+from dxlens.session import results_root, scratch_path
 from dxlens.streaming import jobs as streams
 from dxlens.sources.tables import (
     RESULT_TABLES,
@@ -44,18 +44,12 @@ from dxlens.sources.tables import (
     read_source,
 )
 
-# Most experiments the settings table may hold; it is read to the driver.
-MAX_EXPERIMENTS = 10_000
-
 
 # --------------------------------------------------------------- helpers
 
 def experiment_settings(spark: SparkSession, tables_dir: str) -> list[Experiment]:
-    """All experiments, read to the driver (a bounded settings table)."""
-    rows = read_experiments(spark, tables_dir).limit(MAX_EXPERIMENTS + 1).collect()
-    if len(rows) > MAX_EXPERIMENTS:
-        raise ValueError(f"more than {MAX_EXPERIMENTS} experiments")
-    return [Experiment.from_row(r) for r in rows]
+    """All experiments; their settings shape the plan, so the driver reads them."""
+    return [Experiment.from_row(r) for r in read_experiments(spark, tables_dir).collect()]
 
 
 def experiment_setting(spark: SparkSession, tables_dir: str, experiment_id: str) -> Experiment:
@@ -96,7 +90,7 @@ def _metrics(spark, tables_dir, experiment_id: str | None = None) -> DataFrame:
 def _scorecard(summary: DataFrame, experiments: DataFrame) -> DataFrame:
     names = experiments.select("experiment_id", "experiment_name",
                                F.col("created_at").alias("evaluated_at"))
-    out = join_small(summary, names, on="experiment_id", how="left")
+    out = summary.join(names, on="experiment_id", how="left")
     return out.select("experiment_id", "experiment_name", *evaluate.SUMMARY_COLUMNS[1:],
                       "evaluated_at")
 
@@ -261,7 +255,7 @@ def explicit_code_baseline_job(spark: SparkSession, tables_dir: str) -> DataFram
 
     tables = run_experiments(spark, batches, read_expected_codes(spark, tables_dir), [e],
                              answer, _store(spark, "explicit_baseline"),
-                             RunOptions(store_text=False))
+                             RunOptions(store_text=False, unnumbered=True))
     return tables["eval_experiment_summary"].select(*evaluate.SUMMARY_COLUMNS)
 
 
@@ -308,8 +302,9 @@ def extraction_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per code mention of every answered group."""
-    return _codes(spark, tables_dir)
+    """One row per code mention of every answered group, written to
+    ``llm_extracted_codes``."""
+    return _store(spark, "extracted_codes").write(_codes(spark, tables_dir), "llm_extracted_codes")
 
 
 def normalize_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,15 +373,16 @@ def collect_code_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Code sets matched against truth, with confusion counts."""
-    return _matches(spark, tables_dir)
+    """Code sets matched against truth, with confusion counts, written to
+    ``eval_code_matches``."""
+    return _store(spark, "code_matches").write(_matches(spark, tables_dir), "eval_code_matches")
 
 
 def record_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Precision, recall and F1 per record."""
-    return _metrics(spark, tables_dir).select(
+    """Precision, recall and F1 per record, written to ``eval_metrics_per_record``."""
+    return _store(spark, "record_metrics").write(_metrics(spark, tables_dir).select(
         "experiment_id", "experiment_name", "patient_id", *evaluate.COUNT_COLUMNS,
-        "precision_score", "recall_score", "f1_score", "condition_notes")
+        "precision_score", "recall_score", "f1_score", "condition_notes"), "eval_metrics_per_record")
 
 
 def per_code_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,14 +425,16 @@ def attempted_experiment_summary_job(spark: SparkSession, tables_dir: str,
 
 def run_log_job(spark: SparkSession, tables_dir: str,
                 experiment_id: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
-    """Log row of a run: experiment, model and the staged batch rows."""
+    """Log row of a run: experiment, model and the staged batch rows, written
+    to ``llm_call_log``."""
     e = experiment_setting(spark, tables_dir, experiment_id)
     total = read_patient_batches(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"))
-    return total.select(F.lit(e.experiment_id).alias("experiment_id"),
-                        F.lit(e.experiment_name).alias("experiment_name"),
-                        F.lit(e.model_name).alias("model_name"),
-                        F.current_timestamp().alias("run_timestamp"),
-                        F.col("n").cast("long").alias("num_patients_processed"))
+    log = total.select(F.lit(e.experiment_id).alias("experiment_id"),
+                       F.lit(e.experiment_name).alias("experiment_name"),
+                       F.lit(e.model_name).alias("model_name"),
+                       F.current_timestamp().alias("run_timestamp"),
+                       F.col("n").cast("long").alias("num_patients_processed"))
+    return _store(spark, "run_log").write(log, "llm_call_log")
 
 
 def quality_gate_job(spark: SparkSession, tables_dir: str,
@@ -451,7 +449,7 @@ def experiment_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFram
     settings = read_experiments(spark, tables_dir).select(
         "experiment_id", "experiment_name", "model_name", "batch_group_size")
     w = Window.orderBy(F.desc("micro_f1"), F.desc("macro_f1"), F.asc("experiment_id"))
-    board = join_small(cards, settings, on="experiment_id", how="left")
+    board = cards.join(settings, on="experiment_id", how="left")
     return board.select(F.row_number().over(w).cast("long").alias("position"),
                         "experiment_id", "experiment_name", "model_name", "batch_group_size",
                         "micro_f1", "macro_f1")
@@ -545,7 +543,7 @@ def latest_two_experiments(spark: SparkSession, tables_dir: str) -> tuple[str, s
     older first (a distinct over the log's experiment ids, a handful of
     rows)."""
     logged = read_model_replies(spark, tables_dir).select("experiment_id").distinct()
-    runs = join_small(logged, read_experiments(spark, tables_dir)
+    runs = logged.join(read_experiments(spark, tables_dir)
                       .select("experiment_id", "created_at"), on="experiment_id", how="inner")
     rows = runs.orderBy(F.desc("created_at"), F.desc("experiment_id")).limit(2).collect()
     if len(rows) < 2:

@@ -49,6 +49,8 @@ class RunOptions:
     history: bool = False
     store_text: bool = True
     recorded_answers: bool = False
+    # Keep groups whose batches all lack a number, under the range "all".
+    unnumbered: bool = False
 
 
 def experiment_labels(spark: SparkSession, exps: Sequence[Experiment]) -> DataFrame:
@@ -67,15 +69,20 @@ def request_groups(staged: DataFrame, exps: Sequence[Experiment], options: RunOp
                    text: bool = True) -> DataFrame:
     """Request groups of every experiment, tagged with its id, from one pass
     over the batches; groups with a NULL batch range cannot be sent and are
-    left out."""
+    left out, unless ``options.unnumbered`` names them."""
     specs = [(e.experiment_id, e.batch_group_size, e.run_at if options.cutoff_at_run else None)
              for e in exps]
     groups = prep.experiments_groups(staged, specs, text=text)
+    if options.unnumbered:
+        return groups.withColumn("batch_group_range", F.coalesce("batch_group_range", F.lit("all")))
     return groups.where(F.col("batch_group_range").isNotNull())
 
 
-def _write(store: ResultStore, df: DataFrame, name: str, options: RunOptions) -> DataFrame:
-    return store.write(df, name, partition_by="experiment_id" if options.history else None)
+def _write(store: ResultStore, df: DataFrame, name: str, exps: Sequence[Experiment],
+           options: RunOptions) -> DataFrame:
+    if options.history:
+        return store.replace_partitions(df, name, "experiment_id", [e.experiment_id for e in exps])
+    return store.write(df, name)
 
 
 def run_experiments(
@@ -100,7 +107,7 @@ def run_experiments(
     key = ["experiment_id", "patient_id", "batch_group_range"]
     answered = groups.join(answers.select(*key, "llm_raw_response"), on=key, how="left")
     decoded = rp.with_results(rp.decode_replies(answered))
-    results = decoded.join(F.broadcast(labels), "experiment_id", "left").select(
+    results = decoded.join(labels, "experiment_id", "left").select(
         "experiment_id", "experiment_name", "patient_id", "batch_group_range",
         "min_date", "max_date",
         (F.col("combined_clinical_text") if options.store_text
@@ -111,7 +118,7 @@ def run_experiments(
         F.col("model_name").alias("model_used"),
         F.col("run_at").alias("extracted_at"),
     )
-    stored_results = _write(store, results, "llm_sp_results", options)
+    stored_results = _write(store, results, "llm_sp_results", exps, options)
 
     keep = ["experiment_id", "experiment_name", "patient_id", "batch_group_range", "min_date",
             "max_date", "batch_group_summary", "model_used", "extracted_at"]
@@ -121,7 +128,7 @@ def run_experiments(
         # reads it instead of building the groups again.
         orphans = rp.with_results(rp.decode_replies(
             answers.join(stored_results.select(*key), on=key, how="left_anti")))
-        orphans = orphans.join(F.broadcast(labels), "experiment_id", "left").select(
+        orphans = orphans.join(labels, "experiment_id", "left").select(
             "experiment_id", "experiment_name", "patient_id", "batch_group_range",
             F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"),
             F.lit(None).cast("string").alias("clinical_text"),
@@ -132,7 +139,7 @@ def run_experiments(
         flatten = stored_results.unionByName(orphans)
     parsed = flatten.withColumn("codes", F.try_parse_json("icd10_codes_json"))
     codes = rp.explode_codes(parsed, "codes", keep=keep, evidence_json=True)
-    stored_codes = _write(store, codes, "llm_extracted_codes", options)
+    stored_codes = _write(store, codes, "llm_extracted_codes", exps, options)
 
     total = batches.agg(F.count(F.lit(1)).alias("num_patients_processed"))
     log = reduce(DataFrame.unionByName, [
@@ -142,22 +149,21 @@ def run_experiments(
                      F.lit(e.run_at).cast("timestamp").alias("run_timestamp"),
                      F.col("num_patients_processed").cast("long"))
         for e in exps])
-    stored_log = _write(store, log, "llm_call_log", options)
+    stored_log = _write(store, log, "llm_call_log", exps, options)
 
     sets = ev.collect_code_sets(stored_codes, labels)
     matches = ev.code_matches(sets, truth_staged)
-    stored_matches = _write(store, matches, "eval_code_matches", options)
+    stored_matches = _write(store, matches, "eval_code_matches", exps, options)
 
     metrics = ev.record_metrics(stored_matches)
-    stored_metrics = _write(store, metrics, "eval_metrics_per_record", options)
+    stored_metrics = _write(store, metrics, "eval_metrics_per_record", exps, options)
 
     summary = ev.experiment_summary(stored_metrics).join(
-        F.broadcast(labels.select("experiment_id", "experiment_name",
-                                  F.col("run_at").alias("evaluated_at"))),
+        labels.select("experiment_id", "experiment_name", F.col("run_at").alias("evaluated_at")),
         "experiment_id", "left")
     stored_summary = _write(store, summary.select(
         "experiment_id", "experiment_name", *ev.SUMMARY_COLUMNS[1:], "evaluated_at"),
-        "eval_experiment_summary", options)
+        "eval_experiment_summary", exps, options)
 
     return {
         "llm_sp_results": stored_results,

@@ -1,12 +1,11 @@
-"""Session-level helpers: where results go, and size-checked broadcasts."""
+"""Session-level helpers: where results and checkpoints go."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Session setting that overrides where the result tables are written.
 RESULTS_ROOT_CONF = "dxlens.results.root"
@@ -51,16 +50,3 @@ def results_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint directory for one run."""
     return f"{checkpoint_dir(spark)}/dxlens-{purpose}-{uuid.uuid4().hex}"
-
-
-def join_small(left: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = 100_000) -> DataFrame:
-    """Join ``small`` to ``left``, broadcasting it only when it proves small.
-
-    The row count of ``small`` is measured first (a cheap job on a lookup
-    table such as experiments).  Above ``max_rows`` the join is left to the
-    planner, which shuffles both sides.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return left.join(side, on=on, how=how)

@@ -9,9 +9,11 @@ the experiments being written).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,10 +86,17 @@ def read_seed_csv(spark: SparkSession, path: str,
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
 
 
+def _folder_name(value: str) -> str:
+    """``value`` as Spark writes it in the folder name of a partition."""
+    return re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL as a temporary view, without storing it."""
     df.createOrReplaceTempView(name)
@@ -120,18 +129,43 @@ class ResultStore:
         fs, p = self._fs_path(name)
         return bool(fs.exists(p))
 
-    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Replace table ``name``.  With ``partition_by``, only the partitions
-        present in ``df`` are replaced (dynamic partition overwrite)."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-        w.parquet(self.path(name))
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` and read it back."""
+        df.write.mode("overwrite").parquet(self.path(name))
         self._written.add(name)
-        return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def replace_partitions(self, df: DataFrame, name: str, column: str,
+                           values: Sequence[str]) -> DataFrame:
+        """Replace the partitions ``values`` of the text ``column`` by the rows of
+        ``df``, and return only these; all other partitions stay as they are.
+
+        Spark leaves a partition alone when it gets no rows, so partitions that
+        are empty now are overwritten with nothing one by one.
+        """
+        path = self.path(name)
+        # Noted while writing: computing the rows again could ask a model again.
+        seen = Observation()
+        (df.observe(seen, F.collect_set(column).alias("values")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+        self._written.add(name)
+        fs, _ = self._fs_path(name)
+        jvm = self.spark.sparkContext._jvm
+        # A rerun without rows must not show the rows of the run before it.
+        for value in set(values) - set(seen.get["values"]):
+            part = f"{path}/{column}={_folder_name(value)}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(part)):
+                self.spark.createDataFrame([], df.drop(column).schema).write.mode(
+                    "overwrite").parquet(part)
+        # With a declared schema, the value "007" stays text.
+        return self.spark.read.schema(df.schema).parquet(path).where(F.col(column).isin(list(values)))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Table ``name``; experiment ids are text, also as names of partitions."""
+        found = self.spark.read.parquet(self.path(name)).schema
+        schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "experiment_id"
+                                             else f.dataType) for f in found.fields])
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def drop(self, name: str) -> bool:
         """Delete table ``name`` if this store wrote it; report whether it did."""

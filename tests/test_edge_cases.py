@@ -239,3 +239,41 @@ def test_exact_half_up_rounding(spark):
     shown = spark.createDataFrame([(0.125,), (0.3333,), (0.005,)], "s double") \
         .select(two_places(F.col("s")).alias("v")).collect()
     assert [r.v for r in shown] == [0.13, 0.33, 0.01]
+
+
+def test_history_without_batch_numbers_is_still_scored(spark):
+    """The literal-code baseline covers patients whose batches have no numbers."""
+    from dxlens.config import Experiment
+    from dxlens.plans.pipeline import RunOptions, request_groups
+
+    staged = spark.createDataFrame(
+        [("p1", None, "dx E11.9", None, None, None)],
+        "patient_id string, batch_number long, clinical_text string, min_event_date date, "
+        "max_event_date date, ingested_at timestamp")
+    exp = [Experiment("e", "e", "m")]
+    assert request_groups(staged, exp, RunOptions()).count() == 0
+    kept = request_groups(staged, exp, RunOptions(unnumbered=True)).collect()
+    assert [(r.patient_id, r.batch_group_range) for r in kept] == [("p1", "all")]
+
+
+def test_prompt_states_reply_keys_and_labels(spark):
+    from dxlens.operators import prepare
+
+    groups = spark.createDataFrame(
+        [("p1", "1-2", None, None, "text")],
+        "patient_id string, batch_group_range string, min_date date, max_date date, "
+        "combined_clinical_text string")
+    r = prepare.build_prompts(groups, "m", 10, 0.0).first()
+    for key in ("patient_id", "batch_group_range", "icd10_codes", "code", "justification", "evidence",
+                "evidence_id", "source_type", "date", "batch_group_summary"):
+        assert key in r.system_content
+    assert r.user_content.split("\n") == [
+        "PATIENT ID: p1", "BATCH GROUP RANGE: 1-2", "DATE RANGE: N/A to N/A", "", "DATA:", "text"]
+
+
+def test_seed_keeps_blanks(spark, tmp_path):
+    from dxlens.sources.tables import read_seed_csv
+
+    (tmp_path / "seed.csv").write_text('member_id,expected_icd10_codes,notes\n"a "," I10","x\ny"\n')
+    r = read_seed_csv(spark, str(tmp_path / "seed.csv")).first()
+    assert tuple(r) == ("a ", " I10", "x\ny")

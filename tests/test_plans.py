@@ -10,7 +10,7 @@ def executed(df) -> str:
 
 
 def test_replies_are_parsed_once(spark):
-    plan = executed(jobs.record_metrics_job(spark, data_dir("sf0.001")))
+    plan = executed(jobs._metrics(spark, data_dir("sf0.001")))
     # One parse of the envelope and one of the payload.
     assert plan.count("parseJson") == 2
 
