@@ -39,9 +39,24 @@ EXPERIMENTS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+REQUEST_USAGE = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("prompt_tokens", T.LongType()),
+    T.StructField("completion_tokens", T.LongType()),
+    T.StructField("response_ms", T.LongType()),
+])
+
+MODEL_PRICES = T.StructType([
+    T.StructField("model_name", T.StringType()),
+    T.StructField("prompt_price", T.DoubleType()),
+    T.StructField("completion_price", T.DoubleType()),
+])
+
 SOURCES = {
     "patient_batches": PATIENT_BATCHES,
     "expected_codes": EXPECTED_CODES,
     "model_replies": MODEL_REPLIES,
     "experiments": EXPERIMENTS,
+    "request_usage": REQUEST_USAGE,
+    "model_prices": MODEL_PRICES,
 }

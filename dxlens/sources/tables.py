@@ -53,7 +53,7 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one of the four source tables from a folder of Parquet tables."""
+    """Read one source table from a folder of Parquet tables."""
     return read_declared(spark, _table_path(location, name), schemas.SOURCES[name])
 
 
