@@ -136,7 +136,10 @@ def run_experiments(
             F.to_json("codes").alias("icd10_codes_json"), "batch_group_summary",
             "num_codes_extracted", F.col("model_name").alias("model_used"),
             F.col("run_at").alias("extracted_at"))
-        flatten = stored_results.unionByName(orphans)
+        # Groups with an equal range share one recorded reply, whose codes count once.
+        dates = {"min_date": F.min, "max_date": F.max}
+        flatten = stored_results.unionByName(orphans).groupBy(*key).agg(
+            *[dates.get(c, F.first)(c).alias(c) for c in [*keep, "icd10_codes_json"] if c not in key])
     parsed = flatten.withColumn("codes", F.try_parse_json("icd10_codes_json"))
     codes = rp.explode_codes(parsed, "codes", keep=keep, evidence_json=True)
     stored_codes = _write(store, codes, "llm_extracted_codes", exps, options)

@@ -277,3 +277,24 @@ def test_seed_keeps_blanks(spark, tmp_path):
     (tmp_path / "seed.csv").write_text('member_id,expected_icd10_codes,notes\n"a "," I10","x\ny"\n')
     r = read_seed_csv(spark, str(tmp_path / "seed.csv")).first()
     assert tuple(r) == ("a ", " I10", "x\ny")
+
+
+def test_groups_of_equal_range_share_one_recorded_reply(spark, tmp_path):
+    from dxlens.config import Experiment
+    from dxlens.plans.pipeline import RunOptions, run_experiments
+    from dxlens.sources.tables import ResultStore
+
+    sent = spark.createDataFrame(
+        [("p", 5, text, None, None, None) for text in ("first", "second")],
+        "member_id string, batch_number long, batched_events string, min_event_date date, "
+        "max_event_date date, ingested_at timestamp")
+    reply = spark.createDataFrame(
+        [("e", "p", "5-5", envelope(payload("p", ["I10", "E11.9"])))],
+        "experiment_id string, patient_id string, batch_group_range string, llm_raw_response string")
+    truth = spark.createDataFrame(
+        [("p", "I10", None)], "member_id string, expected_icd10_codes string, notes string")
+    tables = run_experiments(
+        spark, sent, truth, [Experiment("e", "e", "m", batch_group_size=1)], lambda groups: reply,
+        ResultStore(spark, str(tmp_path)), RunOptions(recorded_answers=True))
+    assert tables["llm_sp_results"].count() == 2
+    assert sorted(r.icd10_code for r in tables["llm_extracted_codes"].collect()) == ["E11.9", "I10"]
