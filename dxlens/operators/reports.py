@@ -79,9 +79,6 @@ def latest_experiments(summary: DataFrame, n: int = 10) -> DataFrame:
         "micro_precision", "micro_recall", "micro_f1")
 
 
-RANKING_ORDER = ("f1_score", "patient_id", "expected_codes", "condition_notes")
-
-
 def record_ranking(metrics: DataFrame) -> DataFrame:
     """Records ranked by F1 (4 places) descending, scores shown to 2 places.
 
