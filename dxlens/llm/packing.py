@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,12 @@ class TextIds:
         return b"".join(map(self.known.__getitem__, pieces))
 
 
+@cache
+def text_ids(path: str) -> TextIds:
+    """One tokenizer per worker process: later tasks find the pieces of earlier ones."""
+    return TextIds(path)
+
+
 _PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
@@ -88,7 +95,7 @@ def _cut(tokenizer: str, capacity: int):
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = TextIds(tokenizer)
+        ids_of = text_ids(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for texts in batches:
             totals, pieces = [], []
