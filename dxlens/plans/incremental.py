@@ -88,6 +88,11 @@ def incremental_run(spark: SparkSession, batches: DataFrame, exp: Experiment,
     answered = stored_answers(spark, store)
     if earlier is not None:
         answered = answered.unionByName(earlier)
+    if not match_content:
+        # Only patients with a pending group need their text joined.
+        waiting = pending(current_groups(batches, exp, text=False), answered)
+        batches = batches.join(waiting.select(F.col("patient_id").alias("member_id")).distinct(),
+                               "member_id", "left_semi")
     prompts = prepare.build_prompts(current_groups(batches, exp), exp.model_name,
                                     exp.max_tokens, exp.temperature)
     prompts = prompts.withColumn("request_hash", request_hash())

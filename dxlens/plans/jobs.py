@@ -23,7 +23,7 @@ from dxlens.config import (
     Experiment,
 )
 from dxlens.operators import checks, diagnostics, evaluate, inference, prepare, replies, reports
-from dxlens.plans import incremental
+from dxlens.plans import incremental, refresh
 from dxlens.plans.pipeline import (
     RunOptions,
     request_groups,
@@ -266,18 +266,55 @@ def extract_explicit_codes_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def incremental_extraction_run_job(spark: SparkSession, tables_dir: str,
-                                   experiment_id: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
-    """Groups of the experiment's current grouping (late batches included)
-    that have no successful reply in the request log: what an incremental
-    rerun (:func:`dxlens.plans.incremental.incremental_run`) would send."""
+                                   experiment_id: str = DEFAULT_REPORT_EXPERIMENT,
+                                   client=inference.LiteralCodeBackend) -> DataFrame:
+    """Send the experiment's groups that lack a successful reply to the model and
+    merge the answers into its stored results; returns the groups that were pending.
+
+    Groups are formed over all batches, late ones included.  Stored results hold
+    the logged replies of groups that still exist.  ``client`` makes the model client.
+    """
     e = experiment_setting(spark, tables_dir, experiment_id)
-    groups = incremental.current_groups(read_patient_batches(spark, tables_dir), e, text=False)
-    answered = incremental.log_answers(read_model_replies(spark, tables_dir), e.experiment_id)
+    batches, log = read_patient_batches(spark, tables_dir), read_model_replies(spark, tables_dir)
+    groups = incremental.current_groups(batches, e, text=False)
+    answered = incremental.log_answers(log, e.experiment_id)
+    sent = incremental.incremental_run(spark, batches, e, client, scratch_path(spark, "answers"),
+                                       earlier=answered)
+    key = ["experiment_id", "member_id", "batch_group_range"]
+    current = groups.select("experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range")
+    old = replies.latest_replies(log.where(F.col("experiment_id") == F.lit(e.experiment_id)))
+    new = sent.select("experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range",
+                      F.lit(None).cast("long").alias("request_id"), F.lit(1).cast("long").alias("attempt"),
+                      F.col("answered_at").alias("requested_at"), "llm_raw_response")
+    truth = prepare.stage_ground_truth(read_expected_codes(spark, tables_dir))
+    store = ResultStore(spark, scratch_path(spark, "incremental-results"))
+    refresh.merge_replies(store, old.join(current, key, "left_semi").unionByName(new), truth,
+                          read_experiments(spark, tables_dir))
     return incremental.pending(groups, answered).select(
         "experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range",
         "num_batches")
 
 
+def refresh_result_tables_job(spark: SparkSession, tables_dir: str,
+                              arrived_from: str = "2026-08-11 07:00:00") -> DataFrame:
+    """Merge the replies requested from ``arrived_from`` (UTC) on into the results of
+    the earlier ones; returns all record scores and how each record's codes changed."""
+    log = read_model_replies(spark, tables_dir)
+    experiments = read_experiments(spark, tables_dir)
+    truth = prepare.stage_ground_truth(read_expected_codes(spark, tables_dir))
+    store = ResultStore(spark, scratch_path(spark, "refreshed-results"))
+    start = F.to_timestamp(F.lit(f"{arrived_from}+00:00"))
+    early = F.coalesce(F.col("requested_at") < start, F.lit(False))
+    refresh.merge_replies(store, replies.latest_replies(log.where(early)), truth, experiments)
+    changes = refresh.merge_replies(store, replies.latest_replies(log.where(~early)), truth, experiments)
+    metrics = store.read("eval_metrics_per_record").alias("m")
+    c = changes.alias("c")
+    return metrics.join(c, F.col("m.experiment_id").eqNullSafe(F.col("c.experiment_id"))
+                        & F.col("m.patient_id").eqNullSafe(F.col("c.patient_id")), "left").select(
+        "m.experiment_id", "m.patient_id", *evaluate.COUNT_COLUMNS, "precision_score", "recall_score",
+        "f1_score", F.coalesce("change", F.lit("same")).alias("change"))
+
+
 # --------------------------------------------------------------- replies
 
 def latest_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
