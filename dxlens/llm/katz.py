@@ -1,17 +1,18 @@
 """Katz backoff language model over words, trained and evaluated in tables.
 
-Seen word pairs keep a Good-Turing discounted share of their history's
-probability; the mass set free goes to all other words in proportion to their
-discounted single-word probability.  Backoff weights are computed from sums over
-the kept pairs, so each history's distribution adds up to one.  One unknown word
-stands for all words that training lacks.
+Every run of up to ``ORDER`` words that training has seen keeps a Good-Turing
+discounted share of its history's probability; the mass set free goes to all
+other words in proportion to their probability after the history without its
+first word.  Backoff weights are computed from sums over all seen runs, so each
+history's distribution adds up to one.  One unknown word stands for all words
+that training lacks.
 
 Writing the recursion out, the log probability of a text is
 
-    sum over words w of  log P(w) + log A(w)          (A: w's weight as a history)
-  + sum over kept pairs  log P(w|h) - log A(h) - log P(w)
+    sum over words w of       log P(w) + log A(w)     (A: weight as a history)
+  + sum over longer seen runs  log P(w|h) - log A(h) - log P(w|h') + log A(hw)
 
-so evaluating is looking up numbers.  Frequent words come from a broadcast table
+where h' is h without its first word, so evaluating is looking up numbers.  Frequent words come from a broadcast table
 of bounded size.  All other lookups travel to the part of the model that holds
 them, packed into column blocks: a row for each word would take several times
 the size of the texts.
@@ -33,13 +34,13 @@ from dxlens.llm.tables import stored
 from dxlens.llm.words import WordHashes, mixed
 from dxlens.session import scratch_path
 
-# Pairs seen less often back off to single words.
-MIN_PAIR = 3
+# Words in the longest runs.
+ORDER = 3
 # Counts above this are not discounted.
 RELIABLE = 5
 COMMON_WORDS = 1 << 18
 # Words that a task gathers before it sends them, and that one part answers.
-CHUNK, PART = 2_000_000, 8_000_000
+CHUNK, PART = 2_000_000, 3_000_000
 
 # No word contains a blank, so these hashes belong to none.
 START, END = (xxhash.xxh3_64_intdigest(s) for s in (b" ", b"\n"))
@@ -63,6 +64,29 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed(left + mixed(right))
 
 
+def _low_bytes(keys: np.ndarray) -> bytes:
+    return (keys & _LOW).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_low_bytes(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64)[:, 0]
+
+
+def _runs(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``left, right, owner`` of all runs of 2 to ``ORDER`` words: the keys of a
+    run without its last and without its first word, and the text it is from."""
+    left = np.concatenate([np.r_[np.uint64(START), t] for t in texts])
+    right = np.concatenate([np.r_[t, np.uint64(END)] for t in texts])
+    owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+    yield left, right, owner
+    for _ in range(2, ORDER):
+        keys, same = _pair_keys(left, right), owner[1:] == owner[:-1]
+        left, right, owner = keys[:-1][same], keys[1:][same], owner[1:][same]
+        yield left, right, owner
+
+
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(48)) * np.uint64(parts) >> np.uint64(16)).astype(np.int64)
 
@@ -88,11 +112,11 @@ def _texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 
 def _count(parts: int):
-    """Counts of words and pairs, in blocks for each part of the model."""
-    def flush(words: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        left = np.concatenate([np.r_[np.uint64(START), w] for w in words])
-        right = np.concatenate([np.r_[w, np.uint64(END)] for w in words])
-        for pairs in ((np.full(len(right), _NONE, np.uint64), right), (left, right)):
+    """Counts of runs, in blocks for each part of the model and length of run."""
+    def flush(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        runs = [(left, right) for left, right, _ in _runs(texts)]
+        words = runs[0][1]
+        for longer, pairs in enumerate([(np.full(len(words), _NONE, np.uint64), words), *runs]):
             a, b, n, keys = _summed(*pairs, None)
             part = _parts(keys, parts)
             # Keys are sorted, and so are parts; equal histories side by side pack well.
@@ -101,7 +125,7 @@ def _count(parts: int):
                 if start < stop:
                     order = np.argsort(a[start:stop], kind="stable") + start
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([p], pa.int32()), pa.array([stop - start], pa.int64()),
+                        [pa.array([p * ORDER + longer], pa.int32()), pa.array([stop - start], pa.int64()),
                          *(pa.array([_packed(x[order])]) for x in (a, b, n.astype(np.int64)))],
                         ["part", "size", "left", "right", "n"])
 
@@ -119,24 +143,23 @@ def _count(parts: int):
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of one part at a time.  ``order`` 1 and 2 are words and pairs;
-    -1 and -2 say how many words and pairs have the count ``right``."""
-    for _, rows in rows_by_key(batches, "part"):
+    """Total counts of one part at a time.  ``order`` is the number of words in a
+    run; its negative says how many such runs have the count ``right``."""
+    for part, rows in rows_by_key(batches, "part"):
+        order = part % ORDER + 1
         blocks = [[_unpacked(r[c], r["size"], k) for c, k in
                    (("left", np.uint64), ("right", np.uint64), ("n", np.int64))] for r in rows]
-        left, right, n, _ = _summed(*(np.concatenate(c) for c in zip(*blocks)))
-        for order, chosen in ((1, left == _NONE), (2, left != _NONE)):
-            counts = np.bincount(n[chosen & (n <= RELIABLE + 1)], minlength=RELIABLE + 2)
-            kept = np.flatnonzero(chosen & (n >= (1 if order == 1 else MIN_PAIR)))
-            yield _ngrams(order, left[kept], right[kept], n[kept])
-            yield _ngrams(-order, np.zeros(RELIABLE + 2, np.uint64),
-                          np.arange(RELIABLE + 2, dtype=np.uint64), counts)
+        left, right, n, keys = _summed(*(np.concatenate(c) for c in zip(*blocks)))
+        yield _ngrams(order, left, right, keys, n)
+        counts = np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2)
+        none = np.zeros(RELIABLE + 2, np.uint64)
+        yield _ngrams(-order, none, np.arange(RELIABLE + 2, dtype=np.uint64), none, counts)
 
 
-def _ngrams(order: int, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def _ngrams(order: int, left: np.ndarray, right: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [_signed(left), _signed(right), pa.array(n.astype(np.int64)),
-         pa.array(np.full(len(n), order, np.int32))], ["left", "right", "n", "order"])
+        [_signed(left), _signed(right), _signed(keys), pa.array(n.astype(np.int64)),
+         pa.array(np.full(len(n), order, np.int32))], ["left", "right", "key", "n", "order"])
 
 
 def discounts(counts: dict[int, int]) -> list[float]:
@@ -161,8 +184,9 @@ def _discounted(counts: dict[int, int]) -> Column:
 
 
 class KatzModel:
-    """``words`` (``word, n, log_p, log_a``) and ``pairs`` (``left, right, gain``),
-    with the numbers that apply to all texts; logarithms have base 10."""
+    """``words`` (``word, n, log_p, log_a``) and ``longer``, a table ``left, right,
+    key, gain, log_a`` for each length of run from 2 words on, with the numbers
+    that apply to all texts; logarithms have base 10."""
 
     def __init__(self, texts: DataFrame, total_words: int):
         spark = texts.sparkSession
@@ -170,10 +194,10 @@ class KatzModel:
         path = scratch_path(spark, "ngrams")
         texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(
             _count(self.parts), "part int, size long, left binary, right binary, n binary").repartition(
-            self.parts, "part").sortWithinPartitions("part").mapInArrow(
-            _merge, "left long, right long, n long, order int").write.partitionBy("order").parquet(path)
-        ngrams = spark.read.schema("left long, right long, n long, order int").parquet(path)
-        shape: dict[int, dict[int, int]] = {-1: {}, -2: {}}
+            self.parts * ORDER, "part").sortWithinPartitions("part").mapInArrow(
+            _merge, "left long, right long, key long, n long, order int").write.partitionBy("order").parquet(path)
+        ngrams = spark.read.schema("left long, right long, key long, n long, order int").parquet(path)
+        shape: dict[int, dict[int, int]] = {-order: {} for order in range(1, ORDER + 1)}
         for r in ngrams.where("order < 0").groupBy("order", "right").agg(F.sum("n").alias("n")).collect():
             shape[r["order"]][r["right"]] = r["n"]
 
@@ -189,18 +213,29 @@ class KatzModel:
 
         # The start precedes a word as often as there are ends.
         start, end = (int(np.uint64(x).astype(np.int64)) for x in (START, END))
-        histories = words.select(F.when(F.col("word") == end, F.lit(start)).otherwise(
+        times = words.select(F.when(F.col("word") == end, F.lit(start)).otherwise(
             F.col("word")).alias("left"), F.col("n").alias("times"))
-        pairs = ngrams.where("order = 2").select("left", "right", "n", _discounted(shape[-2]).alias("mass"))
-        pairs = pairs.join(words.select(F.col("word").alias("right"), "p"), "right")
-        free = pairs.groupBy("left").agg(F.sum("mass").alias("mass"), F.sum("p").alias("p"))
-        free = free.join(histories, "left").withColumn("left_over", F.greatest(
-            1 - F.col("mass") / F.col("times"), F.lit(0.5) / F.col("times")))
-        weights = stored(free.select(
-            "left", F.log10(F.col("left_over") / (1 - F.col("p"))).alias("log_a"),
-            ((1 - F.col("left_over")) / F.col("mass")).alias("share")), "ngram-weights")
-        self.pairs = pairs.join(weights, "left").select("left", "right", (
-            F.log10(F.col("mass") * F.col("share")) - F.col("log_a") - F.log10("p")).alias("gain"))
+        lower = words.select(F.col("word").alias("right"), "p")
+        runs, weights = [], []
+        for order in range(2, ORDER + 1):
+            seen_runs = stored(ngrams.where(F.col("order") == order).join(lower, "right").select(
+                "left", "right", "key", "n", "p"), "ngram-runs").withColumn("mass", _discounted(shape[-order]))
+            free = seen_runs.groupBy("left").agg(F.sum("mass").alias("mass"), F.sum("p").alias("p"))
+            free = free.join(times, "left").withColumn("left_over", F.greatest(
+                1 - F.col("mass") / F.col("times"), F.lit(0.5) / F.col("times")))
+            weights.append(stored(free.select(
+                "left", F.log10(F.col("left_over") / (1 - F.col("p"))).alias("log_a"),
+                ((1 - F.col("left_over")) / F.col("mass")).alias("share")), "ngram-weights"))
+            shared = seen_runs.join(weights[-1], "left").withColumn("q", F.col("mass") * F.col("share"))
+            runs.append(shared.select("left", "right", "key", (
+                F.log10("q") - F.col("log_a") - F.log10("p")).alias("gain")))
+            times = seen_runs.select(F.col("key").alias("left"), F.col("n").alias("times"))
+            lower = shared.select(F.col("key").alias("right"), F.col("q").alias("p"))
+        # The longest runs are no histories, nor are those that end a text.
+        self.longer = [r.join(w.select(F.col("left").alias("key"), "log_a"), "key", "left").select(
+            "left", "right", "key", "gain", F.coalesce("log_a", F.lit(0.0)).alias("log_a"))
+            for r, w in zip(runs, weights[1:])] + [runs[-1].withColumn("log_a", F.lit(0.0))]
+        weights = weights[0]
         self.words = stored(words.join(weights.select(F.col("left").alias("word"), "log_a"), "word", "left").select(
             "word", "n", F.log10("p").alias("log_p"), F.coalesce("log_a", F.lit(0.0)).alias("log_a")),
             "ngram-words")
@@ -230,24 +265,22 @@ def _look_up(parts: int, shared, scale: float, log_unknown: float, log_frame: fl
             ones + 1, np.bincount(owner, known, len(texts)) + (ends > 0),
             np.bincount(owner, np.log10(counts + 1), len(texts)) + math.log10(ends + 1) + (ones + 1) * scale,
             np.bincount(owner, values, len(texts)) + log_frame])
-        left = np.concatenate([np.r_[np.uint64(START), t] for t in texts])
-        right = np.concatenate([np.r_[t, np.uint64(END)] for t in texts])
         rare = words[~known]
-        keys = np.concatenate([_pair_keys(left, right), _pair_keys(np.zeros(len(rare), np.uint64), rare)])
-        owner = np.concatenate([np.repeat(np.arange(len(texts)), sizes + 1), owner[~known]])
+        runs = [*_runs(texts), (np.full(len(rare), _NONE, np.uint64), rare, owner[~known])]
+        keys = np.concatenate([_pair_keys(left, right) for left, right, _ in runs])
+        owner = np.concatenate([of for _, _, of in runs])
         part = _parts(keys, parts)
         order = np.lexsort((owner, part))
         keys, owner, part = keys[order], owner[order], part[order]
         bounds = np.searchsorted(part, np.arange(parts + 1))
         id_bytes = np.array(ids, np.int64)
         for p, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-            low = (keys[start:stop] & _LOW).view(np.uint8).reshape(-1, 8)[:, :6]
             held = pa.array([sums.tobytes()]) if p == ids[0] % parts else nothing
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p], pa.int32()), pa.array([stop - start], pa.int64()),
                  pa.array([len(ids)], pa.int64()), pa.array([_packed(id_bytes)]),
                  pa.array([_packed(owner[start:stop].astype(np.int32))]),
-                 pa.array([low.tobytes()]), held],
+                 pa.array([_low_bytes(keys[start:stop])]), held],
                 ["part", "size", "texts", "ids", "owner", "keys", "sums"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,20 +301,48 @@ _SUMS = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
 _ANSWER = pa.schema([(c, pa.int64() if c == "doc_id" else pa.float64()) for c in _SUMS])
 
 
+def _numbers(parts: int):
+    """The model's numbers (``key, gain, n``), in blocks for each of its parts."""
+    def flush(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, gains, counts = (np.concatenate([b[c].to_numpy() for b in waiting]) for c in ("key", "gain", "n"))
+        part = _parts(keys.view(np.uint64), parts)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        for p, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+            if start < stop:
+                at = order[start:stop]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p], pa.int32()), pa.array([stop - start], pa.int64()),
+                     pa.array([_low_bytes(keys.view(np.uint64)[at])]), pa.array([gains[at].tobytes()]),
+                     pa.array([_packed(counts[at])])], ["part", "size", "keys", "gains", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= CHUNK:
+                yield from flush(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from flush(waiting)
+    return run
+
+
 def _answer(model: pa.Table, asked: pa.Table) -> pa.Table:
     """What one part of the model adds to the sums of each text."""
-    keys = model["key"].to_numpy().view(np.uint64) & _LOW
+    blocks = [(_from_low_bytes(r["keys"]), np.frombuffer(r["gains"], float), _unpacked(r["counts"], r["size"], np.int64))
+              for r in model.to_pylist()]
+    keys, gains, counts = map(np.concatenate, zip(*blocks)) if blocks else (np.zeros(0, np.uint64),) * 3
     order = np.argsort(keys)
-    keys, gains, counts = keys[order], model["gain"].to_numpy()[order], model["n"].to_numpy()[order]
+    keys, gains, counts = keys[order], gains[order], counts[order]
     out = []
     for row in (r for batch in asked.to_batches() for r in batch.to_pylist()):
         n = row["texts"]
         ids = _unpacked(row["ids"], n, np.int64)
         sums = np.zeros((4, n)) if row["sums"] is None else np.frombuffer(row["sums"], float).reshape(4, n).copy()
         if row["size"] and len(keys):
-            wide = np.zeros((row["size"], 8), np.uint8)
-            wide[:, :6] = np.frombuffer(row["keys"], np.uint8).reshape(-1, 6)
-            wanted = wide.view(np.uint64)[:, 0]
+            wanted = _from_low_bytes(row["keys"])
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             hit = np.flatnonzero(keys[at] == wanted)
             owner, at = _unpacked(row["owner"], row["size"], np.int32)[hit], at[hit]
@@ -293,6 +354,13 @@ def _answer(model: pa.Table, asked: pa.Table) -> pa.Table:
     return pa.concat_tables(out) if out else _ANSWER.empty_table()
 
 
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        words = b["word"].to_numpy().view(np.uint64)
+        yield pa.RecordBatch.from_arrays(
+            [_signed(_pair_keys(np.full(len(words), _NONE, np.uint64), words)), b["gain"], b["n"]], ["key", "gain", "n"])
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every text.
 
@@ -314,18 +382,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     model.log_unknown, model.log_frame, model.ends)
     asked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         part, "part int, size long, texts long, ids binary, owner binary, keys binary, sums binary")
-    rows = model.pairs.select("left", "right", "gain", F.lit(0).cast("long").alias("n")).union(
-        model.words.select(F.lit(_NONE).cast("long"), "word", F.col("log_p") + F.col("log_a")
-                           - F.lit(model.log_unknown), "n"))
-    parts = model.parts
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            keys = _pair_keys(*(b[c].to_numpy().view(np.uint64) for c in ("left", "right")))
-            yield pa.RecordBatch.from_arrays([pa.array(_parts(keys, parts).astype(np.int32)), _signed(keys),
-                                              b["gain"], b["n"]], ["part", "key", "gain", "n"])
-
-    answers = rows.mapInArrow(keyed, "part int, key long, gain double, n long").groupBy("part").cogroup(
+    words = model.words.select("word", (F.col("log_p") + F.col("log_a") - F.lit(model.log_unknown)).alias("gain"), "n")
+    numbers = words.mapInArrow(_word_keys, "key long, gain double, n long")
+    for runs in model.longer:
+        numbers = numbers.union(runs.select("key", F.col("gain") + F.col("log_a"), F.lit(0).cast("long")))
+    answers = numbers.mapInArrow(
+        _numbers(model.parts), "part int, size long, keys binary, gains binary, counts binary").groupBy("part").cogroup(
         asked.groupBy("part")).applyInArrow(_answer, ", ".join(
             f"{c} {'long' if c == 'doc_id' else 'double'}" for c in _SUMS))
     return answers.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in _SUMS[1:]]).select(

@@ -1,6 +1,7 @@
 """The operators against plain restatements of what they return, on small tables
 made up for the tests: nulls, empty texts, repeated rows and long texts included."""
 
+import functools
 import io
 import math
 import random
@@ -182,8 +183,7 @@ def test_mix_reaches_targets(spark):
     assert all(taken[s] == pytest.approx(target[s], abs=20) for s in size)
 
 
-def test_katz_probabilities_add_up(spark, docs, texts, monkeypatch):
-    monkeypatch.setattr(katz, "MIN_PAIR", 2)
+def test_katz_probabilities_add_up(spark, docs, texts):
     from pyspark.sql import functions as F
     scored = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
     counts = Counter()
@@ -199,7 +199,7 @@ def test_katz_probabilities_add_up(spark, docs, texts, monkeypatch):
     # After any history, all known words and the unknown one share a probability of 1.
     model = katz.KatzModel(docs.where("doc_id % 4 != 0"), 1000)
     log_p = {r.word: r for r in model.words.collect()}
-    pairs = {(r.left, r.right): r.gain for r in model.pairs.collect()}
+    pairs = {(r.left, r.right): r.gain for r in model.longer[0].collect()}
     key = lambda w: int(np.uint64(katz.xxhash.xxh3_64_intdigest(w.encode())).astype(np.int64))
     unknown = 10 ** model.log_unknown
     for history in [w for w, n in counts.most_common(40) if w][:20]:
@@ -209,6 +209,45 @@ def test_katz_probabilities_add_up(spark, docs, texts, monkeypatch):
         assert mass == pytest.approx(1, abs=1e-9)
 
 
+def test_katz_uses_every_seen_run_of_three_words(spark, docs, texts):
+    from pyspark.sql import functions as F
+    scored = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    seen = [Counter() for _ in range(4)]
+    framed = {i: ["<start>", *t.lower().split(), "<end>"] for i, t in texts.items()}
+    for i, t in framed.items():
+        if i % 4:
+            seen[1].update((w,) for w in t[1:])
+            for n in (2, 3):
+                seen[n].update(tuple(t[k:k + n]) for k in range(len(t) - n + 1))
+    after = {}
+    for run in [*seen[2], *seen[3]]:
+        after.setdefault(run[:-1], []).append(run)
+    factors = [katz.discounts(Counter(c.values())) for c in seen]
+    mass = lambda run: seen[len(run)][run] * (factors[len(run)][seen[len(run)][run] - 1] if seen[len(run)][run] <= 5 else 1)
+    total = sum(seen[1].values())
+    known = sum(map(mass, seen[1])) / total
+    unknown = max(1 - known, 1 / (total + 1))
+
+    @functools.cache
+    def weights(history):
+        times = seen[1][("<end>",)] if history == ("<start>",) else seen[len(history)][history]
+        kept = sum(map(mass, after[history]))
+        left_over = max(1 - kept / times, .5 / times)
+        return (1 - left_over) / kept, left_over / (1 - sum(p(run[1:]) for run in after[history]))
+
+    @functools.cache
+    def p(run):
+        if len(run) == 1:
+            return mass(run) * (1 - unknown) / known / total if run in seen[1] else unknown
+        if run[:-1] not in after:
+            return p(run[1:])
+        share, rest = weights(run[:-1])
+        return mass(run) * share if run in seen[len(run)] else rest * p(run[1:])
+
+    for i, t in framed.items():
+        assert scored[i] == pytest.approx(sum(math.log10(p(tuple(t[max(0, k - 2):k + 1]))) for k in range(1, len(t)))), i
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, nulls and repeated numbers.
     odd = ["", None, "\\", "a\\</turn>\n", "### User: x", "</role>", "\\\\### Assistant: </turn> ok", "é\n"]
