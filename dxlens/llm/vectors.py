@@ -9,8 +9,10 @@ of vectors and the recall asked for, at the lowest similarity that links.
 
 Dense groups would collide in all pairs.  A vector therefore looks at a few
 neighbours in each list; where more are in reach, its next neighbour is compared
-whatever its count, which keeps the group connected.  Links inside a connected
-group are then counted exactly, block against block.
+whatever its count, which connects near copies.  Cells with more vectors than
+that are then searched whole, block against block, for links between groups that
+are not connected yet.  Links inside a connected group are counted exactly in
+the same way.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from dxlens.llm.links import components, rows_by_key
+from dxlens.llm.links import Forest, components, rows_by_key
 from dxlens.llm.tables import stored
 
 MIN_COSINE = 0.9
@@ -166,6 +168,73 @@ def _count_links(cosine: float):
     return run
 
 
+def _join_groups(cosine: float):
+    """Edges that connect the groups with a link between a query and an indexed
+    vector of its block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in rows_by_key(batches, "block"):
+            forest = Forest()
+            units, groups, index = [], [], None
+            waiting: list[dict] = []
+
+            def compare():
+                near = np.stack([np.frombuffer(r["unit"], "<f8") for r in waiting]) @ index.T >= cosine
+                own = np.array([r["component"] for r in waiting], np.int64)
+                q, i = np.nonzero(near & (own[:, None] != groups))
+                for a, b in set(zip(own[q].tolist(), groups[i].tolist())):
+                    forest.join(a, b)
+
+            for row in rows:
+                if not row["query"]:
+                    units.append(np.frombuffer(row["unit"], "<f8"))
+                    groups.append(row["component"])
+                    continue
+                if index is None:
+                    if not units:
+                        break
+                    index, groups = np.stack(units), np.array(groups, np.int64)
+                waiting.append(row)
+                if len(waiting) == 256:
+                    compare()
+                    waiting = []
+            if waiting and index is not None:
+                compare()
+            if edges := list(forest.edges()):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*edges)], ["a", "b"])
+    return run
+
+
+def _links_in_crowded_cells(places: DataFrame, grouped: DataFrame, distinct: DataFrame, cosine: float) -> DataFrame:
+    """Edges ``a, b`` between groups that have a link inside a cell with more
+    vectors than a list counts.
+
+    Every pair of two groups has a member outside the cell's largest group, so
+    only those are indexed: a cell full of near copies costs little.
+    """
+    crowded = places.groupBy("cell").count().where(F.col("count") > REACH + 1).select("cell")
+    inside = stored(places.select("cell", "id").join(crowded, "cell").join(grouped, "id", "left").select(
+        "cell", "id", F.coalesce("component", "id").alias("component")), "vector-cells")
+    shape = inside.groupBy("cell", "component").agg(F.count("*").alias("n")).groupBy("cell").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main")).where("all > main.n").select(
+        "cell", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK).alias("rows"),
+        F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("columns"))
+    members = inside.join(shape, "cell").join(distinct.select("id", "unit"), "id")
+
+    def one(count: str):
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def each(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    indexed = members.where("component != main").withColumn("column", one("columns")).withColumn("row", each("rows"))
+    queries = members.withColumn("row", one("rows")).withColumn("column", each("columns"))
+    block = F.xxhash64("cell", F.length("unit"), "row", "column").alias("block")
+    searched = indexed.select(block, F.lit(False).alias("query"), "component", "unit").union(
+        queries.select(block, F.lit(True), "component", "unit"))
+    return searched.repartition("block").sortWithinPartitions("block", "query").mapInArrow(
+        _join_groups(cosine), "a long, b long")
+
+
 def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: float = RECALL
                    ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for unique integer ``vec_id``.
@@ -192,6 +261,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: float
     links = compared.where(F.length("left") == F.length("right")).where(
         _cosine("left", "right") >= cosine).select("a", "b")
     grouped = components(links)
+    joined = stored(_links_in_crowded_cells(places, grouped, distinct, cosine), "vector-joins")
+    if joined.take(1):
+        grouped = components(grouped.select(F.col("component").alias("a"), F.col("id").alias("b")).union(joined))
 
     sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = stored(grouped.join(sizes, "component").join(distinct, "id"), "vector-groups")

@@ -88,6 +88,21 @@ def test_vectors_link_by_cosine(spark):
     assert found == {i: (links[i], forest.root(i)) for i, _ in rows}
 
 
+def test_links_among_many_similar_vectors(spark):
+    # One topic at cosine 0.8 holds lone pairs at 0.92 and a group of near copies.
+    rng = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    near = lambda v, cosine: unit(cosine * v + (1 - cosine ** 2) ** .5 * unit(rng.standard_normal(v.shape)))
+    topic = near(np.repeat(unit(rng.standard_normal((1, 64))), 3000, axis=0), .8 ** .5)
+    made = np.concatenate([topic, near(topic[:200], .92), near(np.repeat(topic[-1:], 300, axis=0), .995)])
+    found = {r.vec_id: r for r in vectors.linked_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")).collect()}
+    a, b = np.nonzero(np.triu(made @ made.T >= vectors.MIN_COSINE, 1))
+    lone = [(x, y) for x, y in zip(a.tolist(), b.tolist()) if x < 2999]
+    together = [found[x].component_id == found[y].component_id for x, y in lone]
+    assert len(lone) > 150 and np.mean(together) >= vectors.RECALL
+
+
 def test_packing_holds_every_token_once(docs, texts, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     made = tokenizers.Tokenizer(tokenizers.models.BPE({c: i for i, c in enumerate(
