@@ -1,9 +1,9 @@
 """URL filters learnt from labelled pages, as a tree of path templates per host.
 
-Paths become templates level by level.  Segments that look like identifiers, or
-take many values below the same prefix, turn into the wildcard ``*``.  Among the
-remaining siblings, those whose share of bad pages does not differ from the
-level's in a significance test merge into one branch, also written ``*``.  A
+Paths become templates level by level.  A segment whose share of bad pages
+differs from the level's in a significance test is a branch of its own, however
+many siblings it has.  The others are tested again with their runs of digits
+written as ``*``, and what still does not differ merges into one branch ``*``.  A
 template is rejected when its labelled pages are mostly bad; the share is
 smoothed towards that of all pages, so a few labels don't decide.  Explicit
 rules override templates.
@@ -20,8 +20,6 @@ from dxlens.llm.tables import stored
 
 # Levels with branches of their own; everything below them is one segment.
 LEVELS = 4
-# A segment with more values than this below one prefix is variable.
-MAX_VALUES = 20
 # Standard errors between a branch and its level that keep it apart.
 DIFFERENT = 3.0
 # Labelled pages that the overall share counts for, and the least share of good pages.
@@ -42,9 +40,8 @@ def with_address(pages: DataFrame) -> DataFrame:
 
 
 def segments(path: Column) -> Column:
-    """The first levels of a path, with runs of digits as wildcards."""
-    parts = F.split(F.regexp_replace(path, r"[^/]*[0-9][^/.]*", "*"), "/", LEVELS + 1)
-    return F.slice(parts, 2, LEVELS)
+    """The first levels of a path."""
+    return F.slice(F.split(path, "/", LEVELS + 1), 2, LEVELS)
 
 
 def _keys(a: str, b: str, names: Sequence[str]) -> Column:
@@ -54,6 +51,36 @@ def _keys(a: str, b: str, names: Sequence[str]) -> Column:
     return condition
 
 
+def _branches(tree: DataFrame, single: bool) -> DataFrame:
+    """``host, template, part`` of the parts that differ from their level; with
+    ``single``, also of those without siblings.
+
+    The likelihood ratio holds for parts with few labels too.  The bound rises
+    with the number of siblings, so that chance separates no more of many.
+    """
+    parts = tree.where("part is not null").groupBy("host", "template", "part").agg(
+        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    levels = parts.groupBy("host", "template").agg(
+        F.count("*").alias("values"), F.sum("labelled").alias("all"), F.sum("bad").alias("all_bad"))
+    share = (F.col("l.all_bad") + 1) / (F.col("l.all") + 2)
+    n, bad = F.col("p.labelled"), F.col("p.bad")
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    differs = 2 * (surprise(bad, n * share) + surprise(n - bad, n * (1 - share))) >= (
+        DIFFERENT ** 2 + 2 * F.log("l.values"))
+    return parts.alias("p").join(levels.alias("l"), _keys("p", "l", ("host", "template"))).where(
+        differs | (F.col("l.values") == 1) & F.lit(single)).select("p.host", "p.template", "p.part")
+
+
+def _named(tree: DataFrame, branches: DataFrame, other: Column) -> DataFrame:
+    """``tree`` with ``other`` for each part that is no branch."""
+    found = branches.withColumn("own", F.lit(True))
+    return tree.join(found, ["host", "template", "part"], "left").withColumn(
+        "part", F.when(F.col("part").isNull() | F.col("own"), F.col("part")).otherwise(other)).drop("own")
+
+
 def learn_templates(labelled: DataFrame) -> DataFrame:
     """``host, segments, template, labelled, purity, rejected`` for each shape of
     path in ``labelled`` (``host, path, bad``; ``bad`` is null without a label)."""
@@ -63,22 +90,10 @@ def learn_templates(labelled: DataFrame) -> DataFrame:
     tree = shapes.withColumn("template", F.lit(""))
     for level in range(LEVELS):
         tree = tree.withColumn("part", F.get("segments", F.lit(level)))
-        parts = tree.where("part is not null").groupBy("host", "template", "part").agg(
-            F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-        levels = parts.groupBy("host", "template").agg(
-            F.count("*").alias("values"), F.sum("labelled").alias("all"), F.sum("bad").alias("all_bad"))
-        share = (F.col("l.all_bad") + 1) / (F.col("l.all") + 2)
-        errors = F.abs(F.col("p.bad") - share * F.col("p.labelled")) / F.sqrt(
-            share * (1 - share) * F.greatest("p.labelled", F.lit(1)))
-        named = parts.alias("p").join(levels.alias("l"), _keys("p", "l", ("host", "template"))).select(
-            "p.host", "p.template", "p.part",
-            F.when((F.col("l.values") > MAX_VALUES) | (errors < DIFFERENT) & (F.col("l.values") > 1),
-                   "*").otherwise(F.col("p.part")).alias("name"))
-        tree = stored(tree.alias("t").join(
-            named.alias("n"), _keys("t", "n", ("host", "template", "part")), "left").select(
-            "t.host", "t.segments", "t.pages", "t.labelled", "t.bad",
-            F.when(F.col("n.name").isNull(), F.col("t.template")).otherwise(
-                F.concat("t.template", F.lit("/"), "n.name")).alias("template")), "url-tree")
+        tree = stored(_named(tree, _branches(tree, False), F.regexp_replace(
+            "part", r"[^/]*[0-9][^/.]*", "*")), "url-tree")
+        tree = stored(_named(tree, _branches(tree, True), F.lit("*")).withColumn(
+            "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "part"), F.lit("")))), "url-tree")
     overall = shapes.agg(((F.sum("labelled") - F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("good"))
     judged = tree.groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).join(F.broadcast(overall))
@@ -112,7 +127,9 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     as often as they occur.
     """
     addressed = with_address(pages)
-    learnt = learn_templates(with_address(labels).select("host", "path", "bad"))
+    # Pages without a label give the tree their paths.
+    learnt = learn_templates(with_address(labels).select("host", "path", "bad").union(
+        addressed.select("host", "path", F.lit(None).cast("boolean"))))
     known = learnt.select(F.col("host").alias("_host"), F.col("segments").alias("_segments"),
                           F.col("template"), F.col("purity"), F.col("rejected").alias("_rejected"))
     rule, verdict = fitting_rule(rules)

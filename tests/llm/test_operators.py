@@ -297,6 +297,17 @@ def test_url_templates_and_rules(spark):
     assert (found[903].rule, found[903].verdict) == ("example.org/es/", "block")
 
 
+def test_bad_sections_stand_out_among_many(spark):
+    # Made-up addresses: 60 sections, of which one word and one with a digit are bad.
+    names = [f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(58)] + ["spam", "mp3"]
+    rows = [(k * 100 + i, f"http://a.net/{name}/{i}") for k, name in enumerate(names) for i in range(40)]
+    labels = spark.createDataFrame([(u, i >= 5800) for i, u in rows if i % 100 < 30], "url string, bad boolean")
+    found = {r.page_id: r for r in url_templates.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string"), labels, []).collect()}
+    assert {i for i, r in found.items() if r.verdict == "block"} == {i for i, _ in rows if i >= 5800}
+    assert {r.template for r in found.values()} == {"/*/*", "/spam/*", "/mp3/*"}
+
+
 def test_archive_round_trip_and_salvage(spark):
     html = [None, "", "é" * 600, "é" * 600, "short", "short", "x" * 5000, "é" * 600]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a/{i} b", h) for i, h in enumerate(html)],
