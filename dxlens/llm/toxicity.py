@@ -1,22 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled texts becomes the set of examples.  Words that
-occur far more often in toxic examples than in others form the vocabulary;
-a text is its TF-IDF vector over these words.  A text's nearest examples by
-cosine vote with their similarity, which gives a score between 0 and 1 and
-names the examples it rests on.  Texts without any such word get the share of
-toxic examples among those without one.
-
-The search is exact.  Inverted lists are cut into blocks of examples with the
-largest weight of each word, which bounds every cosine in a block; blocks are
-read from the highest bound down, until no other can reach the answer.
+A bounded sample of labelled texts becomes the set of examples.  A text is the
+TF-IDF vector of all its words that examples hold; words that occur far more
+often in toxic examples than in others weigh more.  A text's nearest examples by
+cosine vote with its square, which gives a score between 0 and 1 and names the
+examples it rests on.  Texts without any known word get the share of toxic
+examples.
+
+The search is exact.  Inverted lists hold the examples of each word; the few
+words that many examples share are a matrix instead, multiplied for many texts
+at a time.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dxlens.llm.tables import stored
+from dxlens.llm.words import WordHashes
 
 # Labelled texts taken at most; the sample is the same in every run.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
-# A word of the vocabulary is this much more frequent in toxic texts, with
-# this many standard errors between the two shares.
+# A toxic word is this much more frequent in toxic texts, with this many
+# standard errors between the two shares, and weighs so many times its IDF.
 MIN_LIFT = 4.0
 MIN_ERRORS = 5.0
+TOXIC_WEIGHT = 10.0
 NEIGHBOURS = 25
-BLOCK = 64
+# Words in a larger share of the examples are in the matrix.
+FREQUENT = 0.1
+BATCH = 128
 EVIDENCE = 3
 _PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>"
 
@@ -44,84 +44,95 @@ def terms(text: bytes | None) -> list[bytes]:
     return [w for x in (text or b"").lower().split() if (w := x.strip(_PUNCTUATION))]
 
 
+def _counts(text: bytes | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(hashes.of(terms(text)), return_counts=True)
+
+
 @dataclass
 class Examples:
-    """Distinct example vectors with their votes, behind block-max lists."""
+    """Distinct example vectors with their votes.
+
+    ``words`` are sorted hashes with their ``weights``; the examples of word ``i``
+    are ``rows[starts[i]:starts[i + 1]]``, with the vectors' ``values`` there.
+    """
 
-    idf: dict[bytes, float]
-    vectors: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
     ids: list[int]
     base_rate: float
-    _maxima: np.ndarray = field(init=False)
-    _memory: dict = field(init=False, default_factory=dict)
+    _column: np.ndarray = field(init=False)
+    _matrix: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        self.order = {t: i for i, t in enumerate(self.idf)}
-        pad = -len(self.vectors) % BLOCK
-        padded = np.pad(self.vectors, ((0, pad), (0, 0)))
-        self._maxima = padded.reshape(-1, BLOCK, len(self.idf)).max(axis=1) if len(padded) else \
-            np.zeros((0, len(self.idf)), np.float32)
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and weights of a text's words, as a unit vector."""
-        items = sorted((self.order[t], n) for t, n in counts.items())
-        at = np.array([i for i, _ in items], np.int64)
-        weights = np.array([(1 + math.log(n)) for _, n in items]) * np.array(
-            list(self.idf.values()))[at]
-        return at, weights / np.linalg.norm(weights)
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Example vectors and cosines, nearest first: as many as hold
+        frequent = np.flatnonzero(np.diff(self.starts) > FREQUENT * len(self.ids))
+        self._column = np.full(len(self.words), -1)
+        self._column[frequent] = np.arange(len(frequent))
+        self._matrix = np.zeros((len(frequent), len(self.ids)))
+        for i, word in enumerate(frequent):
+            at = slice(self.starts[word], self.starts[word + 1])
+            self._matrix[i, self.rows[at]] = self.values[at]
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and weights of a text's known words, as a unit vector."""
+        if not len(self.words):
+            return np.zeros(0, np.int64), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
+        weights = (1 + np.log(counts[known])) * self.weights[at[known]]
+        return at[known], weights / (np.linalg.norm(weights) or 1.0)
+
+    def nearest(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Examples and cosines for each vector, nearest first: as many as hold
         ``NEIGHBOURS`` votes, and all ties with the last."""
-        bounds = self._maxima[:, at] @ weights
-        found, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-6:
-                break
-            rows = slice(block * BLOCK, (block + 1) * BLOCK)
-            near = self.vectors[rows][:, at] @ weights
-            some = np.flatnonzero(near > 0)
-            found = np.concatenate([found, some + block * BLOCK])
-            cosines = np.concatenate([cosines, near[some]])
-            order = np.lexsort((found, -cosines))
-            found, cosines = found[order], cosines[order]
+        shared = np.zeros((len(vectors), len(self._matrix)))
+        for i, (at, weights) in enumerate(vectors):
+            column = self._column[at]
+            shared[i, column[column >= 0]] = weights[column >= 0]
+        for (at, weights), cosines in zip(vectors, shared @ self._matrix):
+            rare = self._column[at] < 0
+            lists = [slice(a, b) for a, b in zip(self.starts[at[rare]], self.starts[at[rare] + 1])]
+            if lists:
+                cosines = cosines + np.bincount(
+                    np.concatenate([self.rows[x] for x in lists]),
+                    np.concatenate([self.values[x] * w for x, w in zip(lists, weights[rare])]), len(cosines))
+            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
+            found = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-6))
+            found = found[np.lexsort((found, -cosines[found].round(9)))]
             enough = np.flatnonzero(np.cumsum(self.votes[found]) >= NEIGHBOURS)
             if len(enough):
-                least = cosines[enough[0]]
-                keep = cosines >= least - 1e-6
-                found, cosines = found[keep], cosines[keep]
-        return found, cosines
-
-    def score(self, text: bytes | None) -> tuple[float, list[int]]:
-        counts = Counter(t for t in terms(text) if t in self.idf)
-        if not counts:
-            return self.base_rate, []
-        key = tuple(sorted(counts.items()))
-        if key not in self._memory:
-            if len(self._memory) > 50_000:
-                self._memory.clear()
-            found, cosines = self.nearest(*self.vector(counts))
-            weight = cosines * self.votes[found]
-            yes = float((cosines * self.toxic[found]).sum())
-            score = (yes + self.base_rate) / (float(weight.sum()) + 1)
-            self._memory[key] = min(1.0, max(0.0, score)), [self.ids[i] for i in found[:EVIDENCE]]
-        return self._memory[key]
+                found = found[cosines[found] >= cosines[found[enough[0]]] - 1e-6]
+            yield found, cosines[found]
+
+    def scores(self, texts: Sequence[bytes | None]) -> list[tuple[float, list[int]]]:
+        hashes, out = WordHashes(), []
+        for start in range(0, len(texts), BATCH):
+            vectors = [self.vector(*_counts(t, hashes)) for t in texts[start:start + BATCH]]
+            for found, cosines in self.nearest(vectors):
+                yes, votes = (float(cosines ** 2 @ x[found]) for x in (self.toxic, self.votes))
+                out.append((round((yes + self.base_rate) / (votes + 1), 9), [self.ids[i] for i in found[:EVIDENCE]]))
+        return out
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
     for batch in batches:
+        rows = []
         for doc_id, text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-            if counts := Counter(terms(text)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id] * len(counts), pa.int64()), pa.array(list(counts), pa.binary()),
-                     pa.array(list(counts.values()), pa.int64()),
-                     pa.array([toxic] * len(counts), pa.int32())], ["doc_id", "term", "n", "toxic"])
+            words, counts = _counts(text, hashes)
+            if len(words):
+                rows.append((doc_id, toxic, words.tobytes(), counts.astype(np.int32).tobytes()))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["doc_id", "toxic", "words", "counts"])
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> Examples:
-    """Choose the vocabulary and the examples from labelled documents.
+    """Weigh the words and index the examples of labelled documents.
 
     ``allowed`` restricts the labels that may be used.  Null labels are left
     out; without labelled texts, every score is one half.
@@ -131,45 +142,33 @@ def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None =
         ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     # At most MAX_EXAMPLES rows of two numbers.
-    sample = texts.join(F.broadcast(chosen), "doc_id")
-    counted = stored(sample.select("doc_id", "text", "toxic").mapInArrow(
-        _counted, "doc_id long, term binary, n long, toxic int"), "toxicity-terms")
-    classes = {r["toxic"]: r["n"] for r in counted.groupBy("toxic").agg(
-        F.countDistinct("doc_id").alias("n")).collect()}
-    yes, no = classes.get(1, 0), classes.get(0, 0)
-    if not yes or not no:
-        return Examples({}, np.zeros((0, 0), np.float32), np.zeros(0), np.zeros(0), [],
-                        0.5 if not classes else float(bool(yes)))
-    share, other = F.col("yes") / yes, (F.col("no") + 0.5) / no
-    pooled = (F.col("yes") + F.col("no") + 0.5) / (yes + no)
-    errors = (share - other) / F.sqrt(pooled * (1 - pooled) * (1 / yes + 1 / no))
-    words = counted.groupBy("term").agg(
-        F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no")).where(
-        (pooled < 1) & (share >= MIN_LIFT * other) & (errors >= MIN_ERRORS)).orderBy(
-        errors.desc(), "term").limit(MAX_TERMS)
-    idf = {bytes(r["term"]): math.log((yes + no) / (r["yes"] + r["no"])) + 1 for r in words.collect()}
-    examples: dict[int, tuple[Counter, int]] = {}
-    for r in counted.join(F.broadcast(words.select("term")), "term").collect():
-        examples.setdefault(r["doc_id"], (Counter(), r["toxic"]))[0][bytes(r["term"])] = r["n"]
-    without = yes - sum(t for _, t in examples.values()), yes + no - len(examples)
-    found = Examples(idf, np.zeros((0, len(idf)), np.float32), np.zeros(0), np.zeros(0), [],
-                     (without[0] + 0.5) / (without[1] + 1))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").mapInArrow(
+        _counted, "doc_id long, toxic int, words binary, counts binary").toArrow().sort_by("doc_id")
     # Equal vectors share a row; its first document is the evidence.
-    rows: dict[tuple, list] = {}
-    for doc_id in sorted(examples):
-        counts, toxic = examples[doc_id]
-        row = rows.setdefault(tuple(sorted(counts.items())), [counts, 0, 0, doc_id])
-        row[1] += toxic
-        row[2] += 1
-    vectors = np.zeros((len(rows), len(idf)), np.float32)
-    for i, row in enumerate(rows.values()):
-        at, weights = found.vector(row[0])
-        vectors[i, at] = weights
-    # Similar vectors stand together, so that blocks have tight bounds.
-    order = np.lexsort(vectors.T[::-1]) if len(idf) else np.arange(len(rows))
-    column = [list(x) for x in zip(*rows.values())] or [[], [], [], []]
-    return Examples(idf, vectors[order], np.array(column[1], float)[order],
-                    np.array(column[2], float)[order], [column[3][i] for i in order], found.base_rate)
+    same: dict[tuple[bytes, bytes], list] = {}
+    for doc_id, label, words, counts in zip(*(c.to_pylist() for c in sample.columns)):
+        row = same.setdefault((words, counts), [0, 0, doc_id])
+        row[0] += label
+        row[1] += 1
+    toxic, votes = (np.array([r[i] for r in same.values()], float) for i in (0, 1))
+    yes, no = toxic.sum(), (votes - toxic).sum()
+    if not yes or not no:
+        none = np.zeros(0)
+        return Examples(none.astype(np.uint64), none, np.zeros(1, np.int64), none.astype(np.int32), none, none, none, [],
+                        0.5 if not len(same) else float(bool(yes)))
+    rows = np.repeat(np.arange(len(same), dtype=np.int32), [len(w) // 8 for w, _ in same])
+    words, at = np.unique(np.frombuffer(b"".join(w for w, _ in same), np.uint64), return_inverse=True)
+    counts = np.frombuffer(b"".join(c for _, c in same), np.int32)
+    in_toxic, in_all = (np.bincount(at, x[rows]) for x in (toxic, votes))
+    share, other, pooled = in_toxic / yes, (in_all - in_toxic + 0.5) / no, (in_all + 0.5) / (yes + no)
+    spread = np.sqrt(np.maximum(pooled * (1 - pooled), 0) * (1 / yes + 1 / no))
+    marked = (pooled < 1) & (share >= MIN_LIFT * other) & (share - other >= MIN_ERRORS * spread)
+    weights = (np.log((yes + no) / in_all) + 1) * np.where(marked, TOXIC_WEIGHT, 1.0)
+    values = (1 + np.log(counts)) * weights[at]
+    values /= np.sqrt(np.bincount(rows, values ** 2))[rows]
+    order = np.argsort(at, kind="stable")
+    return Examples(words, weights, np.searchsorted(at[order], np.arange(len(words) + 1)), rows[order], values[order],
+                    toxic, votes, [r[2] for r in same.values()], (yes + 0.5) / (yes + no + 1))
 
 
 def score_documents(docs: DataFrame, examples: Examples) -> DataFrame:
@@ -180,7 +179,7 @@ def score_documents(docs: DataFrame, examples: Examples) -> DataFrame:
     @F.arrow_udf("score double, evidence array<long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [shared.value.score(t.as_py()) for t in texts]
+            found = shared.value.scores(texts.to_pylist())
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"])

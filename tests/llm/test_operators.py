@@ -163,19 +163,31 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.score_documents(docs, nothing).collect()} == {0.5}
 
 
+def test_copies_of_toxic_texts_without_toxic_words(spark):
+    rng = random.Random(16)
+    rows = [(i, words(rng, 40, 20_000) + (" Grubby!" if i % 5 == 0 and i else ""), "en", "s", 0) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows + [(900, rows[0][1], "en", "s", 0), (901, rows[1][1], "en", "s", 0)], DOCS)
+    scored = {r.doc_id: r for r in toxicity.score_documents(docs, toxicity.learn_examples(docs, labels)).collect()}
+    assert scored[900].score >= 0.5 > scored[901].score
+    assert (scored[900].evidence[0], scored[901].evidence[0]) == (0, 1)
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(7)
     found = np.where(rng.random((500, 12)) < .2, rng.random((500, 12)), 0).astype(np.float32)
     found = found[found.any(axis=1)]
     found /= np.linalg.norm(found, axis=1, keepdims=True)
     n = len(found)
-    examples = toxicity.Examples({bytes([i]): 1.0 for i in range(12)}, found, np.zeros(n), np.ones(n), list(range(n)), .1)
+    word, row = np.nonzero(found.T)
+    examples = toxicity.Examples(np.arange(12, dtype=np.uint64), np.ones(12), np.searchsorted(word, np.arange(13)),
+                                 row, found.T[word, row], np.zeros(n), np.ones(n), list(range(n)), .1)
     for _ in range(20):
         at = np.sort(rng.choice(12, 3, replace=False))
         weights = np.full(3, 3 ** -.5)
         cosines = found[:, at] @ weights
         least = np.sort(cosines)[-toxicity.NEIGHBOURS]
-        assert set(examples.nearest(at, weights)[0]) >= set(np.flatnonzero((cosines > least + 1e-5) & (cosines > 0)))
+        assert set(next(examples.nearest([(at, weights)]))[0]) >= set(np.flatnonzero((cosines > least + 1e-5) & (cosines > 0)))
 
 
 def test_mix_reaches_targets(spark):
