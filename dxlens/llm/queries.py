@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxlens.llm import jaccard, katz, mixing, packing, quality, toxicity, url_templates, vectors, warc
+from dxlens.llm import jaccard, katz, lines, mixing, packing, quality, toxicity, url_templates, vectors, warc
 from dxlens.llm.tables import in_fold, read_table
 
 
@@ -51,6 +51,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.linked_documents(read_table(spark, tables_dir, "documents"), 3, Fraction(9, 10))
 
 
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of each document without the lines that ten documents share."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_shared_lines(docs, 10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of embeddings whose cosine is at least 0.9."""
     return vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"))
