@@ -50,7 +50,8 @@ def _secular_roots(d: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray
         terms = w / gaps
         f = 1 + terms.sum(axis=1)
         slopes = terms / gaps
-        if (np.abs(f) <= 4 * m * _EPS * (1 + np.abs(terms).sum(axis=1))).all():
+        found = np.abs(f) <= 4 * m * _EPS * (1 + np.abs(terms).sum(axis=1))
+        if found.all():
             break
         low, high = np.where(f < 0, x, low), np.where(f < 0, high, x)
         # A function with poles at both ends of the interval, fitted to value and slopes, has its root here.
@@ -63,11 +64,7 @@ def _secular_roots(d: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray
             s = np.sqrt(np.maximum(p * p - 4 * a * b * f * c, 0))
             step = np.where(p <= 0, (p - s) / (2 * c), 2 * a * b * f / (p + s))
             new = x + step
-        inside = (new > low) & (new < high)
-        new = np.where(inside, new, (low + high) / 2)
-        if (np.abs(new - x) <= 2 * _EPS * np.abs(new)).all():
-            break
-        x = new
+        x = np.where(found, x, np.where((new > low) & (new < high), new, (low + high) / 2))
     return origin + x, poles - x[:, None]
 
 
