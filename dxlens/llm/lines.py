@@ -36,13 +36,16 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        found = []
         for row, text in zip(*(c.to_pylist() for c in batch.columns)):
             # For bytes, strip() and lower() know ASCII only.
             keys = [line.strip().lower() for line in (text or b"").split(b"\n")]
             at = [i for i, key in enumerate(keys) if key]
             if at:
                 hashes = np.fromiter((xxhash.xxh3_64_intdigest(keys[i]) for i in at), np.uint64, len(at))
-                yield _batch(_LINES, hashes.view(np.int64), np.full(len(at), row), np.array(at, np.int32))
+                found.append((hashes.view(np.int64), np.full(len(at), row), np.array(at, np.int32)))
+        if found:
+            yield _batch(_LINES, *map(np.concatenate, zip(*found)))
 
 
 def _shared_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -90,24 +93,28 @@ def _shared_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(row, parts) -> pa.RecordBatch:
+    def bitmap(parts: list[np.ndarray]) -> bytes:
         at = np.concatenate(parts)
         keep = np.ones((at.max() // 8 + 1) * 8, bool)  # whole bytes
         keep[at] = False
-        return _batch("row long, keep binary", [row], [zlib.compress(np.packbits(keep).tobytes(), 1)])
+        return zlib.compress(np.packbits(keep).tobytes(), 1)
 
+    # The last document goes on in the next batch.
     current, parts = None, []
     for batch in batches:
         rows, at = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
         starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if len(rows) else []
+        done = []
         for start, part in zip(starts, np.split(at, starts[1:])):
             if rows[start] != current:
                 if parts:
-                    yield packed(current, parts)
+                    done.append((current, bitmap(parts)))
                 current, parts = rows[start], []
             parts.append(part)
+        if done:
+            yield _batch("row long, keep binary", *zip(*done))
     if parts:
-        yield packed(current, parts)
+        yield _batch("row long, keep binary", [current], [bitmap(parts)])
 
 
 def _with_row(docs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import math
 import pickle
 import tempfile
 from collections.abc import Iterable, Iterator
+from itertools import chain, count, islice
 
 import pyarrow as pa
 import xxhash
@@ -59,40 +60,45 @@ class SpillingQueue:
     belong to one task and vanish with it.
     """
 
-    def __init__(self, limit: int = 200_000):
-        self.limit = limit
+    def __init__(self, limit: int = 200_000, files: int = 64):
+        self.limit, self.files = limit, files
         self._items: list[tuple] = []
-        self._spilled: list[tuple] = []
+        # The next item of each file, a number that differs, and the rest of the file.
+        self._spilled: list[tuple[tuple, int, Iterator[tuple]]] = []
+        self._numbers = count()
 
     def push(self, item: tuple) -> None:
         heapq.heappush(self._items, item)
         if len(self._items) > self.limit:
-            self._advance(self._file(sorted(self._items)), len(self._spilled))
+            self._read_on(self._file(iter(sorted(self._items))))
             self._items = []
+        if len(self._spilled) > self.files:
+            rests = [chain([item], rest) for item, _, rest in self._spilled]
+            self._spilled = []
+            self._read_on(self._file(heapq.merge(*rests)))
 
     @staticmethod
-    def _file(items: list[tuple]) -> Iterator[tuple]:
+    def _file(items: Iterator[tuple]) -> Iterator[tuple]:
         with tempfile.TemporaryFile() as file:
-            for start in range(0, len(items), 1000):
-                pickle.dump(items[start:start + 1000], file)
+            while chunk := list(islice(items, 1000)):
+                pickle.dump(chunk, file)
             pickle.dump([], file)
-            items.clear()
             file.seek(0)
             while chunk := pickle.load(file):
                 yield from chunk
 
-    def _advance(self, rest: Iterator[tuple], order: int) -> None:
+    def _read_on(self, rest: Iterator[tuple]) -> None:
         if (item := next(rest, None)) is not None:
-            heapq.heappush(self._spilled, (item, order, rest))
+            heapq.heappush(self._spilled, (item, next(self._numbers), rest))
 
     def pop_equal(self, key: tuple) -> Iterator[tuple]:
         """Take out the items that start with ``key``, which must be the least ones."""
         while self._items and self._items[0][:len(key)] == key:
             yield heapq.heappop(self._items)
         while self._spilled and self._spilled[0][0][:len(key)] == key:
-            item, order, rest = heapq.heappop(self._spilled)
+            item, _, rest = heapq.heappop(self._spilled)
             yield item
-            self._advance(rest, order)
+            self._read_on(rest)
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
