@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,11 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dxlens.functions.codes import EXPLICIT_CODE_PATTERN, explicit_codes
+from dxlens.functions.codes import explicit_codes
 from dxlens.operators.ordering import ordered_offsets
 from dxlens.operators.replies import derived_fence
 
-REPLY_SCHEMA = "patient_id string, batch_group_range string, llm_raw_response string"
+REPLY_SCHEMA = "patient_id string, batch_group_range string, llm_raw_response string, error string"
+# Tasks that call the model side by side, each with a few calls at a time.
+CALLING_TASKS = 16
 
 
 class ChatBackend:
@@ -40,38 +40,16 @@ class ChatBackend:
         raise NotImplementedError
 
 
-class LiteralCodeBackend(ChatBackend):
-    """Offline backend: answers with the codes written literally in the
-    DATA part of the user message, in the usual response envelope.  It
-    infers nothing; it lets a run be exercised end to end without a model.
-    """
-
-    _pattern = re.compile(EXPLICIT_CODE_PATTERN)
-
-    def complete(self, model: str, messages: list[dict], options: dict) -> str:
-        user = next((m["content"] for m in messages if m["role"] == "user"), "") or ""
-        fields = dict(re.findall(r"^(PATIENT ID|BATCH GROUP RANGE): (.*)$", user, re.M))
-        data = user.split("DATA:\n", 1)[1] if "DATA:\n" in user else user
-        seen = list(dict.fromkeys(self._pattern.findall(data)))
-        payload = {
-            "patient_id": fields.get("PATIENT ID"),
-            "batch_group_range": fields.get("BATCH GROUP RANGE"),
-            "icd10_codes": [{"code": c, "justification": "Written in the record.",
-                             "evidence": []} for c in seen],
-            "batch_group_summary": f"{len(seen)} code(s) written in the record.",
-        }
-        return json.dumps({"choices": [{"messages": json.dumps(payload)}], "model": model})
-
-
 def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
-             on_error: str = "fail", partitions: int | None = None,
+             on_error: str = "fail", partitions: int | None = CALLING_TASKS,
              concurrency: int = 4, carry=()) -> DataFrame:
     """One chat completion per prompt row.
 
     ``prompts`` has ``patient_id, batch_group_range, system_content,
     user_content, model, max_tokens, temperature``.  Rows with a NULL user
     message are not sent and get a NULL response.  ``on_error="null"``
-    turns a failed call into a NULL response instead of failing the job.
+    turns a failed call into a NULL response, with the reason in ``error``,
+    instead of failing the job.
     ``partitions`` sets how many tasks call the model at once (model
     latency, not bytes, decides this, so it is not left to AQE).  ``carry``
     names narrow columns passed through to the output unchanged.
@@ -90,17 +68,17 @@ def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = backend_factory()
 
-        def one(row) -> str | None:
+        def one(row) -> tuple[str | None, str | None]:
             if row.user_content is None:
-                return None
+                return None, "no user message"
             messages = [{"role": "system", "content": row.system_content},
                         {"role": "user", "content": row.user_content}]
             options = {"max_tokens": int(row.max_tokens), "temperature": float(row.temperature)}
             try:
-                return client.complete(row.model, messages, options)
-            except Exception:
+                return client.complete(row.model, messages, options), None
+            except Exception as e:
                 if on_error == "null":
-                    return None
+                    return None, f"{type(e).__name__}: {e}"
                 raise
 
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
@@ -108,7 +86,8 @@ def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
                 answers = list(pool.map(one, pdf.itertuples(index=False)))
                 out = {"patient_id": pdf["patient_id"],
                        "batch_group_range": pdf["batch_group_range"],
-                       "llm_raw_response": answers}
+                       "llm_raw_response": [a for a, _ in answers],
+                       "error": [e for _, e in answers]}
                 out.update({c: pdf[c] for c in carry})
                 yield pd.DataFrame(out)
 

@@ -100,20 +100,17 @@ def record_ranking(metrics: DataFrame) -> DataFrame:
 
 
 def best_and_worst(metrics: DataFrame) -> DataFrame:
-    """The first and the last record of the ranking, without ranking all
-    records: two top-1 queries in opposite orders."""
-    cols = ["patient_id", "num_extracted", "num_expected", "true_positives", "false_positives",
-            "false_negatives", two_places(F.col("precision_score")).alias("precision"),
-            two_places(F.col("recall_score")).alias("recall"),
-            two_places(F.col("f1_score")).alias("f1")]
-    best = metrics.orderBy(F.desc("f1_score"), F.asc("patient_id"),
-                           F.asc_nulls_first("expected_codes"),
-                           F.asc_nulls_first("condition_notes")).limit(1)
-    worst = metrics.orderBy(F.asc("f1_score"), F.desc("patient_id"),
-                            F.desc_nulls_last("expected_codes"),
-                            F.desc_nulls_last("condition_notes")).limit(1)
-    return best.select(F.lit("best").alias("label"), *cols).unionByName(
-        worst.select(F.lit("worst").alias("label"), *cols))
+    """The first and the last record of the ranking, from one aggregate that keeps
+    the least and the greatest record in the order of the ranking."""
+    record = F.struct(
+        (-F.col("f1_score")).alias("order"), "patient_id", "expected_codes", "condition_notes", "num_extracted",
+        "num_expected", "true_positives", "false_positives", "false_negatives",
+        two_places(F.col("precision_score")).alias("precision"), two_places(F.col("recall_score")).alias("recall"),
+        two_places(F.col("f1_score")).alias("f1"))
+    ends = metrics.agg(F.min(record).alias("best"), F.max(record).alias("worst"))
+    return ends.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(c).alias("r")) for c in ("best", "worst")])).alias("e")).where(
+        "e.r is not null").select("e.label", "e.r.*").drop("order", "expected_codes", "condition_notes")
 
 
 def code_comparison(matches: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from dxlens.operators import comparisons, evaluate, prepare, replies, reports
 from dxlens.plans import jobs
 from dxlens.plans.pipeline import RunOptions, request_groups, staged_with_ingest
 from dxlens.session import results_root
+from dxlens.sources.results import ResultStore
 from dxlens.sources.tables import (
-    ResultStore,
     read_expected_codes,
     read_experiments,
     read_model_replies,
@@ -48,19 +48,17 @@ def consensus_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     Its matches, record scores and summary join those of the scored history
     under the id ``consensus``; the rows of other experiments stay.
     """
-    store = _store(spark, "history")
     sets = _store(spark, "consensus").write(jobs.collect_code_sets_job(spark, tables_dir), "code_sets")
     votes = _store(spark, "consensus").write(comparisons.consensus_sets(sets, CONSENSUS_ID), "votes")
 
-    def keep(rows: DataFrame, table: str) -> DataFrame:
-        return store.replace_partitions(rows, table, "experiment_id", [CONSENSUS_ID])
-
     truth = prepare.stage_ground_truth(read_expected_codes(spark, tables_dir))
-    matches = keep(evaluate.code_matches(votes.drop("voters"), truth), "eval_code_matches")
-    metrics = keep(evaluate.record_metrics(matches), "eval_metrics_per_record")
-    keep(evaluate.experiment_summary(metrics).select(
-        "experiment_id", F.lit("Majority of all experiments").alias("experiment_name"),
-        *evaluate.SUMMARY_COLUMNS[1:], F.current_timestamp().alias("evaluated_at")), "eval_experiment_summary")
+    with _store(spark, "history").change() as change:
+        matches = change.write(evaluate.code_matches(votes.drop("voters"), truth), "eval_code_matches", [CONSENSUS_ID])
+        metrics = change.write(evaluate.record_metrics(matches), "eval_metrics_per_record", [CONSENSUS_ID])
+        change.write(evaluate.experiment_summary(metrics).select(
+            "experiment_id", F.lit("Majority of all experiments").alias("experiment_name"),
+            *evaluate.SUMMARY_COLUMNS[1:], F.current_timestamp().alias("evaluated_at")),
+            "eval_experiment_summary", [CONSENSUS_ID])
     return metrics.join(votes.select("patient_id", "voters"), "patient_id").select(
         "experiment_id", "patient_id", "voters", "extracted_codes_array", *evaluate.COUNT_COLUMNS,
         "precision_score", "recall_score", "f1_score")

@@ -10,6 +10,9 @@ look at one experiment take ``experiment_id`` (default
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +26,7 @@ from dxlens.config import (
     Experiment,
 )
 from dxlens.operators import checks, diagnostics, evaluate, inference, prepare, replies, reports
-from dxlens.plans import incremental, refresh
+from dxlens.plans import incremental, refresh, schedule
 from dxlens.plans.pipeline import (
     RunOptions,
     request_groups,
@@ -31,11 +34,9 @@ from dxlens.plans.pipeline import (
     staged_with_ingest,
 )
 from dxlens.session import results_root, scratch_path
-from dxlens.streaming import jobs as streams
+from dxlens.sources.results import RESULT_TABLES, ResultStore
 from dxlens.sources.tables import (
-    RESULT_TABLES,
     SOURCE_TABLES,
-    ResultStore,
     publish_view,
     read_experiments,
     read_expected_codes,
@@ -43,6 +44,10 @@ from dxlens.sources.tables import (
     read_patient_batches,
     read_source,
 )
+from dxlens.streaming import jobs as streams
+
+# Makes one client of the model per task.
+Client = Callable[[], inference.ChatBackend]
 
 
 # --------------------------------------------------------------- helpers
@@ -120,7 +125,7 @@ def recorded_answers(spark: SparkSession, tables_dir: str, experiment_ids):
             F.col("experiment_id").isin(list(experiment_ids)))
         return replies.latest_replies(log).select(
             "experiment_id", F.col("member_id").alias("patient_id"), "batch_group_range",
-            "llm_raw_response")
+            "llm_raw_response", "attempt", "request_id", "requested_at")
     return answer
 
 
@@ -213,28 +218,29 @@ def group_token_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # --------------------------------------------------------------- inference
 
-def complete_job(spark: SparkSession, tables_dir: str,
-                 experiment_id: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
-    """Chat completions for one experiment's current groups, answered by
-    the offline literal-code backend (swap in a real client to call a
-    model)."""
+def complete_job(spark: SparkSession, tables_dir: str, client: Client,
+                 experiment_id: str = DEFAULT_REPORT_EXPERIMENT,
+                 tasks: int = inference.CALLING_TASKS) -> DataFrame:
+    """The model's raw answers to one experiment's current groups, with the reason
+    where a call failed."""
     e = experiment_setting(spark, tables_dir, experiment_id)
     staged = prepare.stage_events(read_patient_batches(spark, tables_dir))
     groups = prepare.experiment_groups(staged, e.batch_group_size)
     prompts = prepare.build_prompts(groups, e.model_name, e.max_tokens, e.temperature)
-    return inference.complete(prompts, inference.LiteralCodeBackend, on_error="null")
+    return inference.complete(prompts, client, on_error="null", partitions=tasks)
 
 
-def run_extraction_experiment_job(spark: SparkSession, tables_dir: str,
-                                  experiment_id: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
-    """The whole job with a model call per group (the offline backend
-    here); writes the six result tables and returns the scorecard."""
+def run_extraction_experiment_job(spark: SparkSession, tables_dir: str, client: Client,
+                                  experiment_id: str = DEFAULT_REPORT_EXPERIMENT,
+                                  tasks: int = inference.CALLING_TASKS) -> DataFrame:
+    """The whole job with one model call per group; writes the six result tables
+    and returns the scorecard.  Failed calls stay in the store's ``llm_answers``."""
     e = experiment_setting(spark, tables_dir, experiment_id)
 
     def answer(groups: DataFrame) -> DataFrame:
         prompts = prepare.build_prompts(groups, e.model_name, e.max_tokens, e.temperature)
-        out = inference.complete(prompts, inference.LiteralCodeBackend, on_error="null")
-        return out.withColumn("experiment_id", F.lit(e.experiment_id))
+        return inference.complete(prompts, client, on_error="null", partitions=tasks,
+                                  carry=("experiment_id", "chunk_index"))
 
     tables = run_experiments(spark, read_patient_batches(spark, tables_dir),
                              read_expected_codes(spark, tables_dir), [e], answer,
@@ -255,7 +261,7 @@ def explicit_code_baseline_job(spark: SparkSession, tables_dir: str) -> DataFram
 
     tables = run_experiments(spark, batches, read_expected_codes(spark, tables_dir), [e],
                              answer, _store(spark, "explicit_baseline"),
-                             RunOptions(store_text=False, unnumbered=True))
+                             RunOptions(text=False, unnumbered=True))
     return tables["eval_experiment_summary"].select(*evaluate.SUMMARY_COLUMNS)
 
 
@@ -265,36 +271,72 @@ def extract_explicit_codes_job(spark: SparkSession, tables_dir: str) -> DataFram
         prepare.stage_events(read_patient_batches(spark, tables_dir)))
 
 
-def incremental_extraction_run_job(spark: SparkSession, tables_dir: str,
+def incremental_extraction_run_job(spark: SparkSession, tables_dir: str, client: Client,
                                    experiment_id: str = DEFAULT_REPORT_EXPERIMENT,
-                                   client=inference.LiteralCodeBackend) -> DataFrame:
+                                   root: str | None = None,
+                                   tasks: int = inference.CALLING_TASKS) -> DataFrame:
     """Send the experiment's groups that lack a successful reply to the model and
-    merge the answers into its stored results; returns the groups that were pending.
+    merge the answers into its stored results; returns the groups that the request
+    log has no answer for.
 
     Groups are formed over all batches, late ones included.  Stored results hold
-    the logged replies of groups that still exist.  ``client`` makes the model client.
+    the logged replies of groups that still exist.  Answers and results stay under
+    ``root`` (by default a folder per source folder), so that a repeated run sends
+    nothing and a stopped one only the rest.
     """
     e = experiment_setting(spark, tables_dir, experiment_id)
+    source = hashlib.sha256(f"{tables_dir.rstrip('/')}/{experiment_id}".encode()).hexdigest()[:16]
+    root = root or f"{results_root(spark)}/incremental/{source}"
     batches, log = read_patient_batches(spark, tables_dir), read_model_replies(spark, tables_dir)
     groups = incremental.current_groups(batches, e, text=False)
     answered = incremental.log_answers(log, e.experiment_id)
-    sent = incremental.incremental_run(spark, batches, e, client, scratch_path(spark, "answers"),
-                                       earlier=answered)
+    incremental.incremental_run(spark, batches, e, client, f"{root}/answers", earlier=answered, tasks=tasks)
     key = ["experiment_id", "member_id", "batch_group_range"]
-    current = groups.select("experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range")
     old = replies.latest_replies(log.where(F.col("experiment_id") == F.lit(e.experiment_id)))
-    new = sent.select("experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range",
-                      F.lit(None).cast("long").alias("request_id"), F.lit(1).cast("long").alias("attempt"),
-                      F.col("answered_at").alias("requested_at"), "llm_raw_response")
+    new = incremental.current_answers(spark, batches, e, f"{root}/answers").select(
+        "experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range",
+        F.lit(None).cast("long").alias("request_id"), F.lit(1).cast("long").alias("attempt"),
+        F.col("answered_at").alias("requested_at"), "llm_raw_response").join(old, key, "left_anti")
+    current = groups.select("experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range")
     truth = prepare.stage_ground_truth(read_expected_codes(spark, tables_dir))
-    store = ResultStore(spark, scratch_path(spark, "incremental-results"))
-    refresh.merge_replies(store, old.join(current, key, "left_semi").unionByName(new), truth,
-                          read_experiments(spark, tables_dir))
+    refresh.merge_replies(ResultStore(spark, f"{root}/results"), old.join(current, key, "left_semi").unionByName(new),
+                          truth, read_experiments(spark, tables_dir))
     return incremental.pending(groups, answered).select(
         "experiment_id", F.col("patient_id").alias("member_id"), "batch_group_range",
         "num_batches")
 
 
+RUN_TIMES = tuple(dt.datetime(*day, 6) for day in ((2026, 6, 10), (2026, 6, 20), (2027, 1, 1), (2027, 1, 2)))
+
+
+def scheduled_runs_job(spark: SparkSession, tables_dir: str, client: Client,
+                       run_times: Sequence[dt.datetime] = RUN_TIMES, size: int = DEFAULT_CHUNK_SIZE,
+                       root: str | None = None) -> DataFrame:
+    """A schedule of runs at ``run_times`` (UTC) over the batches delivered by then;
+    returns what each run had to ask the model.
+
+    ``root`` names the lasting folder of an ongoing schedule; without it a new
+    schedule begins, which has no answers yet.
+    """
+    root = root or scratch_path(spark, "schedule")
+    for run_at in sorted(run_times):
+        e = Experiment("scheduled", "Scheduled extraction", batch_group_size=size, run_at=run_at)
+        schedule.scheduled_run(spark, read_patient_batches(spark, tables_dir), read_expected_codes(spark, tables_dir),
+                               e, client, root)
+    return schedule.schedule_report(spark, root)
+
+
+def erase_patients_job(spark: SparkSession, tables_dir: str, ids: Sequence[str] = DEVELOPMENT_PATIENTS) -> DataFrame:
+    """Score every experiment, then erase the patients ``ids`` from all result tables;
+    returns what went and the summaries that are left."""
+    store = ResultStore(spark, scratch_path(spark, "erasure"))
+    replay(spark, tables_dir, [e.experiment_id for e in experiment_settings(spark, tables_dir)], store, history=True)
+    erased, _ = refresh.erase_patients(store, ids)
+    return erased.join(store.read("eval_experiment_summary"), "experiment_id", "left").select(
+        "experiment_id", "erased_codes", "erased_records", F.coalesce("total_records", F.lit(0).cast("long")).alias(
+            "total_records"), "micro_precision", "micro_recall", "micro_f1", "macro_f1", "stddev_f1")
+
+
 def refresh_result_tables_job(spark: SparkSession, tables_dir: str,
                               arrived_from: str = "2026-08-11 07:00:00") -> DataFrame:
     """Merge the replies requested from ``arrived_from`` (UTC) on into the results of
@@ -307,11 +349,8 @@ def refresh_result_tables_job(spark: SparkSession, tables_dir: str,
     early = F.coalesce(F.col("requested_at") < start, F.lit(False))
     refresh.merge_replies(store, replies.latest_replies(log.where(early)), truth, experiments)
     changes = refresh.merge_replies(store, replies.latest_replies(log.where(~early)), truth, experiments)
-    metrics = store.read("eval_metrics_per_record").alias("m")
-    c = changes.alias("c")
-    return metrics.join(c, F.col("m.experiment_id").eqNullSafe(F.col("c.experiment_id"))
-                        & F.col("m.patient_id").eqNullSafe(F.col("c.patient_id")), "left").select(
-        "m.experiment_id", "m.patient_id", *evaluate.COUNT_COLUMNS, "precision_score", "recall_score",
+    return store.read("eval_metrics_per_record").join(changes, ["experiment_id", "patient_id"], "left").select(
+        "experiment_id", "patient_id", *evaluate.COUNT_COLUMNS, "precision_score", "recall_score",
         "f1_score", F.coalesce("change", F.lit("same")).alias("change"))
 
 

@@ -4,11 +4,9 @@ One run handles one or more experiments at once.  Each experiment groups
 the batches its own way (chunks of N rows, or whole histories), optionally
 only those delivered before it ran.  ``answer`` turns the request groups
 into raw responses - a live model, recorded replies, or the model-free
-literal-code extractor - and is the only step that may be expensive, so
-its output is written to ``llm_sp_results`` straight away and every later
-step reads the stored table.  Each of the six result tables is written
-once; in history mode they are partitioned by experiment and a run
-replaces only the partitions of its own experiments.
+literal-code extractor.  A live model's answers are stored before anything
+reads them, so that no group is asked twice.  All tables of a run are
+switched at once when it ends; a run that stops leaves the former ones.
 """
 
 from __future__ import annotations
@@ -24,30 +22,40 @@ from dxlens.config import Experiment
 from dxlens.operators import evaluate as ev
 from dxlens.operators import prepare as prep
 from dxlens.operators import replies as rp
-from dxlens.sources.tables import ResultStore, publish_view
+from dxlens.session import stored
+from dxlens.sources.results import RESULT_TABLES, ResultStore
+from dxlens.sources.tables import publish_view
 
 # Turns request groups (experiment_id, patient_id, batch_group_range, ...)
 # into raw responses (experiment_id, patient_id, batch_group_range,
-# llm_raw_response).
+# llm_raw_response).  With ``chunk_index``, an answer belongs to one group
+# even where several have the same range.
 Answer = Callable[[DataFrame], DataFrame]
 
+GROUP = ("experiment_id", "patient_id", "batch_group_range")
+# Which logged request a group's result came from, to rank replies that arrive later.
+REPLY_RANKS = "llm_reply_ranks"
+RANK = ("attempt", "request_id", "requested_at")
+# Answers of a live model as it gave them, with the reason where it gave none.
+ANSWERS = "llm_answers"
+
 
 @dataclass(frozen=True)
 class RunOptions:
     """How a run groups and stores.
 
     ``cutoff_at_run``: group only batches ingested before the experiment's
-    ``run_at`` (replays of past experiments).  ``history``: partition the
-    result tables by experiment.  ``store_text``: keep the joined clinical
-    text in ``llm_sp_results``.  ``recorded_answers``: the answers are a
-    stored log that may be read again; answers whose group is not among
-    the current groups are then flattened and scored too.  Never set it
-    for a live model, whose answers must be read only once.
+    ``run_at`` (replays of past experiments).  ``history``: keep the results
+    of other experiments in the store.  ``text``: join the clinical text of
+    each group, for the model and for ``llm_sp_results``.
+    ``recorded_answers``: the answers are a stored log that may be read
+    again; answers whose group is not among the current groups are then
+    flattened and scored too.
     """
 
     cutoff_at_run: bool = False
     history: bool = False
-    store_text: bool = True
+    text: bool = True
     recorded_answers: bool = False
     # Keep groups whose batches all lack a number, under the range "all".
     unnumbered: bool = False
@@ -78,11 +86,47 @@ def request_groups(staged: DataFrame, exps: Sequence[Experiment], options: RunOp
     return groups.where(F.col("batch_group_range").isNotNull())
 
 
-def _write(store: ResultStore, df: DataFrame, name: str, exps: Sequence[Experiment],
-           options: RunOptions) -> DataFrame:
-    if options.history:
-        return store.replace_partitions(df, name, "experiment_id", [e.experiment_id for e in exps])
-    return store.write(df, name)
+def result_rows(answered: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``llm_sp_results`` from raw responses with their group's columns;
+    dates and text are NULL where ``answered`` lacks them."""
+    decoded = rp.with_results(rp.decode_replies(answered))
+
+    def known(name: str, kind: str):
+        return F.col(name) if name in answered.columns else F.lit(None).cast(kind)
+
+    return decoded.join(labels, "experiment_id", "left").select(
+        "experiment_id", "experiment_name", "patient_id", "batch_group_range",
+        known("min_date", "date").alias("min_date"), known("max_date", "date").alias("max_date"),
+        known("combined_clinical_text", "string").alias("clinical_text"),
+        F.col("response_text").alias("llm_response"),
+        F.to_json("codes").alias("icd10_codes_json"),
+        "batch_group_summary", "num_codes_extracted",
+        F.col("model_name").alias("model_used"),
+        F.col("run_at").alias("extracted_at"),
+    )
+
+
+def once_per_range(results: DataFrame) -> DataFrame:
+    """Groups with an equal range share one recorded reply, whose codes count once."""
+    dates = {"min_date": F.min, "max_date": F.max}
+    return results.groupBy(*GROUP).agg(*[
+        dates.get(c, F.first)(c).alias(c) for c in results.columns if c not in (*GROUP, "clinical_text")])
+
+
+def code_rows(results: DataFrame) -> DataFrame:
+    """Rows of ``llm_extracted_codes`` from rows of ``llm_sp_results``."""
+    keep = ["experiment_id", "experiment_name", "patient_id", "batch_group_range", "min_date",
+            "max_date", "batch_group_summary", "model_used", "extracted_at"]
+    parsed = results.withColumn("codes", F.try_parse_json("icd10_codes_json"))
+    return rp.explode_codes(parsed, "codes", keep=keep, evidence_json=True)
+
+
+def summary_rows(metrics: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``eval_experiment_summary`` from record scores."""
+    named = ev.experiment_summary(metrics).join(
+        labels.select("experiment_id", "experiment_name", F.col("run_at").alias("evaluated_at")),
+        "experiment_id", "left")
+    return named.select("experiment_id", "experiment_name", *ev.SUMMARY_COLUMNS[1:], "evaluated_at")
 
 
 def run_experiments(
@@ -101,78 +145,49 @@ def run_experiments(
     staged = staged_with_ingest(batches)
     publish_view(staged.drop("ingested_at"), "stg_batched_events")
     truth_staged = publish_view(prep.stage_ground_truth(truth), "stg_ground_truth")
-
-    groups = request_groups(staged, exps, options, text=True)
-    answers = answer(groups)
-    key = ["experiment_id", "patient_id", "batch_group_range"]
-    answered = groups.join(answers.select(*key, "llm_raw_response"), on=key, how="left")
-    decoded = rp.with_results(rp.decode_replies(answered))
-    results = decoded.join(labels, "experiment_id", "left").select(
-        "experiment_id", "experiment_name", "patient_id", "batch_group_range",
-        "min_date", "max_date",
-        (F.col("combined_clinical_text") if options.store_text
-         else F.lit(None).cast("string")).alias("clinical_text"),
-        F.col("response_text").alias("llm_response"),
-        F.to_json("codes").alias("icd10_codes_json"),
-        "batch_group_summary", "num_codes_extracted",
-        F.col("model_name").alias("model_used"),
-        F.col("run_at").alias("extracted_at"),
-    )
-    stored_results = _write(store, results, "llm_sp_results", exps, options)
-
-    keep = ["experiment_id", "experiment_name", "patient_id", "batch_group_range", "min_date",
-            "max_date", "batch_group_summary", "model_used", "extracted_at"]
-    flatten = stored_results
-    if options.recorded_answers:
-        # The stored table holds exactly the current groups, so the anti join
-        # reads it instead of building the groups again.
-        orphans = rp.with_results(rp.decode_replies(
-            answers.join(stored_results.select(*key), on=key, how="left_anti")))
-        orphans = orphans.join(labels, "experiment_id", "left").select(
-            "experiment_id", "experiment_name", "patient_id", "batch_group_range",
-            F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"),
-            F.lit(None).cast("string").alias("clinical_text"),
-            F.col("response_text").alias("llm_response"),
-            F.to_json("codes").alias("icd10_codes_json"), "batch_group_summary",
-            "num_codes_extracted", F.col("model_name").alias("model_used"),
-            F.col("run_at").alias("extracted_at"))
-        # Groups with an equal range share one recorded reply, whose codes count once.
-        dates = {"min_date": F.min, "max_date": F.max}
-        flatten = stored_results.unionByName(orphans).groupBy(*key).agg(
-            *[dates.get(c, F.first)(c).alias(c) for c in [*keep, "icd10_codes_json"] if c not in key])
-    parsed = flatten.withColumn("codes", F.try_parse_json("icd10_codes_json"))
-    codes = rp.explode_codes(parsed, "codes", keep=keep, evidence_json=True)
-    stored_codes = _write(store, codes, "llm_extracted_codes", exps, options)
-
-    total = batches.agg(F.count(F.lit(1)).alias("num_patients_processed"))
-    log = reduce(DataFrame.unionByName, [
-        total.select(F.lit(e.experiment_id).alias("experiment_id"),
-                     F.lit(e.experiment_name).alias("experiment_name"),
-                     F.lit(e.model_name).alias("model_name"),
-                     F.lit(e.run_at).cast("timestamp").alias("run_timestamp"),
-                     F.col("num_patients_processed").cast("long"))
-        for e in exps])
-    stored_log = _write(store, log, "llm_call_log", exps, options)
-
-    sets = ev.collect_code_sets(stored_codes, labels)
-    matches = ev.code_matches(sets, truth_staged)
-    stored_matches = _write(store, matches, "eval_code_matches", exps, options)
-
-    metrics = ev.record_metrics(stored_matches)
-    stored_metrics = _write(store, metrics, "eval_metrics_per_record", exps, options)
-
-    summary = ev.experiment_summary(stored_metrics).join(
-        labels.select("experiment_id", "experiment_name", F.col("run_at").alias("evaluated_at")),
-        "experiment_id", "left")
-    stored_summary = _write(store, summary.select(
-        "experiment_id", "experiment_name", *ev.SUMMARY_COLUMNS[1:], "evaluated_at"),
-        "eval_experiment_summary", exps, options)
-
-    return {
-        "llm_sp_results": stored_results,
-        "llm_extracted_codes": stored_codes,
-        "llm_call_log": stored_log,
-        "eval_code_matches": stored_matches,
-        "eval_metrics_per_record": stored_metrics,
-        "eval_experiment_summary": stored_summary,
-    }
+    ids = [e.experiment_id for e in exps]
+    tables: dict[str, DataFrame] = {}
+
+    with store.change() as change:
+        if not options.history:
+            for name in (*RESULT_TABLES, REPLY_RANKS, ANSWERS):
+                change.drop(name)
+
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            tables[name] = change.write(rows, name, ids)
+            return tables[name]
+
+        groups = request_groups(staged, exps, options, text=options.text)
+        if not options.recorded_answers:
+            groups = stored(groups, "request-groups")
+        answers = answer(groups)
+        if not options.recorded_answers:
+            answers = keep(answers, ANSWERS)
+        elif set(RANK) <= set(answers.columns):
+            keep(answers.select(*GROUP, *RANK), REPLY_RANKS)
+        key = [*GROUP, "chunk_index"] if "chunk_index" in answers.columns else [*GROUP]
+        results = keep(result_rows(groups.join(
+            answers.select(*key, "llm_raw_response"), on=key, how="left"), labels), "llm_sp_results")
+
+        flat = results
+        if options.recorded_answers:
+            # The stored table holds exactly the current groups, so the anti join
+            # reads it instead of building the groups again.
+            others = answers.join(results.select(*GROUP), on=[*GROUP], how="left_anti")
+            flat = once_per_range(results.unionByName(result_rows(others, labels)))
+        codes = keep(code_rows(flat), "llm_extracted_codes")
+
+        total = batches.agg(F.count(F.lit(1)).alias("num_patients_processed"))
+        keep(reduce(DataFrame.unionByName, [
+            total.select(F.lit(e.experiment_id).alias("experiment_id"),
+                         F.lit(e.experiment_name).alias("experiment_name"),
+                         F.lit(e.model_name).alias("model_name"),
+                         F.lit(e.run_at).cast("timestamp").alias("run_timestamp"),
+                         F.col("num_patients_processed").cast("long"))
+            for e in exps]), "llm_call_log")
+
+        matches = keep(ev.code_matches(ev.collect_code_sets(codes, labels), truth_staged), "eval_code_matches")
+        metrics = keep(ev.record_metrics(matches), "eval_metrics_per_record")
+        keep(summary_rows(metrics, labels), "eval_experiment_summary")
+
+    return {name: tables[name] for name in RESULT_TABLES}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session setting that overrides where the result tables are written.
 RESULTS_ROOT_CONF = "dxlens.results.root"
@@ -50,3 +50,11 @@ def results_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint directory for one run."""
     return f"{checkpoint_dir(spark)}/dxlens-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint directory and read back,
+    so that later steps neither compute it again nor depend on its lineage."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,9 +1,8 @@
 """Sources and sinks: declared-schema readers, the result store, seed CSV."""
 
+from dxlens.sources.results import RESULT_TABLES, ResultStore
 from dxlens.sources.tables import (
-    RESULT_TABLES,
     SOURCE_TABLES,
-    ResultStore,
     publish_view,
     read_experiments,
     read_expected_codes,

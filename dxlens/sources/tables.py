@@ -1,36 +1,19 @@
-"""Readers of the source tables and the store of result tables.
+"""Readers of the source tables.
 
 Sources are Parquet and are always read with a declared schema: column
 names and types are fixed, and a missing column is an error rather than a
-silent column of NULLs.  Result tables are Parquet folders under one root;
-each write replaces the table (or, in history mode, only the partitions of
-the experiments being written).
+silent column of NULLs.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dxlens.sources import schemas
 
 SOURCE_TABLES = ("patient_batches", "expected_codes", "model_replies", "experiments")
 
-# The six tables one extraction run produces, in pipeline order.
-RESULT_TABLES = (
-    "llm_sp_results",
-    "llm_extracted_codes",
-    "llm_call_log",
-    "eval_code_matches",
-    "eval_metrics_per_record",
-    "eval_experiment_summary",
-)
-
 
 def _table_path(location: str, name: str) -> str:
     """``location`` is either a folder of ``<name>.parquet`` tables or a path."""
@@ -92,101 +75,7 @@ def read_seed_csv(spark: SparkSession, path: str,
             .csv(path))
 
 
-def _folder_name(value: str) -> str:
-    """``value`` as Spark writes it in the folder name of a partition."""
-    return re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL as a temporary view, without storing it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-class ResultStore:
-    """The folder of result tables of one extraction job.
-
-    ``write`` replaces a table and returns it read back from storage, so
-    later steps never recompute (and never re-ask the model for) what was
-    written.  ``drop`` removes only tables this store wrote itself.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._written: set[str] = set()
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _fs_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
-
-    def exists(self, name: str) -> bool:
-        fs, p = self._fs_path(name)
-        return bool(fs.exists(p))
-
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` and read it back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        self._written.add(name)
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
-
-    def replace_partitions(self, df: DataFrame, name: str, column: str,
-                           values: Sequence[str]) -> DataFrame:
-        """Replace the partitions ``values`` of the text ``column`` by the rows of
-        ``df``, and return only these; all other partitions stay as they are.
-
-        Spark leaves a partition alone when it gets no rows, so partitions that
-        are empty now are overwritten with nothing one by one.
-        """
-        path = self.path(name)
-        # Noted while writing: computing the rows again could ask a model again.
-        seen = Observation()
-        (df.observe(seen, F.collect_set(column).alias("values")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-        self._written.add(name)
-        fs, _ = self._fs_path(name)
-        jvm = self.spark.sparkContext._jvm
-        # A rerun without rows must not show the rows of the run before it.
-        for value in set(values) - set(seen.get["values"]):
-            part = f"{path}/{column}={_folder_name(value)}"
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(part)):
-                self.spark.createDataFrame([], df.drop(column).schema).write.mode(
-                    "overwrite").parquet(part)
-        # With a declared schema, the value "007" stays text.
-        return self.spark.read.schema(df.schema).parquet(path).where(F.col(column).isin(list(values)))
-
-    def read(self, name: str) -> DataFrame:
-        """Table ``name``; experiment ids are text, also as names of partitions."""
-        found = self.spark.read.parquet(self.path(name)).schema
-        schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "experiment_id"
-                                             else f.dataType) for f in found.fields])
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def drop(self, name: str) -> bool:
-        """Delete table ``name`` if this store wrote it; report whether it did."""
-        if name not in self._written:
-            return False
-        fs, p = self._fs_path(name)
-        if fs.exists(p):
-            fs.delete(p, True)
-        self._written.discard(name)
-        return True
-
-    def reset(self) -> None:
-        """Drop the six result tables written by this store."""
-        for name in RESULT_TABLES:
-            self.drop(name)
-
-    def row_counts(self, names=RESULT_TABLES) -> DataFrame:
-        """``table_name, row_count`` for each present table, in one job."""
-        parts = [self.read(n).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(n).alias("table_name"), "row_count")
-                 for n in names if self.exists(n)]
-        if not parts:
-            return self.spark.createDataFrame([], "table_name string, row_count bigint")
-        return reduce(DataFrame.unionByName, parts)

@@ -282,7 +282,7 @@ def test_seed_keeps_blanks(spark, tmp_path):
 def test_groups_of_equal_range_share_one_recorded_reply(spark, tmp_path):
     from dxlens.config import Experiment
     from dxlens.plans.pipeline import RunOptions, run_experiments
-    from dxlens.sources.tables import ResultStore
+    from dxlens.sources.results import ResultStore
 
     sent = spark.createDataFrame(
         [("p", 5, text, None, None, None) for text in ("first", "second")],

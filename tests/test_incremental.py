@@ -1,5 +1,6 @@
 """Incremental reruns send each group once and nothing when unchanged."""
 
+import datetime as dt
 import functools
 import os
 import tempfile
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from dxlens.config import Experiment
 from dxlens.operators import inference
-from dxlens.plans import incremental
+from dxlens.plans import incremental, schedule
+from dxlens.plans.pipeline import run_experiments
+from dxlens.sources.results import ResultStore
 
 CALLS = tempfile.mkdtemp(prefix="dxlens-calls-")
 
@@ -89,3 +92,85 @@ def test_changed_request_is_pending_with_content_matching(spark):
     assert again.count() == 1 and again.first().request_hash is not None
     assert incremental.incremental_run(spark, resent, exp, COUNTING, store,
                                        match_content=True).count() == 0
+
+
+class UnsteadyBackend(CountingBackend):
+    """Made-up backend that fails for one patient while the file ``down`` exists."""
+
+    def complete(self, model, messages, options):
+        if "PATIENT ID: p7" in messages[1]["content"] and os.path.exists(f"{self.folder}/down"):
+            raise ConnectionError("model is down")
+        return super().complete(model, messages, options)
+
+
+def test_a_stopped_run_sends_only_the_rest(spark):
+    folder = tempfile.mkdtemp(prefix="dxlens-calls-")
+    client = functools.partial(UnsteadyBackend, folder)
+    store = os.path.join(tempfile.mkdtemp(prefix="dxlens-replies-"), "store")
+    exp = Experiment(experiment_id="e", model_name="m", batch_group_size=None)
+    rows = batches(spark, [(f"p{i}", 1, "x", None, None) for i in range(10)])
+    open(f"{folder}/down", "w").close()
+    try:
+        incremental.incremental_run(spark, rows, exp, client, store, tasks=10, on_error="fail")
+        raise AssertionError("the run should stop")
+    except Exception as e:
+        assert "model is down" in str(e)
+    kept = incremental.stored_answers(spark, store).count()
+    assert kept > 0
+    # The next run stores the failure with its reason, and the last one sends only that.
+    assert incremental.incremental_run(spark, rows, exp, client, store).count() == 9 - kept
+    failed = incremental.failed_calls(spark, store).collect()
+    assert [(r.error, r.calls) for r in failed] == [("ConnectionError: model is down", 1)]
+    os.remove(f"{folder}/down")
+    before = len(os.listdir(folder))
+    assert [r.patient_id for r in incremental.incremental_run(spark, rows, exp, client, store).collect()] == ["p7"]
+    assert len(os.listdir(folder)) == before + 1
+
+
+def test_groups_of_equal_range_keep_their_own_answers(spark, tmp_path):
+    sent = spark.createDataFrame(
+        [("p", 5, text, None, None, None) for text in ("first", "second")],
+        "member_id string, batch_number long, batched_events string, min_event_date date, "
+        "max_event_date date, ingested_at timestamp")
+    truth = spark.createDataFrame([], "member_id string, expected_icd10_codes string, notes string")
+    exp = Experiment("e", "e", "m", batch_group_size=1)
+    tables = run_experiments(spark, sent, truth, [exp], schedule.remembered_answers(
+        spark, exp, EchoBackend, f"{tmp_path}/answers"), ResultStore(spark, f"{tmp_path}/results"))
+    assert sorted((r.clinical_text, r.llm_response) for r in tables["llm_sp_results"].collect()) == [
+        ("first", "first"), ("second", "second")]
+
+
+class EchoBackend(inference.ChatBackend):
+    """Made-up backend that replies with the text it got."""
+
+    def complete(self, model, messages, options):
+        return messages[1]["content"].split("DATA:\n")[1]
+
+
+def test_schedule_sends_new_and_changed_groups(spark):
+    folder, root = tempfile.mkdtemp(prefix="dxlens-calls-"), tempfile.mkdtemp(prefix="dxlens-schedule-")
+    client = functools.partial(UnsteadyBackend, folder)
+    day = lambda n: dt.datetime(2026, 6, n)
+    rows = spark.createDataFrame(
+        [("a", 1, "x" * 8, None, None, day(1)), ("a", 2, "yy", None, None, day(1)), ("b", 1, "z", None, None, day(1)),
+         ("p7", 1, "w", None, None, day(3)), ("b", 2, "late", None, None, day(3)), ("c", None, "no number", None, None, day(1))],
+        "member_id string, batch_number bigint, batched_events string, min_event_date date, "
+        "max_event_date date, ingested_at timestamp")
+    truth = spark.createDataFrame([], "member_id string, expected_icd10_codes string, notes string")
+    calls = []
+    open(f"{folder}/down", "w").close()
+    for n in (2, 4, 5, 6):
+        if n == 5:
+            os.remove(f"{folder}/down")
+        exp = Experiment("s", "s", "m", batch_group_size=2, run_at=day(n))
+        tables = schedule.scheduled_run(spark, rows, truth, exp, client, root)
+        calls.append(len([f for f in os.listdir(folder) if f != "down"]))
+        found = {(r.patient_id, r.batch_group_range): r.llm_response for r in tables["llm_sp_results"].collect()}
+        assert set(found) == ({("a", "1-2"), ("b", "1-1")} if n == 2 else {("a", "1-2"), ("b", "1-2"), ("p7", "1-1")})
+        assert (found.get(("p7", "1-1")) is None) == (n < 5)
+    # The failed request is sent again, then nothing is.
+    assert calls == [2, 3, 4, 4]
+    report = schedule.schedule_report(spark, root).orderBy("run_at").drop("run_at").collect()
+    separator = len("\n\n---BATCH SEPARATOR---\n\n")
+    assert list(map(tuple, report)) == [
+        (2, 2, 0, 0, (10 + separator + 1) / 4), (3, 2, 1, 1, (5 + separator + 1) / 4), (3, 0, 3, 0, 0.0), (3, 0, 3, 0, 0.0)]

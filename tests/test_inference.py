@@ -1,7 +1,6 @@
 """The model-call step with test doubles as the backend."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from dxlens.operators import inference, prepare
 
@@ -43,18 +42,6 @@ def test_failures(spark):
     prompts = prepare.build_prompts(groups(spark), "m1", 100, 0.0)
     with pytest.raises(Exception):
         inference.complete(prompts, FailingBackend).collect()
-    out = {r.patient_id: r.llm_raw_response
+    out = {r.patient_id: (r.llm_raw_response, r.error)
            for r in inference.complete(prompts, FailingBackend, on_error="null").collect()}
-    assert out["bad"] is None and out["p1"] == "ok"
-
-
-def test_literal_code_backend_reply_shape(spark):
-    prompts = prepare.build_prompts(groups(spark), "m1", 100, 0.0).where(F.col("patient_id") == "p1")
-    raw = inference.complete(prompts, inference.LiteralCodeBackend).first().llm_raw_response
-    from dxlens.operators import replies
-    latest = spark.createDataFrame([("e", "p1", "1-1", 1, 1, None, raw)],
-                                   "experiment_id string, member_id string, batch_group_range string, "
-                                   "request_id bigint, attempt bigint, requested_at timestamp, "
-                                   "llm_raw_response string")
-    r = replies.with_results(replies.decode_replies(latest)).first()
-    assert r.parsed_ok and r.num_codes_extracted == 1
+    assert out == {"p1": ("ok", None), "bad": (None, "RuntimeError: service unavailable"), None: (None, "no user message")}

@@ -2,10 +2,14 @@
 
 import pytest
 
-from dxlens.operators import prepare
+from pyspark.sql import functions as F
+
+from dxlens.operators import prepare, replies
 from dxlens.plans import jobs, refresh
+from dxlens.plans.pipeline import GROUP
 from dxlens.session import scratch_path
-from dxlens.sources.tables import ResultStore
+from dxlens.sources.results import RESULT_TABLES, Change, ResultStore
+from dxlens.sources.tables import read_expected_codes, read_experiments, read_model_replies
 from tests.conftest import data_dir
 
 SCORES = ["experiment_id", "patient_id", "num_extracted", "num_expected", "true_positives",
@@ -37,7 +41,9 @@ def test_merges_replace_add_and_remove(spark):
 
     truth = prepare.stage_ground_truth(spark.createDataFrame(
         [("a", "I10", None)], "member_id string, expected_icd10_codes string, notes string"))
-    names = spark.createDataFrame([("007", "x"), ("e", "y")], "experiment_id string, experiment_name string")
+    names = spark.createDataFrame(
+        [("007", "x", "m", None), ("e", "y", "m", None)],
+        "experiment_id string, experiment_name string, model_name string, created_at timestamp")
     store = ResultStore(spark, scratch_path(spark, "merge-test"))
 
     def merge(*found):
@@ -61,3 +67,79 @@ def test_merges_replace_add_and_remove(spark):
     # Neither a repeated merge nor an older reply changes anything.
     assert merge(*late) == merge(("e", "a", 1, ["I10"])) == []
     assert held == {n: table(n) for n in held}
+
+
+def test_merging_into_a_finished_run_keeps_its_texts(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    store = ResultStore(spark, scratch_path(spark, "merge-history"))
+    ids = [e.experiment_id for e in jobs.experiment_settings(spark, folder)]
+    jobs.replay(spark, folder, ids, store, history=True)
+    before = {n: rows(store.read(n)) for n in RESULT_TABLES}
+    # Made up: a later attempt for one group, with one code.
+    late = replies.latest_replies(read_model_replies(spark, folder)).orderBy(*[
+        c if c != "patient_id" else "member_id" for c in GROUP]).limit(1).withColumns({
+            "attempt": F.lit(9).cast("long"), "llm_raw_response": F.lit('{"icd10_codes": [{"code": "Z99.9"}]}')})
+    late = spark.createDataFrame(late.collect(), late.schema)
+    group = tuple(late.first())[:3]
+    truth = prepare.stage_ground_truth(read_expected_codes(spark, folder))
+
+    def merge():
+        return refresh.merge_replies(store, late, truth, read_experiments(spark, folder)).collect()
+
+    # A merge that stops at any of its writes leaves all tables as they were.
+    write, left = Change.write, 0
+
+    def stopping(change, *args):
+        nonlocal left
+        left -= 1
+        if left < 0:
+            raise RuntimeError("stopped")
+        return write(change, *args)
+
+    monkeypatch.setattr(Change, "write", stopping)
+    for writes in range(6):
+        left = writes
+        with pytest.raises(RuntimeError):
+            merge()
+        assert writes not in (2, 5) or before == {n: rows(store.read(n)) for n in RESULT_TABLES}
+    left = 99
+    assert [r.experiment_id for r in merge()] == [group[0]]
+    after = {n: rows(store.read(n)) for n in RESULT_TABLES}
+    assert after["llm_call_log"] == before["llm_call_log"]
+
+    def stable(found):
+        replaced = ("llm_response", "icd10_codes_json", "batch_group_summary", "num_codes_extracted")
+        return sorted(str({k: v for k, v in r.asDict().items() if k not in replaced}) for r in found)
+
+    assert stable(after["llm_sp_results"]) == stable(before["llm_sp_results"])
+    assert any(r.clinical_text for r in after["llm_sp_results"])
+    changed = [r for r in after["llm_sp_results"] if r not in before["llm_sp_results"]]
+    assert {(r.experiment_id, r.patient_id, r.batch_group_range) for r in changed} <= {group}
+    assert [r.icd10_code for r in after["llm_extracted_codes"] if tuple(r[c] for c in GROUP) == group] == ["Z99.9"]
+    for name in ("eval_code_matches", "eval_metrics_per_record", "llm_extracted_codes"):
+        assert {(r.experiment_id, r.patient_id) for r in after[name] if r not in before[name]} <= {group[:2]}
+
+
+def test_erased_patients_leave_no_trace(spark):
+    folder = data_dir("sf0.001")
+    store = ResultStore(spark, scratch_path(spark, "erase-test"))
+    ids = [e.experiment_id for e in jobs.experiment_settings(spark, folder)]
+    jobs.replay(spark, folder, ids, store, history=True)
+    before = {n: rows(store.read(n)) for n in RESULT_TABLES}
+    gone = [r.patient_id for r in before["eval_code_matches"][:2]] + ["nobody", "nobody"]
+    erased, left = refresh.erase_patients(store, gone)
+    assert left == []
+    for name in RESULT_TABLES[:2] + RESULT_TABLES[3:5]:
+        assert rows(store.read(name)) == [r for r in before[name] if r.patient_id not in gone]
+        # No file under the store holds them either.
+        files = spark.read.option("recursiveFileLookup", True).parquet(store.path(name))
+        assert files.where(F.col("patient_id").isin(gone)).count() == 0
+    for r in erased.collect():
+        for name, n in (("llm_extracted_codes", r.erased_codes), ("eval_code_matches", r.erased_records)):
+            assert n == sum(x.experiment_id == r.experiment_id and x.patient_id in gone for x in before[name])
+    # The summaries are those of a run without these patients.
+    truth = prepare.stage_ground_truth(read_expected_codes(spark, folder))
+    rest = ResultStore(spark, scratch_path(spark, "erase-test"))
+    log = read_model_replies(spark, folder).where(~F.col("member_id").isin(gone))
+    refresh.merge_replies(rest, replies.latest_replies(log), truth, read_experiments(spark, folder))
+    assert rows(store.read("eval_experiment_summary")) == rows(rest.read("eval_experiment_summary"))
