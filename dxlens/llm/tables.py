@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it
     back: the lineage ends there, and a lost executor costs no recomputation."""
+    return stored_at(df, purpose)[0]
+
+
+def stored_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """:func:`stored`, and the folder that it wrote."""
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def read_shared(path: str) -> pa.Table:
+    """A small Parquet folder of the shared storage, read inside a task."""
+    store, name = fs.FileSystem.from_uri(path)
+    return parquet.read_table(name, filesystem=store)
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:

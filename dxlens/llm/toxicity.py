@@ -3,25 +3,28 @@
 A bounded sample of labelled texts becomes the set of examples.  A text is the
 TF-IDF vector of all its words that examples hold; words that occur far more
 often in toxic examples than in others weigh more.  A text's nearest examples by
-cosine vote with its square, which gives a score between 0 and 1 and names the
-examples it rests on.  Texts without any known word get the share of toxic
-examples.
+cosine vote with its square, which names the examples that a score rests on.  How
+the examples vote on each other turns votes into probabilities.  Texts without any
+known word get the share of toxic examples.
 
-The search is exact.  Inverted lists hold the examples of each word; the few
-words that many examples share are a matrix instead, multiplied for many texts
-at a time.
+Spark counts and weighs the words and writes the index to the shared folder, from
+which each worker loads it.  It consists of inverted lists: an entry for each word
+and example.  The long lists are cut into blocks of examples, of which the greatest
+values are known, so that blocks that cannot hold a nearest example are skipped.
+The search is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dxlens.llm.tables import read_shared, stored_at
 from dxlens.llm.words import WordHashes
 
 # Labelled texts taken at most; the sample is the same in every run.
@@ -32,9 +35,12 @@ MIN_LIFT = 4.0
 MIN_ERRORS = 5.0
 TOXIC_WEIGHT = 10.0
 NEIGHBOURS = 25
-# Words in a larger share of the examples are in the matrix.
+# Lists with a larger share of the examples are cut into blocks.
 FREQUENT = 0.1
+BLOCK = 128
 BATCH = 128
+# Examples that are scored to calibrate the votes, at most.
+CALIBRATED = 4_000
 EVIDENCE = 3
 _PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>"
 
@@ -67,6 +73,8 @@ class Examples:
     base_rate: float
     _column: np.ndarray = field(init=False)
     _matrix: np.ndarray = field(init=False)
+    _greatest: np.ndarray = field(init=False)
+    _blocks: np.ndarray = field(init=False)
 
     def __post_init__(self):
         frequent = np.flatnonzero(np.diff(self.starts) > FREQUENT * len(self.ids))
@@ -76,6 +84,8 @@ class Examples:
         for i, word in enumerate(frequent):
             at = slice(self.starts[word], self.starts[word + 1])
             self._matrix[i, self.rows[at]] = self.values[at]
+        self._blocks = np.arange(0, len(self.ids), BLOCK)
+        self._greatest = np.maximum.reduceat(self._matrix, self._blocks, axis=1) if self.ids else self._matrix
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of a text's known words, as a unit vector."""
@@ -90,16 +100,19 @@ class Examples:
         """Examples and cosines for each vector, nearest first: as many as hold
         ``NEIGHBOURS`` votes, and all ties with the last."""
         shared = np.zeros((len(vectors), len(self._matrix)))
+        found = np.zeros((len(vectors), len(self.ids)))
         for i, (at, weights) in enumerate(vectors):
             column = self._column[at]
             shared[i, column[column >= 0]] = weights[column >= 0]
-        for (at, weights), cosines in zip(vectors, shared @ self._matrix):
-            rare = self._column[at] < 0
+            rare = column < 0
             lists = [slice(a, b) for a, b in zip(self.starts[at[rare]], self.starts[at[rare] + 1])]
             if lists:
-                cosines = cosines + np.bincount(
+                found[i] = np.bincount(
                     np.concatenate([self.rows[x] for x in lists]),
-                    np.concatenate([self.values[x] * w for x, w in zip(lists, weights[rare])]), len(cosines))
+                    np.concatenate([self.values[x] * w for x, w in zip(lists, weights[rare])]), len(self.ids))
+        if self.ids:
+            self._add_long_lists(shared, found)
+        for cosines in found:
             least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
             found = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-6))
             found = found[np.lexsort((found, -cosines[found].round(9)))]
@@ -108,13 +121,39 @@ class Examples:
                 found = found[cosines[found] >= cosines[found[enough[0]]] - 1e-6]
             yield found, cosines[found]
 
+    def _add_long_lists(self, shared: np.ndarray, found: np.ndarray) -> None:
+        """Complete the cosines that can be among the nearest; all others become zero."""
+        most = np.maximum.reduceat(found, self._blocks, axis=1) + shared @ self._greatest
+        wanted = np.zeros(most.shape, bool)
+        wanted[np.arange(len(most)), most.argmax(axis=1)] = True
+
+        def complete(blocks: np.ndarray) -> None:
+            for block in np.flatnonzero(blocks.any(axis=0)):
+                texts, at = np.flatnonzero(blocks[:, block]), slice(self._blocks[block], self._blocks[block] + BLOCK)
+                found[texts, at] += shared[texts] @ self._matrix[:, at]
+
+        complete(wanted)
+        # The examples of the best block say how near the others must be.
+        best = found[np.arange(len(most))[:, None], np.minimum(
+            self._blocks[most.argmax(axis=1)][:, None] + np.arange(BLOCK), len(self.ids) - 1)]
+        size = np.minimum(BLOCK, len(self.ids) - self._blocks[most.argmax(axis=1)])
+        least = np.where(size < BLOCK, 0, np.partition(best, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS])
+        more = (most >= least[:, None] - 1e-6) & ~wanted
+        complete(more)
+        skipped = ~(more | wanted)
+        found[np.repeat(skipped, BLOCK, axis=1)[:, :len(self.ids)]] = 0
+
+    def votes_for(self, found: np.ndarray, cosines: np.ndarray) -> float:
+        """The toxic share of the votes, drawn to the share among all examples."""
+        yes, votes = (float(cosines ** 2 @ x[found]) for x in (self.toxic, self.votes))
+        return (yes + self.base_rate) / (votes + 1)
+
     def scores(self, texts: Sequence[bytes | None]) -> list[tuple[float, list[int]]]:
         hashes, out = WordHashes(), []
         for start in range(0, len(texts), BATCH):
             vectors = [self.vector(*_counts(t, hashes)) for t in texts[start:start + BATCH]]
             for found, cosines in self.nearest(vectors):
-                yes, votes = (float(cosines ** 2 @ x[found]) for x in (self.toxic, self.votes))
-                out.append((round((yes + self.base_rate) / (votes + 1), 9), [self.ids[i] for i in found[:EVIDENCE]]))
+                out.append((self.votes_for(found, cosines), [self.ids[i] for i in found[:EVIDENCE]]))
         return out
 
 
@@ -131,64 +170,154 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["doc_id", "toxic", "words", "counts"])
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> Examples:
+def _word_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, votes, toxic = batch.columns
+        sizes = [len(w) // 8 for w in words.to_pylist()]
+        found, at = np.unique(np.frombuffer(b"".join(words.to_pylist()), np.int64), return_inverse=True)
+        sums = [np.bincount(at, np.repeat(c.to_numpy(), sizes), len(found)).astype(np.int64) for c in (votes, toxic)]
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["word", "votes", "toxic"])
+
+
+@dataclass(frozen=True)
+class ExampleIndex:
+    """Where the index lies, and how votes become probabilities.
+
+    ``slope`` and ``shift`` apply to the log odds of the votes.
+    """
+
+    examples: str
+    words: str
+    base_rate: float
+    slope: float = 1.0
+    shift: float = 0.0
+
+    def load(self) -> Examples:
+        """The index in this process's memory, loaded once."""
+        if self.examples not in _LOADED:
+            _LOADED.clear()
+            _LOADED[self.examples] = self._read()
+        return _LOADED[self.examples]
+
+    def _read(self) -> Examples:
+        table = read_shared(self.words)
+        words, weights = (table[c].to_numpy() for c in ("word", "weight"))
+        order = np.argsort(words.view(np.uint64))
+        words, weights = words.view(np.uint64)[order], weights[order]
+        table = read_shared(self.examples).sort_by("doc_id")
+        sizes = np.array([len(w) // 8 for w in table["words"].to_pylist()], np.int64)
+        rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        at = np.searchsorted(words, np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)).astype(np.int32)
+        values = (1 + np.log(np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32))) * weights[at]
+        if len(sizes):
+            values /= np.sqrt(np.bincount(rows, values ** 2))[rows]
+            # Texts whose strongest common word is the same, as in one language, share blocks.
+            common = np.where(np.bincount(at, minlength=len(words))[at] > FREQUENT * len(sizes), values, 0)
+            first = np.r_[0, np.cumsum(sizes)[:-1]]
+            strongest = np.maximum.reduceat(common, first)
+            mark = np.minimum.reduceat(np.where((common == strongest[rows]) & (common > 0), at, len(words)), first)
+            place = np.empty(len(sizes), np.int32)
+            place[order := np.argsort(mark, kind="stable")] = np.arange(len(sizes))
+            table, rows = table.take(order), place[rows]
+        lists = np.lexsort((rows, at))
+        toxic, votes = (table[c].to_numpy().astype(float) for c in ("toxic", "votes"))
+        return Examples(words, weights, np.searchsorted(at[lists], np.arange(len(words) + 1)), rows[lists], values[lists],
+                        toxic, votes, table["doc_id"].to_pylist(), self.base_rate)
+
+    def probability(self, votes: float) -> float:
+        odds = np.log(votes / (1 - votes)) if 0 < votes < 1 else np.inf * (votes - .5)
+        return round(float(1 / (1 + np.exp(-np.clip(self.slope * odds + self.shift, -500, 500)))), 9)
+
+
+_LOADED: dict[str, Examples] = {}
+
+
+def calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a logistic regression of labels on the log odds of votes."""
+    x = np.c_[np.log(votes / (1 - votes)), np.ones(len(votes))]
+    yes, found = toxic.sum(), np.array([1.0, 0.0])
+    # Labels short of 0 and 1 keep the slope finite where the votes separate them.
+    target = np.where(toxic, (yes + 1) / (yes + 2), 1 / (len(toxic) - yes + 2))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ found, -500, 500)))
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-6 * np.eye(2), x.T @ (target - p))
+        found = found + np.clip(step, -1, 1)
+        if np.abs(step).max() < 1e-9:
+            break
+    return (float(found[0]), float(found[1])) if found[0] > 0 else (1.0, 0.0)
+
+
+def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> ExampleIndex:
     """Weigh the words and index the examples of labelled documents.
 
     ``allowed`` restricts the labels that may be used.  Null labels are left
-    out; without labelled texts, every score is one half.
+    out; without labelled texts, every score is one half.  The driver gets sums
+    and, for the calibration, two numbers of some examples.
     """
     known = labels.where("toxic is not null").where(F.lit(True) if allowed is None else allowed)
     chosen = known.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    # At most MAX_EXAMPLES rows of two numbers.
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").mapInArrow(
-        _counted, "doc_id long, toxic int, words binary, counts binary").toArrow().sort_by("doc_id")
-    # Equal vectors share a row; its first document is the evidence.
-    same: dict[tuple[bytes, bytes], list] = {}
-    for doc_id, label, words, counts in zip(*(c.to_pylist() for c in sample.columns)):
-        row = same.setdefault((words, counts), [0, 0, doc_id])
-        row[0] += label
-        row[1] += 1
-    toxic, votes = (np.array([r[i] for r in same.values()], float) for i in (0, 1))
-    yes, no = toxic.sum(), (votes - toxic).sum()
+    # At most MAX_EXAMPLES rows of two numbers.  Equal vectors share a row; their first document is the evidence.
+    examples, at = stored_at(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").mapInArrow(
+        _counted, "doc_id long, toxic int, words binary, counts binary").groupBy("words", "counts").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("votes"), F.min("doc_id").alias("doc_id")), "toxicity-examples")
+    total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("votes"), F.lit(0))).first()
+    yes, no = total[0], total[1] - total[0]
+    words = examples.select("words", "votes", "toxic").mapInArrow(_word_votes, "word long, votes long, toxic long")
     if not yes or not no:
-        none = np.zeros(0)
-        return Examples(none.astype(np.uint64), none, np.zeros(1, np.int64), none.astype(np.int32), none, none, none, [],
-                        0.5 if not len(same) else float(bool(yes)))
-    rows = np.repeat(np.arange(len(same), dtype=np.int32), [len(w) // 8 for w, _ in same])
-    words, at = np.unique(np.frombuffer(b"".join(w for w, _ in same), np.uint64), return_inverse=True)
-    counts = np.frombuffer(b"".join(c for _, c in same), np.int32)
-    in_toxic, in_all = (np.bincount(at, x[rows]) for x in (toxic, votes))
-    share, other, pooled = in_toxic / yes, (in_all - in_toxic + 0.5) / no, (in_all + 0.5) / (yes + no)
-    spread = np.sqrt(np.maximum(pooled * (1 - pooled), 0) * (1 / yes + 1 / no))
+        _, words_at = stored_at(words.where("false").select("word", F.lit(0.0).alias("weight")), "toxicity-words")
+        _, at = stored_at(examples.where("false"), "toxicity-examples")
+        return ExampleIndex(at, words_at, 0.5 if not yes + no else float(bool(yes)))
+    share, other = F.col("toxic") / yes, (F.col("votes") - F.col("toxic") + 0.5) / no
+    pooled = (F.col("votes") + 0.5) / (yes + no)
+    spread = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.0)) * (1 / yes + 1 / no))
     marked = (pooled < 1) & (share >= MIN_LIFT * other) & (share - other >= MIN_ERRORS * spread)
-    weights = (np.log((yes + no) / in_all) + 1) * np.where(marked, TOXIC_WEIGHT, 1.0)
-    values = (1 + np.log(counts)) * weights[at]
-    values /= np.sqrt(np.bincount(rows, values ** 2))[rows]
-    order = np.argsort(at, kind="stable")
-    return Examples(words, weights, np.searchsorted(at[order], np.arange(len(words) + 1)), rows[order], values[order],
-                    toxic, votes, [r[2] for r in same.values()], (yes + 0.5) / (yes + no + 1))
+    weight = (F.log((yes + no) / F.col("votes")) + 1) * F.when(marked, TOXIC_WEIGHT).otherwise(1.0)
+    _, words_at = stored_at(words.groupBy("word").agg(F.sum("votes").alias("votes"), F.sum("toxic").alias("toxic")).select(
+        "word", weight.alias("weight")), "toxicity-words")
+    index = ExampleIndex(at, words_at, (yes + 0.5) / (yes + no + 1))
 
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The votes that each example gets from all others."""
+        loaded = index.load()
+        places = {doc_id: i for i, doc_id in enumerate(loaded.ids)}
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH):
+                ids, words, counts, toxic = batch.slice(start, BATCH).columns
+                vectors = [loaded.vector(np.frombuffer(w, np.uint64), np.frombuffer(c, np.int32))
+                           for w, c in zip(words.to_pylist(), counts.to_pylist())]
+                votes = []
+                for doc_id, (found, cosines) in zip(ids.to_pylist(), loaded.nearest(vectors)):
+                    others = found != places[doc_id]
+                    votes.append(loaded.votes_for(found[others], cosines[others]))
+                yield pa.RecordBatch.from_arrays([pa.array(votes), toxic], ["votes", "toxic"])
 
-def score_documents(docs: DataFrame, examples: Examples) -> DataFrame:
-    """Add ``score`` and ``evidence`` (ids of the nearest examples) to ``docs``;
-    columns of the same names are replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    tried = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATED).repartition(
+        docs.sparkSession.sparkContext.defaultParallelism).select(
+        "doc_id", "words", "counts", (2 * F.col("toxic") > F.col("votes")).alias("toxic"))
+    found = tried.mapInArrow(left_out, "votes double, toxic boolean").toArrow()
+    slope, shift = calibration(found["votes"].to_numpy(), found["toxic"].to_numpy())
+    return replace(index, slope=slope, shift=shift)
 
+
+def score_documents(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+    """Add ``score`` and ``evidence`` (ids of the nearest examples) to ``docs``;
+    columns of the same names are replaced.  Null and empty texts have no known word."""
     @F.arrow_udf("score double, evidence array<long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        examples = index.load()
         for texts in batches:
-            found = shared.value.scores(texts.to_pylist())
+            found = examples.scores(texts.to_pylist())
             yield pa.StructArray.from_arrays(
-                [pa.array([s for s, _ in found], pa.float64()),
+                [pa.array([index.probability(s) for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"])
 
     return docs.withColumn("_score", score(F.col("text").cast("binary"))).withColumns(
         {"score": F.col("_score.score"), "evidence": F.col("_score.evidence")}).drop("_score")
 
 
-def keep_clean_documents(docs: DataFrame, examples: Examples, limit: float) -> DataFrame:
+def keep_clean_documents(docs: DataFrame, examples: ExampleIndex, limit: float) -> DataFrame:
     """The rows of ``docs`` that score under ``limit``, with all their columns."""
     packed = docs.select("text", F.struct("*").alias("_row"))
     return score_documents(packed, examples).where(F.col("score") < limit).select("_row.*")
