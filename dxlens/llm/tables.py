@@ -31,6 +31,15 @@ def stored_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+def open_shared(path: str, mode: str) -> pa.NativeFile:
+    """A file of the shared storage, opened inside a task for reading (``rb``) or writing."""
+    store, name = fs.FileSystem.from_uri(path)
+    if mode == "rb":
+        return store.open_input_file(name)
+    store.create_dir(name.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(name)
+
+
 def read_shared(path: str) -> pa.Table:
     """A small Parquet folder of the shared storage, read inside a task."""
     store, name = fs.FileSystem.from_uri(path)

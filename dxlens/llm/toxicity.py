@@ -8,7 +8,7 @@ the examples vote on each other turns votes into probabilities.  Texts without a
 known word get the share of toxic examples.
 
 Spark counts and weighs the words and writes the index to the shared folder, from
-which each worker loads it.  It consists of inverted lists: an entry for each word
+which each task loads it.  It consists of inverted lists: an entry for each word
 and example.  The long lists are cut into blocks of examples, of which the greatest
 values are known, so that blocks that cannot hold a nearest example are skipped.
 The search is exact.
@@ -16,16 +16,18 @@ The search is exact.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxlens.llm.tables import read_shared, stored_at
+from dxlens.llm.tables import open_shared, read_shared, stored_at
 from dxlens.llm.words import WordHashes
+from dxlens.session import scratch_path
 
 # Labelled texts taken at most; the sample is the same in every run.
 MAX_EXAMPLES = 20_000
@@ -186,50 +188,61 @@ class ExampleIndex:
     ``slope`` and ``shift`` apply to the log odds of the votes.
     """
 
-    examples: str
-    words: str
-    base_rate: float
+    path: str
     slope: float = 1.0
     shift: float = 0.0
 
     def load(self) -> Examples:
-        """The index in this process's memory, loaded once."""
-        if self.examples not in _LOADED:
-            _LOADED.clear()
-            _LOADED[self.examples] = self._read()
-        return _LOADED[self.examples]
-
-    def _read(self) -> Examples:
-        table = read_shared(self.words)
-        words, weights = (table[c].to_numpy() for c in ("word", "weight"))
-        order = np.argsort(words.view(np.uint64))
-        words, weights = words.view(np.uint64)[order], weights[order]
-        table = read_shared(self.examples).sort_by("doc_id")
-        sizes = np.array([len(w) // 8 for w in table["words"].to_pylist()], np.int64)
-        rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        at = np.searchsorted(words, np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)).astype(np.int32)
-        values = (1 + np.log(np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32))) * weights[at]
-        if len(sizes):
-            values /= np.sqrt(np.bincount(rows, values ** 2))[rows]
-            # Texts whose strongest common word is the same, as in one language, share blocks.
-            common = np.where(np.bincount(at, minlength=len(words))[at] > FREQUENT * len(sizes), values, 0)
-            first = np.r_[0, np.cumsum(sizes)[:-1]]
-            strongest = np.maximum.reduceat(common, first)
-            mark = np.minimum.reduceat(np.where((common == strongest[rows]) & (common > 0), at, len(words)), first)
-            place = np.empty(len(sizes), np.int32)
-            place[order := np.argsort(mark, kind="stable")] = np.arange(len(sizes))
-            table, rows = table.take(order), place[rows]
-        lists = np.lexsort((rows, at))
-        toxic, votes = (table[c].to_numpy().astype(float) for c in ("toxic", "votes"))
-        return Examples(words, weights, np.searchsorted(at[lists], np.arange(len(words) + 1)), rows[lists], values[lists],
-                        toxic, votes, table["doc_id"].to_pylist(), self.base_rate)
+        """The index in memory, for as long as a task needs it."""
+        with open_shared(f"{self.path}/index", "rb") as file:
+            return pickle.load(file)
 
     def probability(self, votes: float) -> float:
         odds = np.log(votes / (1 - votes)) if 0 < votes < 1 else np.inf * (votes - .5)
         return round(float(1 / (1 + np.exp(-np.clip(self.slope * odds + self.shift, -500, 500)))), 9)
 
 
-_LOADED: dict[str, Examples] = {}
+def _assembled(examples: str, words: str, base_rate: float) -> Examples:
+    """The index from the stored examples and weighted words, a bounded number of each."""
+    table = read_shared(words)
+    known, weights = table["word"].to_numpy().view(np.uint64), table["weight"].to_numpy()
+    order = np.argsort(known)
+    known, weights = known[order], weights[order]
+    table = read_shared(examples).sort_by("doc_id")
+    sizes = np.array([len(w) // 8 for w in table["words"].to_pylist()], np.int64)
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    at = np.searchsorted(known, np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)).astype(np.int32)
+    values = (1 + np.log(np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32))) * weights[at]
+    if len(sizes):
+        values /= np.sqrt(np.bincount(rows, values ** 2))[rows]
+        # Texts whose strongest common word is the same, as in one language, share blocks.
+        common = np.where(np.bincount(at, minlength=len(known))[at] > FREQUENT * len(sizes), values, 0)
+        first = np.r_[0, np.cumsum(sizes)[:-1]]
+        strongest = np.maximum.reduceat(common, first)
+        mark = np.minimum.reduceat(np.where((common == strongest[rows]) & (common > 0), at, len(known)), first)
+        order, place = np.argsort(mark, kind="stable"), np.empty(len(sizes), np.int32)
+        place[order] = np.arange(len(sizes))
+        table, rows = table.take(order), place[rows]
+    lists = np.argsort(at, kind="stable")
+    starts = np.searchsorted(at[lists], np.arange(len(known) + 1))
+    toxic, votes = (table[c].to_numpy().astype(float) for c in ("toxic", "votes"))
+    return Examples(known, weights, starts, rows[lists],
+                    values[lists].astype(np.float32), toxic, votes, table["doc_id"].to_pylist(), base_rate)
+
+
+def _written(spark: SparkSession, examples: str, words: str, base_rate: float) -> ExampleIndex:
+    """Assemble the index in one task and write it beside its parts."""
+    path = scratch_path(spark, "toxicity-index")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A repeated attempt replaces the file as a whole.
+            with open_shared(f"{path}/index", "wb") as file:
+                pickle.dump(_assembled(examples, words, base_rate), file, protocol=5)
+            yield batch
+
+    spark.range(1).coalesce(1).mapInArrow(write, "id long").collect()
+    return ExampleIndex(path)
 
 
 def calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -254,6 +267,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None =
     out; without labelled texts, every score is one half.  The driver gets sums
     and, for the calibration, two numbers of some examples.
     """
+    spark = docs.sparkSession
     known = labels.where("toxic is not null").where(F.lit(True) if allowed is None else allowed)
     chosen = known.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
@@ -268,7 +282,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None =
     if not yes or not no:
         _, words_at = stored_at(words.where("false").select("word", F.lit(0.0).alias("weight")), "toxicity-words")
         _, at = stored_at(examples.where("false"), "toxicity-examples")
-        return ExampleIndex(at, words_at, 0.5 if not yes + no else float(bool(yes)))
+        return _written(spark, at, words_at, 0.5 if not yes + no else float(bool(yes)))
     share, other = F.col("toxic") / yes, (F.col("votes") - F.col("toxic") + 0.5) / no
     pooled = (F.col("votes") + 0.5) / (yes + no)
     spread = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.0)) * (1 / yes + 1 / no))
@@ -276,7 +290,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None =
     weight = (F.log((yes + no) / F.col("votes")) + 1) * F.when(marked, TOXIC_WEIGHT).otherwise(1.0)
     _, words_at = stored_at(words.groupBy("word").agg(F.sum("votes").alias("votes"), F.sum("toxic").alias("toxic")).select(
         "word", weight.alias("weight")), "toxicity-words")
-    index = ExampleIndex(at, words_at, (yes + 0.5) / (yes + no + 1))
+    index = _written(spark, at, words_at, (yes + 0.5) / (yes + no + 1))
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The votes that each example gets from all others."""
@@ -294,7 +308,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, allowed: Column | None =
                 yield pa.RecordBatch.from_arrays([pa.array(votes), toxic], ["votes", "toxic"])
 
     tried = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATED).repartition(
-        docs.sparkSession.sparkContext.defaultParallelism).select(
+        spark.sparkContext.defaultParallelism).select(
         "doc_id", "words", "counts", (2 * F.col("toxic") > F.col("votes")).alias("toxic"))
     found = tried.mapInArrow(left_out, "votes double, toxic boolean").toArrow()
     slope, shift = calibration(found["votes"].to_numpy(), found["toxic"].to_numpy())
