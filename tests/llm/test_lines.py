@@ -1,11 +1,13 @@
 """Shared lines against a plain count, with keys that go on over many tasks."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 
-from dxlens.llm import lines
+from dxlens.llm import lines, queries
+from tests.conftest import data_dir
 
 BLANKS = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -57,3 +59,11 @@ def test_repeated_rows_count_once(spark):
 
 def test_no_documents(spark):
     assert lines.drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_digests_over_a_whole_table(spark):
+    folder = data_dir("odd")
+    given = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    expected = sorted((r.doc_id, n, dropped, hashlib.sha256(text.encode()).hexdigest()) for r, (text, n, dropped) in zip(
+        given, without_shared([r.text for r in given], 10)))
+    assert sorted(map(tuple, queries.documents_without_shared_lines(spark, folder).collect())) == expected
