@@ -4,9 +4,12 @@ Five counts describe a text: words, code points in words, symbols, repeated
 lines and words in repeated three-word windows.  Fixed base rules reject
 texts that are too short or mostly repeat themselves.  All other cutoffs are
 learnt: per language and source, quantile sketches of four ratios give the
-middle half of the texts, and a text far above it is rejected.  Sketches
-merge, so groups with few texts use the sketch of their language, and
-languages with few texts that of the whole corpus.
+middle half of the texts, and a text far above it is rejected.
+
+A sketch counts texts in bins of equal relative width.  Sketches merge by adding
+their counts, without random choices, so verdicts are the same in every run.
+The quartiles of a group lean on those of its language, and these on the whole
+corpus, the more the fewer texts there are.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,8 +26,10 @@ from dxlens.llm.tables import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A group needs this many texts for cutoffs of its own.
-MIN_GROUP = 100
+# Relative width of a sketch's bins: quartiles are exact to half of it.
+BIN_WIDTH = 0.02
+# Texts that the quartiles of the language or corpus count for in a smaller group.
+PRIOR_TEXTS = 25
 # How many interquartile ranges above the third quartile a ratio may lie.
 FENCE = 4.0
 # Ratio -> least distance between third quartile and cutoff, so that groups
@@ -90,30 +95,45 @@ def _ratios(measured: DataFrame) -> dict:
             "chars_per_word": F.col("word_chars") / words}
 
 
+def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
+    """``n, low, high`` of each ratio per ``keys``: the texts in its merged
+    sketches and their first and third quartile."""
+    merged = sketches.groupBy(*keys, "ratio", "bin").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "ratio")
+    value = F.when(F.col("bin").isNull(), 0.0).otherwise(F.exp((F.col("bin") + 0.5) * BIN_WIDTH))
+    # A group has as many rows as its sketch has bins.
+    counted = merged.select(
+        *keys, "ratio", value.alias("value"), F.sum("n").over(group).alias("all"),
+        F.sum("n").over(group.orderBy(F.col("bin").asc_nulls_first())).alias("upto"))
+    return counted.groupBy(*keys, "ratio").agg(F.first("all").alias("n"), *[
+        F.min(F.when(F.col("upto") >= F.col("all") * share, F.col("value"))).alias(name)
+        for name, share in (("low", 0.25), ("high", 0.75))])
+
+
 def cutoffs(measured: DataFrame) -> DataFrame:
     """One row per language and source with the highest accepted ratios.
 
     Texts that fail the base rules don't shape the cutoffs.
     """
-    groups = measured.where(~F.col("base_failed")).withColumns(_ratios(measured)).groupBy(
-        "lang", "source").agg(F.count("*").alias("n"),
-                              *[F.kll_sketch_agg_double(r).alias(r) for r in RATIOS])
-    groups = stored(groups, "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATIOS]]
-    languages = groups.groupBy("lang").agg(*merged)
-    corpus = groups.agg(*merged)
-    g, l, c = groups.alias("g"), languages.alias("l"), corpus.alias("c")
-    joined = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(c))
-
-    def limit(ratio: str, margin: float):
-        sketch = (F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{ratio}"))
-                  .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{ratio}"))
-                  .otherwise(F.col(f"c.{ratio}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(FENCE * (high - low), F.lit(margin))).alias(f"max_{ratio}")
-
-    return stored(joined.select("g.lang", "g.source", *[limit(r, m) for r, m in RATIOS.items()]),
-                  "quality-cutoffs")
+    ratios = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("ratio"), F.when(value > 0, F.floor(F.log(value) / BIN_WIDTH)).alias("bin"))
+        for name, value in _ratios(measured).items()]))
+    sketches = stored(measured.where(~F.col("base_failed")).select("lang", "source", ratios.alias("r")).groupBy(
+        "lang", "source", "r.ratio", "r.bin").agg(F.count("*").alias("n")), "quality-sketches")
+    g, l = _quartiles(sketches, "lang", "source").alias("g"), _quartiles(sketches, "lang").alias("l")
+    joined = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang")) & (F.col("g.ratio") == F.col("l.ratio"))).join(
+        _quartiles(sketches).alias("c"), F.col("g.ratio") == F.col("c.ratio"))
+
+    def leaning(level: str, quartile: str, wider):
+        n = F.col(f"{level}.n")
+        return (n * F.col(f"{level}.{quartile}") + PRIOR_TEXTS * wider) / (n + PRIOR_TEXTS)
+
+    low, high = (leaning("g", q, leaning("l", q, F.col(f"c.{q}"))) for q in ("low", "high"))
+    margin = F.element_at(F.create_map(*[F.lit(x) for r in RATIOS.items() for x in r]), F.col("g.ratio"))
+    limits = joined.select("g.lang", "g.source", "g.ratio", (
+        high + F.greatest(FENCE * (high - low), margin)).alias("limit"))
+    return stored(limits.groupBy("lang", "source").agg(*[
+        F.max(F.when(F.col("ratio") == r, F.col("limit"))).alias(f"max_{r}") for r in RATIOS]), "quality-cutoffs")
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
