@@ -120,14 +120,15 @@ def _rounded(rated: DataFrame, key: str) -> DataFrame:
 
     A running sum over a whole source would put it into one task.  Documents
     fall into 1,024 classes of the hand-out order first; only class totals are
-    summed per source, and each class is summed by itself.
+    summed per source, and each class is summed by itself.  Documents with a whole
+    rate take no turn and are spread over the classes.
     """
     whole = F.floor(F.col("rate") + 1e-9).cast("long")
     part = F.greatest(F.col("rate") - whole, F.lit(0.0))
     luck = (F.shiftrightunsigned(F.xxhash64(key, "size"), 11) + 1) / F.lit(float(2 ** 53))
     d = (rated.withColumn("copies", whole)
          .withColumn("turn", F.when(part > 1e-9, luck / (luck + part)))
-         .withColumn("class", F.floor(F.col("turn") * 1024).cast("int")))
+         .withColumn("class", F.floor(F.coalesce("turn", luck) * 1024).cast("int")))
     base = d.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("base"))
     classes = d.where("turn is not null").groupBy("source", "class").agg(F.sum("size").alias("sum"))
     before = Window.partitionBy("source").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
@@ -136,8 +137,9 @@ def _rounded(rated: DataFrame, key: str) -> DataFrame:
         "c.source", "c.class", (F.col("b.base") + F.col("c.before")).alias("start"))
     inside = Window.partitionBy("source", "class").orderBy("turn", key).rowsBetween(
         Window.unboundedPreceding, -1)
-    d = d.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    more = F.col("s.start") + F.col("d.within") + F.col("d.size") / 2 <= F.col("d.target")
+    waiting = F.when(F.col("turn").isNotNull(), F.col("size"))
+    d = d.withColumn("within", F.coalesce(F.sum(waiting).over(inside), F.lit(0)))
+    more = F.col("d.turn").isNotNull() & (F.col("s.start") + F.col("d.within") + F.col("d.size") / 2 <= F.col("d.target"))
     return d.alias("d").join(starts.alias("s"), _same_source("d", "s")
                              & (F.col("d.class") == F.col("s.class")), "left").select(
         f"d.{key}", "d.source", "d.size", "d.source_size", "d.target",
@@ -191,9 +193,14 @@ def mix_sizes(sizes: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row left out, kept or repeated as the mix asks."""
-    copies = mix_sizes(sized(docs.dropDuplicates(["doc_id"])))
-    taken = copies.where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    return docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """``docs`` with each row left out, kept or repeated as the mix asks.
+
+    Rows with the same ``doc_id`` share one decision, made for the smallest source
+    and size among them; rows without one are left out.  Further columns of any
+    name stay as they are.
+    """
+    sizes = sized(docs.select("doc_id", "source", "text")).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min(F.struct("source", "size")).alias("s")).select("doc_id", "s.source", "s.size")
+    taken = mix_sizes(sizes).where("copies > 0").select("doc_id", "copies")
+    return docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
