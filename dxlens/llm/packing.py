@@ -10,7 +10,8 @@ are rounded down, what is left over is packed greedily, and documents take
 their places in the patterns by their rank within their length.
 
 The program sees lengths in steps of ``capacity / 256``, so it never has more
-than 256 rows, however many documents there are.
+than 256 rows, however many documents there are.  Short pieces of one length go
+into it as bundles, so that rounding costs a bundle less than a step.
 """
 
 from __future__ import annotations
@@ -202,6 +203,27 @@ def _places(plan: list[tuple[dict[int, int], int]]) -> Iterator[tuple[int, int,
         first += repeats
 
 
+def bundled(lengths: dict[int, int], capacity: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """``length, from_rank, to_rank, bundle, size, first``: which ranks of a length
+    share bundles of ``bundle`` pieces, their size in steps, and the number of the
+    first one among all bundles of that size.
+
+    A bundle takes up to a quarter of a sequence; what is left of a length is a
+    smaller bundle.
+    """
+    step = capacity // STEPS or 1
+    numbers: dict[int, int] = {}
+    for length, count in sorted(lengths.items()):
+        most = max(1, min(step, capacity // 4 // length))
+        whole = count - count % most
+        for start, stop, bundle in ((0, whole, most), (whole, count, count - whole)):
+            if start < stop:
+                size = -(-length * bundle // step)
+                first = numbers.get(size, 0)
+                numbers[size] = first + (stop - start) // bundle
+                yield length, start, stop, bundle, size, first
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset``.
@@ -212,24 +234,27 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     """
     spark = docs.sparkSession
     cut = docs.select("doc_id", _cut(tokenizer, capacity)("text").alias("t"))
-    step = capacity // STEPS or 1
     pieces = stored(cut.select("doc_id", "t.doc_tokens", F.explode("t.pieces").alias("p")).select(
-        "doc_id", "p.start", "p.length", "p.ids_crc32", "doc_tokens",
-        F.ceil(F.col("p.length") / step).cast("int").alias("size")), "packing-pieces")
-    # At most one row per step of length.
-    demand = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
-    places = spark.createDataFrame(
-        list(_places(cutting_patterns(demand, capacity // step))),
-        "size int, from_rank long, to_rank long, each long, first long")
+        "doc_id", "p.start", "p.length", "p.ids_crc32", "doc_tokens"), "packing-pieces")
+    # At most one row per length.
+    bundles = list(bundled({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity))
+    demand: dict[int, int] = {}
+    for _, start, stop, bundle, size, _ in bundles:
+        demand[size] = demand.get(size, 0) + (stop - start) // bundle
+    places = list(_places(cutting_patterns(demand, capacity // (capacity // STEPS or 1))))
     ranked = ordered_offsets(
         pieces.withColumn("turn", F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 20))),
-        ["size"], "turn", [F.col("turn"), F.col("doc_id"), F.col("start")], name="rank")
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank").rowsBetween(
+        ["length"], "turn", [F.col("turn"), F.col("doc_id"), F.col("start")], name="rank")
+    # Both tables have a bounded number of rows: patterns are as few as sizes.
+    numbered = ranked.join(F.broadcast(spark.createDataFrame(
+        bundles, "length long, from_rank long, to_rank long, bundle long, size int, first long")), "length").where(
+        "rank >= from_rank and rank < to_rank").withColumn("number", F.col("first") + F.floor(
+            (F.col("rank") - F.col("from_rank")) / F.col("bundle"))).drop("from_rank", "to_rank", "bundle", "first")
+    placed = numbered.join(F.broadcast(spark.createDataFrame(
+        places, "size int, from_rank long, to_rank long, each long, first long")), "size").where(
+        "number >= from_rank and number < to_rank").withColumn("sequence_id", (F.col("first") + F.floor(
+            (F.col("number") - F.col("from_rank")) / F.col("each"))).cast("long"))
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank").rowsBetween(
         Window.unboundedPreceding, -1)
-    place = F.floor((F.col("rank") - F.col("from_rank")) / F.col("each"))
-    # ``places`` has a bounded number of rows: patterns are as few as lengths.
-    return ranked.join(F.broadcast(places), "size").where(
-        "rank >= from_rank and rank < to_rank").withColumn(
-        "sequence_id", (F.col("first") + place).cast("long")).withColumn(
-        "offset", F.coalesce(F.sum("length").over(inside), F.lit(0)).cast("long")).select(
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0)).cast("long")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
