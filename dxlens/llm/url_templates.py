@@ -4,7 +4,8 @@ Paths become templates level by level.  A segment whose share of bad pages
 differs from the level's in a significance test is a branch of its own, however
 many siblings it has.  The others are tested again with their runs of digits
 written as ``*``, and what still does not differ merges into one branch ``*``.  A
-template is rejected when its labelled pages are mostly bad; the share is
+template grows as long as its labelled pages could still hold a branch that
+differs; all that lies below it is one last ``*``.  A template is rejected when its labelled pages are mostly bad; the share is
 smoothed towards that of all pages, so a few labels don't decide.  Explicit
 rules override templates.
 """
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from dxlens.llm.tables import stored
 
-# Levels with branches of their own; everything below them is one segment.
-LEVELS = 4
 # Standard errors between a branch and its level that keep it apart.
 DIFFERENT = 3.0
 # Labelled pages that the overall share counts for, and the least share of good pages.
@@ -40,8 +39,8 @@ def with_address(pages: DataFrame) -> DataFrame:
 
 
 def segments(path: Column) -> Column:
-    """The first levels of a path."""
-    return F.slice(F.split(path, "/", LEVELS + 1), 2, LEVELS)
+    """The parts of a path; an empty path has none."""
+    return F.when(path != "", F.split(F.substr(path, F.lit(2)), "/")).otherwise(F.array().cast("array<string>"))
 
 
 def _keys(a: str, b: str, names: Sequence[str]) -> Column:
@@ -81,19 +80,38 @@ def _named(tree: DataFrame, branches: DataFrame, other: Column) -> DataFrame:
         "part", F.when(F.col("part").isNull() | F.col("own"), F.col("part")).otherwise(other)).drop("own")
 
 
+def _opened(tree: DataFrame) -> DataFrame:
+    """``tree`` with ``part``, the next segment of paths whose template may branch.
+
+    The most that a part can differ is to hold all bad pages and no other, or
+    the reverse.  Where even that would not count, the template is complete.
+    """
+    below = F.size("rest") > 0
+    share = (F.col("bad") + 1) / (F.col("labelled") + 2)
+    most = F.greatest(-F.col("bad") * F.log(share), -(F.col("labelled") - F.col("bad")) * F.log(1 - share))
+    grows = tree.where(below).groupBy("host", "template").agg(
+        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).select(
+        "host", "template", (2 * most >= DIFFERENT ** 2).alias("grows"))
+    return tree.join(grows, ["host", "template"], "left").withColumns({
+        "template": F.when(below & ~F.col("grows"), F.concat("template", F.lit("/*"))).otherwise(F.col("template")),
+        "part": F.when(F.col("grows"), F.get("rest", F.lit(0))),
+        "rest": F.when(below & F.col("grows"), F.slice("rest", F.lit(2), F.size("rest"))).otherwise(
+            F.array().cast("array<string>"))}).drop("grows")
+
+
 def learn_templates(labelled: DataFrame) -> DataFrame:
     """``host, segments, template, labelled, purity, rejected`` for each shape of
     path in ``labelled`` (``host, path, bad``; ``bad`` is null without a label)."""
     shapes = stored(labelled.groupBy("host", segments(F.col("path")).alias("segments")).agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"),
         F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad")), "url-shapes")
-    tree = shapes.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        tree = tree.withColumn("part", F.get("segments", F.lit(level)))
+    tree = stored(_opened(shapes.withColumn("template", F.lit("")).withColumn("rest", F.col("segments"))), "url-tree")
+    while tree.where("part is not null").take(1):
         tree = stored(_named(tree, _branches(tree, False), F.regexp_replace(
             "part", r"[^/]*[0-9][^/.]*", "*")), "url-tree")
         tree = stored(_named(tree, _branches(tree, True), F.lit("*")).withColumn(
             "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "part"), F.lit("")))), "url-tree")
+        tree = stored(_opened(tree.drop("part")), "url-tree")
     overall = shapes.agg(((F.sum("labelled") - F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("good"))
     judged = tree.groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).join(F.broadcast(overall))
@@ -124,17 +142,15 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     """``pages`` with ``host, path, rule, template, purity, verdict``.
 
     ``labels`` has one row per labelled url: ``url, bad``.  Repeated urls count
-    as often as they occur.
+    as often as they occur.  Columns of ``pages`` with the added names are replaced.
     """
-    addressed = with_address(pages)
     # Pages without a label give the tree their paths.
     learnt = learn_templates(with_address(labels).select("host", "path", "bad").union(
-        addressed.select("host", "path", F.lit(None).cast("boolean"))))
-    known = learnt.select(F.col("host").alias("_host"), F.col("segments").alias("_segments"),
-                          F.col("template"), F.col("purity"), F.col("rejected").alias("_rejected"))
+        with_address(pages).select("host", "path", F.lit(None).cast("boolean"))))
     rule, verdict = fitting_rule(rules)
-    kept = [c for c in addressed.columns if c not in ("template", "purity", "rule", "verdict")]
-    return addressed.select(*kept, segments(F.col("path")).alias("_shape")).join(
-        known, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_segments")), "left").select(
-        *kept, rule.alias("rule"), "template", "purity", F.coalesce(verdict, F.when(
-            F.col("_rejected"), "block").otherwise("allow")).alias("verdict"))
+    added = ("host", "path", "rule", "template", "purity", "verdict")
+    page = F.struct(*[c for c in pages.columns if c not in added]).alias("page")
+    return with_address(pages.select("url", page)).withColumn("segments", segments(F.col("path"))).join(
+        learnt, ["host", "segments"], "left").select(
+        "page.*", "host", "path", rule.alias("rule"), "template", "purity", F.coalesce(verdict, F.when(
+            F.col("rejected"), "block").otherwise("allow")).alias("verdict"))

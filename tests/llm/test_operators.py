@@ -124,6 +124,19 @@ def test_packing_holds_every_token_once(docs, texts, tmp_path):
     assert max(fill.values()) <= 256 and sum(fill.values()) > 0.97 * 256 * len(fill)
 
 
+def test_short_pieces_fill_sequences():
+    for lengths in ({9: 20_000}, {1: 5000}, {n: 37 * n for n in range(1, 400)}, {70: 3, 2048: 2}):
+        ranks, demand, tokens = Counter(), Counter(), 0
+        for length, start, stop, bundle, size, first in packing.bundled(lengths, 2048):
+            assert start == ranks[length] and first == demand[size] and length * bundle <= 8 * size
+            ranks[length] = stop
+            demand[size] += (stop - start) // bundle
+            tokens += length * (stop - start)
+        assert ranks == lengths
+        sequences = sum(repeats for _, repeats in packing.cutting_patterns(demand, 256))
+        assert sequences <= tokens / 2048 / 0.95 + 1
+
+
 def test_cutting_patterns_cover_the_demand():
     rng = random.Random(2)
     demand = Counter(min(64, int(rng.lognormvariate(2.5, 1)) + 1) for _ in range(5000))
@@ -152,6 +165,22 @@ def test_quality_rejects_what_differs_from_its_source(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(300) if i % 10}
 
 
+def test_quality_cutoffs(spark):
+    from pyspark.sql import functions as F
+    measured = spark.range(40_000).select(
+        F.when(F.col("id") % 10 > 0, "en").alias("lang"), F.when(F.col("id") % 1000 == 1, "few").otherwise("s").alias("source"),
+        F.lit(False).alias("base_failed"), F.lit(100).alias("n_words"), F.lit(0).alias("n_symbols"), F.lit(10).alias("n_lines"),
+        F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"), (200 + F.col("id") % 977).alias("word_chars"))
+    limits = quality.cutoffs(measured).collect()
+    assert len(limits) == 3
+    # Quartiles of 2 to 11.76 characters a word.
+    low, high = 4.44, 9.32
+    for r in limits:
+        assert r.max_chars_per_word == pytest.approx(high + quality.FENCE * (high - low), rel=.2 if r.source == "few" else .05)
+        assert (r.max_symbols_per_word, r.max_repeated_line_share) == (0.1, 0.2)
+    assert sorted(map(str, quality.cutoffs(measured.repartition(7)).collect())) == sorted(map(str, limits))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     rows = [(i, words(rng, 40) + (" Grubby!" if i % 5 == 0 else ""), "en", "s", 0) for i in range(600)] + [(999, None, None, None, 0)]
@@ -210,6 +239,15 @@ def test_mix_reaches_targets(spark):
     assert all(taken[s] == pytest.approx(target[s], abs=20) for s in size)
 
 
+def test_mixed_documents_keep_their_columns(spark):
+    rng = random.Random(9)
+    rows = [(i % 90, words(rng, 30 + i % 7), "en", "ab"[i % 2], i) for i in range(100)] + [(None, "x", "en", "a", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumnsRenamed({"lang": "_copy", "n_chars": "copies"})
+    first, again = (Counter(mixing.mix_documents(d).collect()) for d in (docs, docs.repartition(5)))
+    assert first == again and mixing.mix_documents(docs).columns == docs.columns
+    assert set(first.values()) <= {1, 2} and {r["copies"] for r in first} <= set(range(100))
+
+
 def test_katz_probabilities_add_up(spark, docs, texts):
     from pyspark.sql import functions as F
     scored = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
@@ -295,6 +333,19 @@ def test_chat_round_trip(spark):
     assert digest[0].loss_chars == len(learnt) and digest[0].n_turns == len(rows) / 3
 
 
+def test_bad_section_on_a_deep_level(spark):
+    # Made-up addresses with word names; one section on the fifth level is bad.
+    rows = [(i, f"http://a.net/b/c/d/e/{'spam' if i % 4 == 0 else 'part' + 'xyz'[i % 4 - 1]}/w{'abcdefghij'[i // 4 % 10]}{i}")
+            for i in range(400)]
+    pages = spark.createDataFrame([(*r, "kept", i) for i, r in enumerate(rows)], "page_id long, url string, _shape string, segments int")
+    labels = spark.createDataFrame([(u, i % 4 == 0) for i, u in rows[:200]], "url string, bad boolean")
+    judged = url_templates.judge_urls(pages, labels, [])
+    assert judged.columns[:4] == pages.columns
+    found = judged.collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(0, 400, 4))
+    assert all((r["_shape"], r["segments"]) == ("kept", r.page_id) for r in found)
+
+
 def test_url_templates_and_rules(spark):
     rows = [(i, f"https://Ok.example.net/{'spam' if i % 2 else 'news'}/{i}") for i in range(200)]
     rows += [(900, None), (901, "no address"), (902, "http://a.org/x?y"), (903, "http://example.org/es/1#z")]
