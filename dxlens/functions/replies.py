@@ -101,3 +101,9 @@ def variant_array_size(v: Column, path: str, missing: int | None = 0) -> Column:
     if missing is None:
         return size
     return F.when(node.isNull(), F.lit(missing).cast("bigint")).otherwise(size.cast("bigint"))
+
+
+def evidence_date(item: Column) -> Column:
+    """Date of an evidence item when it is a real date written as YYYY-MM-DD, else NULL."""
+    date = variant_string(item, "$.date")
+    return F.when(date.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), date.try_cast("date"))

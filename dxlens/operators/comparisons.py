@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dxlens.functions.codes import explicit_codes
-from dxlens.functions.replies import variant_string
+from dxlens.functions.replies import evidence_date, variant_string
 from dxlens.functions.scores import half_up_ratio
 from dxlens.operators.replies import derived_fence
 
@@ -129,7 +129,7 @@ def f1_confidence(metrics: DataFrame) -> DataFrame:
         F.when(many, F.least(F.lit(1.0), F.col("micro_f1") + margin)).alias("high"))
 
 
-def _metered(log: DataFrame, usage: DataFrame, *labels: str) -> DataFrame:
+def metered(log: DataFrame, usage: DataFrame, *labels: str) -> DataFrame:
     """One row per logged request with its usage; repeated lines count once."""
     return log.select("request_id", *labels).dropDuplicates(["request_id"]).join(
         usage.dropDuplicates(["request_id"]), "request_id", "left")
@@ -142,7 +142,7 @@ def experiment_cost(log: DataFrame, usage: DataFrame, prices: DataFrame, experim
     Failed attempts count too.  The cost is NULL for a model without a price.
     """
     tokens = ("prompt_tokens", "completion_tokens")
-    used = _metered(log, usage, "experiment_id").groupBy("experiment_id").agg(
+    used = metered(log, usage, "experiment_id").groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("prompt_tokens").isNull() | F.col("completion_tokens").isNull()).alias("unmetered"),
         *[F.sum(c).alias(c) for c in tokens])
@@ -157,6 +157,41 @@ def experiment_cost(log: DataFrame, usage: DataFrame, prices: DataFrame, experim
             .alias("cost_per_match"))
 
 
+def cascade_route(log: DataFrame, codes: DataFrame, first: str, second: str) -> DataFrame:
+    """Each group that ``first`` was asked about, whether it must be asked again
+    of ``second`` because it got no code, and whether that gave one."""
+    key = ["patient_id", "batch_group_range"]
+
+    def coded(experiment_id: str, name: str) -> DataFrame:
+        return codes.where(F.col("experiment_id") == experiment_id).select(*key).distinct().withColumn(name, F.lit(True))
+
+    asked = log.where(F.col("experiment_id") == first).select(
+        F.col("member_id").alias("patient_id"), "batch_group_range").distinct()
+    escalated = F.col("by_first").isNull()
+    return asked.join(coded(first, "by_first"), key, "left").join(coded(second, "by_second"), key, "left").select(
+        *key, escalated.alias("escalated"), (escalated & F.col("by_second").isNotNull()).alias("rescued"))
+
+
+def on_route(rows: DataFrame, route: DataFrame, first: str, second: str) -> DataFrame:
+    """Rows of ``first``, and those of ``second`` for escalated groups."""
+    return rows.join(route, ["patient_id", "batch_group_range"]).where(
+        (F.col("experiment_id") == first) | F.col("escalated") & (F.col("experiment_id") == second))
+
+
+def cascade_cost(requests: DataFrame, prices: DataFrame, experiments: DataFrame, first: str, second: str) -> DataFrame:
+    """One row with the cost of metered ``requests``, each at its own model's
+    prices; NULL when either model has none."""
+    used = requests.groupBy("experiment_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("prompt_tokens", "completion_tokens")])
+    models = sorted({first, second})
+    priced = experiments.where(F.col("experiment_id").isin(models)).select("experiment_id", "model_name") \
+        .join(prices, "model_name").join(used, "experiment_id", "left") \
+        .fillna(0, ["prompt_tokens", "completion_tokens"])
+    cost = F.sum(F.col("prompt_tokens") * F.col("prompt_price")
+                 + F.col("completion_tokens") * F.col("completion_price")) / 1_000_000
+    return priced.agg(F.when(F.count(F.lit(1)) == len(models), cost).alias("cost"))
+
+
 def response_times(log: DataFrame, usage: DataFrame) -> DataFrame:
     """Exact percentiles of request durations per experiment and outcome.
 
@@ -164,7 +199,7 @@ def response_times(log: DataFrame, usage: DataFrame) -> DataFrame:
     finds the percentiles sees at most one row per value up to the time limit.
     """
     key = ["experiment_id", "status"]
-    values = _metered(log, usage, *key).groupBy(*key, "response_ms").agg(F.count(F.lit(1)).alias("n"))
+    values = metered(log, usage, *key).groupBy(*key, "response_ms").agg(F.count(F.lit(1)).alias("n"))
     ms, timed = F.col("response_ms"), F.when(F.col("response_ms").isNotNull(), F.col("n"))
     group = Window.partitionBy(*key)
     ranked = values.withColumn("timed", F.coalesce(F.sum(timed).over(group), F.lit(0).cast("long"))) \
@@ -216,11 +251,10 @@ def evidence_dates(codes: DataFrame, groups: DataFrame) -> DataFrame:
     items = codes.select(*key, "icd10_code_normalized", "code_index", F.try_variant_get(
         F.try_parse_json("evidence_json"), "$", "array<variant>").alias("items")).select(
         *key, "icd10_code_normalized", "code_index", F.posexplode("items").alias("at", "item"))
-    date = variant_string(F.col("item"), "$.date")
     cited = items.select(
         *key, "icd10_code_normalized", "code_index", F.col("at").cast("long").alias("evidence_index"),
         variant_string(F.col("item"), "$.evidence_id").alias("evidence_id"),
-        F.when(date.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), date.try_cast("date")).alias("evidence_date"))
+        evidence_date(F.col("item")).alias("evidence_date"))
     sent = groups.groupBy(*key).agg(F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"))
     day = F.col("evidence_date")
     return cited.join(sent, key, "left").withColumn("within_dates", F.when(

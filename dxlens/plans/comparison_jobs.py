@@ -20,6 +20,8 @@ from dxlens.sources.tables import (
 )
 
 CONSENSUS_ID = "consensus"
+CASCADE_ID = "cascade"
+CASCADE_NAME = "Strong model only where the cheap one finds no code"
 
 
 def _store(spark: SparkSession, job: str) -> ResultStore:
@@ -31,6 +33,22 @@ def _listed(rows: DataFrame, experiments: DataFrame) -> DataFrame:
     return rows.join(experiments.select("experiment_id"), "experiment_id", "left_semi")
 
 
+def _score_as_experiment(spark: SparkSession, tables_dir: str, sets: DataFrame, experiment_id: str,
+                         name: str) -> tuple[DataFrame, DataFrame]:
+    """Score code sets as experiment ``experiment_id`` and add its matches, record
+    scores and summary to those of the scored history, where other rows stay."""
+    truth = prepare.stage_ground_truth(read_expected_codes(spark, tables_dir))
+    own = [experiment_id]
+    with _store(spark, "history").change() as change:
+        matches = change.write(evaluate.code_matches(sets, truth), "eval_code_matches", own)
+        metrics = change.write(evaluate.record_metrics(matches), "eval_metrics_per_record", own)
+        summary = change.write(evaluate.experiment_summary(metrics).select(
+            "experiment_id", F.lit(name).alias("experiment_name"),
+            *evaluate.SUMMARY_COLUMNS[1:], F.current_timestamp().alias("evaluated_at")),
+            "eval_experiment_summary", own)
+    return metrics, summary
+
+
 def category_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record scores that credit codes of the right category."""
     return comparisons.category_matches(jobs.code_matches_job(spark, tables_dir))
@@ -51,19 +69,42 @@ def consensus_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     sets = _store(spark, "consensus").write(jobs.collect_code_sets_job(spark, tables_dir), "code_sets")
     votes = _store(spark, "consensus").write(comparisons.consensus_sets(sets, CONSENSUS_ID), "votes")
 
-    truth = prepare.stage_ground_truth(read_expected_codes(spark, tables_dir))
-    with _store(spark, "history").change() as change:
-        matches = change.write(evaluate.code_matches(votes.drop("voters"), truth), "eval_code_matches", [CONSENSUS_ID])
-        metrics = change.write(evaluate.record_metrics(matches), "eval_metrics_per_record", [CONSENSUS_ID])
-        change.write(evaluate.experiment_summary(metrics).select(
-            "experiment_id", F.lit("Majority of all experiments").alias("experiment_name"),
-            *evaluate.SUMMARY_COLUMNS[1:], F.current_timestamp().alias("evaluated_at")),
-            "eval_experiment_summary", [CONSENSUS_ID])
+    metrics, _ = _score_as_experiment(
+        spark, tables_dir, votes.drop("voters"), CONSENSUS_ID, "Majority of all experiments")
     return metrics.join(votes.select("patient_id", "voters"), "patient_id").select(
         "experiment_id", "patient_id", "voters", "extracted_codes_array", *evaluate.COUNT_COLUMNS,
         "precision_score", "recall_score", "f1_score")
 
 
+def cascade_experiment(spark: SparkSession, tables_dir: str, first: str = "exp_chunk8_small",
+                       second: str = DEFAULT_REPORT_EXPERIMENT) -> DataFrame:
+    """What asking a cheap model first, and a strong one only about the groups
+    that got no code, would have scored and cost."""
+    store, experiments = _store(spark, "cascade"), read_experiments(spark, tables_dir)
+    log = read_model_replies(spark, tables_dir).where(F.col("experiment_id").isin(first, second))
+    latest = replies.decode_replies(replies.latest_replies(log))
+    codes = store.write(replies.explode_codes(replies.with_results(latest).withColumnRenamed(
+        "member_id", "patient_id")).drop("justification"), "codes")
+    route = store.write(comparisons.cascade_route(log, codes, first, second), "route")
+
+    taken = comparisons.on_route(codes, route, first, second).withColumn("experiment_id", F.lit(CASCADE_ID))
+    sets = evaluate.collect_code_sets(taken).withColumn("experiment_name", F.lit(CASCADE_NAME))
+    _, summary = _score_as_experiment(spark, tables_dir, sets, CASCADE_ID, CASCADE_NAME)
+
+    requests = comparisons.metered(
+        log.withColumnRenamed("member_id", "patient_id"), read_source(spark, tables_dir, "request_usage"),
+        "experiment_id", "patient_id", "batch_group_range")
+    cost = comparisons.cascade_cost(
+        comparisons.on_route(requests, route, first, second), read_source(spark, tables_dir, "model_prices"),
+        experiments, first, second)
+    scores = ["total_records", "total_true_positives", "micro_precision", "micro_recall", "micro_f1", "macro_f1"]
+    # Sums over at most one row, so that a cascade without records scores 0.
+    return route.agg(F.count(F.lit(1)).alias("groups"), F.count_if("escalated").alias("escalated"),
+                     F.count_if("rescued").alias("rescued")) \
+        .join(summary.agg(*[F.sum(c).alias(c) for c in scores]).fillna(0)).join(cost) \
+        .select(F.lit(CASCADE_ID).alias("experiment_id"), "*")
+
+
 def f1_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Micro F1 of every experiment with its uncertainty."""
     metrics = _listed(jobs.record_metrics_job(spark, tables_dir), read_experiments(spark, tables_dir))
