@@ -47,13 +47,20 @@ EVIDENCE = 3
 _PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>"
 
 
-def terms(text: bytes | None) -> list[bytes]:
-    """Lower-case words without punctuation around them."""
-    return [w for x in (text or b"").lower().split() if (w := x.strip(_PUNCTUATION))]
+class TermHashes(WordHashes):
+    """Hashes of words without the punctuation around them; 0 where nothing else is there."""
 
+    def __missing__(self, word: bytes) -> int:
+        bare = word.strip(_PUNCTUATION)
+        value = super().__missing__(bare) if bare else 0
+        self[word] = value
+        return value
 
-def _counts(text: bytes | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(hashes.of(terms(text)), return_counts=True)
+
+def _counts(text: bytes | None, hashes: TermHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct lower-case words of a text and how often it holds each."""
+    found = hashes.of((text or b"").lower().split())
+    return np.unique(found[found != 0], return_counts=True)
 
 
 @dataclass
@@ -107,11 +114,13 @@ class Examples:
             column = self._column[at]
             shared[i, column[column >= 0]] = weights[column >= 0]
             rare = column < 0
-            lists = [slice(a, b) for a, b in zip(self.starts[at[rare]], self.starts[at[rare] + 1])]
-            if lists:
+            starts, stops = self.starts[at[rare]], self.starts[at[rare] + 1]
+            if len(starts):
+                lists = [slice(a, b) for a, b in zip(starts.tolist(), stops.tolist())]
                 found[i] = np.bincount(
                     np.concatenate([self.rows[x] for x in lists]),
-                    np.concatenate([self.values[x] * w for x, w in zip(lists, weights[rare])]), len(self.ids))
+                    np.concatenate([self.values[x] for x in lists]) * np.repeat(weights[rare], stops - starts),
+                    len(self.ids))
         if self.ids:
             self._add_long_lists(shared, found)
         for cosines in found:
@@ -151,7 +160,7 @@ class Examples:
         return (yes + self.base_rate) / (votes + 1)
 
     def scores(self, texts: Sequence[bytes | None]) -> list[tuple[float, list[int]]]:
-        hashes, out = WordHashes(), []
+        hashes, out = TermHashes(), []
         for start in range(0, len(texts), BATCH):
             vectors = [self.vector(*_counts(t, hashes)) for t in texts[start:start + BATCH]]
             for found, cosines in self.nearest(vectors):
@@ -160,7 +169,7 @@ class Examples:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
+    hashes = TermHashes()
     for batch in batches:
         rows = []
         for doc_id, text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
