@@ -8,9 +8,7 @@ from dxlens.functions.codes import (
     normalize_code,
 )
 from dxlens.functions.replies import (
-    reply_payload,
     response_text,
-    strict_parse_json,
     strip_fences,
     variant_array_size,
     variant_string,
@@ -27,9 +25,7 @@ __all__ = [
     "expected_code_array",
     "explicit_codes",
     "normalize_code",
-    "reply_payload",
     "response_text",
-    "strict_parse_json",
     "strip_fences",
     "variant_array_size",
     "variant_string",

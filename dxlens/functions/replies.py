@@ -43,17 +43,6 @@ def wrapped_value(wrapped: Column, ok: Column, path: str = "$[0]", kind: str = "
     return F.when(ok, F.try_variant_get(wrapped, path, kind))
 
 
-def strict_parse_json(text: Column) -> Column:
-    """Parse ``text`` as exactly one JSON value into a VARIANT, else NULL.
-
-    Single-use convenience: it repeats the parse expression, so store
-    :func:`parse_wrapped` in a column when the result is used more than
-    once.
-    """
-    wrapped = parse_wrapped(text)
-    return wrapped_value(wrapped, wrapped_ok(wrapped))
-
-
 def envelope_text(wrapped: Column, ok: Column, raw: Column) -> Column:
     """Reply text out of a parsed envelope.
 
@@ -81,11 +70,6 @@ def strip_fences(text: Column) -> Column:
     return F.regexp_replace(head, r"\s*```\s*$", "")
 
 
-def reply_payload(text: Column) -> Column:
-    """Fence-stripped reply text parsed as one JSON value, NULL on failure."""
-    return strict_parse_json(strip_fences(text))
-
-
 def variant_string(v: Column, path: str) -> Column:
     """Value at ``path`` when it is a JSON string, else NULL."""
     node = F.try_variant_get(v, path, "variant")
