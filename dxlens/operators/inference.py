@@ -1,7 +1,7 @@
 """Getting replies for request groups.
 
 * :func:`complete` sends each prompt to a chat model through a pluggable
-  backend, one call per row, from ``mapInPandas`` tasks.  It is the only
+  backend, one call per row, from ``mapInArrow`` tasks.  It is the only
   Python step of a run; its output must be written before anything reads
   it twice (see ``plans.pipeline``), so that no group is asked twice.
 * :func:`explicit_code_replies` is a model-free answer: the codes written
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,33 +66,37 @@ def complete(prompts: DataFrame, backend_factory: Callable[[], ChatBackend],
     if partitions:
         narrow = narrow.repartition(partitions)
 
-    def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = backend_factory()
 
-        def one(row) -> tuple[str | None, str | None]:
-            if row.user_content is None:
+        def one(batch: pa.RecordBatch, i: int) -> tuple[str | None, str | None]:
+            # A row's texts are read when its call begins, so only open calls hold copies.
+            row = {c: batch[c][i].as_py() for c in cols[2:]}
+            if row["user_content"] is None:
                 return None, "no user message"
-            messages = [{"role": "system", "content": row.system_content},
-                        {"role": "user", "content": row.user_content}]
-            options = {"max_tokens": int(row.max_tokens), "temperature": float(row.temperature)}
+            messages = [{"role": "system", "content": row["system_content"]},
+                        {"role": "user", "content": row["user_content"]}]
+            options = {"max_tokens": int(row["max_tokens"]), "temperature": float(row["temperature"])}
             try:
-                return client.complete(row.model, messages, options), None
+                return client.complete(row["model"], messages, options), None
             except Exception as e:
                 if on_error == "null":
                     return None, f"{type(e).__name__}: {e}"
                 raise
 
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            for pdf in batches:
-                answers = list(pool.map(one, pdf.itertuples(index=False)))
-                out = {"patient_id": pdf["patient_id"],
-                       "batch_group_range": pdf["batch_group_range"],
-                       "llm_raw_response": [a for a, _ in answers],
-                       "error": [e for _, e in answers]}
-                out.update({c: pdf[c] for c in carry})
-                yield pd.DataFrame(out)
-
-    return narrow.mapInPandas(call_partition, schema)
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                answers = list(pool.map(partial(one, batch), range(batch.num_rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["patient_id"], batch["batch_group_range"],
+                     *(pa.array(values, pa.string()) for values in zip(*answers)), *(batch[c] for c in carry)],
+                    ["patient_id", "batch_group_range", "llm_raw_response", "error", *carry])
+                # Let go of this batch before the next one is read.
+                del batch, answers
+
+    return narrow.mapInArrow(call_partition, schema)
 
 
 def _batch_order():
