@@ -1,165 +1,291 @@
 """Katz backoff language model over words, trained and evaluated in tables.
 
-Every run of up to ``ORDER`` words that training has seen keeps a Good-Turing
+Every run of up to three words that training has seen keeps a Good-Turing
 discounted share of its history's probability; the mass set free goes to all
 other words in proportion to their probability after the history without its
-first word.  Backoff weights are computed from sums over all seen runs, so each
-history's distribution adds up to one.  One unknown word stands for all words
-that training lacks.
-
-Writing the recursion out, the log probability of a text is
-
-    sum over words w of       log P(w) + log A(w)     (A: weight as a history)
-  + sum over longer seen runs  log P(w|h) - log A(h) - log P(w|h') + log A(hw)
-
-where h' is h without its first word, so evaluating is looking up numbers.  Frequent words come from a broadcast table
-of bounded size.  All other lookups travel to the part of the model that holds
-them, packed into column blocks: a row for each word would take several times
-the size of the texts.
+first word.  Each history's distribution adds up to one.  One unknown word
+stands for all words that training lacks.
+
+Every word of every text travels once, with its two neighbours, to the part of
+the model that its hash names.  There lie all runs with this word in the middle,
+so a part can weigh its runs and score the texts' words without asking others.
+Only two things come from elsewhere: the counts of rare words that follow, and
+totals over the whole training.  Very frequent words are dealt to several parts
+by the word before them; these parts also get the counts of all that follows.
+
+Frequent words travel as short numbers.  These come from a sample of the texts,
+which shapes only the size of what is sent, never a score.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dxlens.llm.links import rows_by_key
-from dxlens.llm.tables import stored
 from dxlens.llm.words import WordHashes, mixed
-from dxlens.session import scratch_path
 
-# Words in the longest runs.
-ORDER = 3
 # Counts above this are not discounted.
 RELIABLE = 5
 COMMON_WORDS = 1 << 18
-# Words that a task gathers before it sends them, and that one part answers.
-CHUNK, PART = 2_000_000, 3_000_000
+# Bytes of text from which the numbers of frequent words are drawn.
+SAMPLE = 32_000_000
+# Words that a task gathers before it sends them, that one part holds, and from which a word is dealt to more parts.
+CHUNK, PART, SLICE = 1_000_000, 400_000, 400_000
+# A task takes the parts of a group one after the other and answers for all of them at once.
+GROUPS, GROUP = 48, 20
 
 # No word contains a blank, so these hashes belong to none.
-START, END = (xxhash.xxh3_64_intdigest(s) for s in (b" ", b"\n"))
-_NONE = 0
-_LOW = np.uint64((1 << 48) - 1)
-
+START, END, NONE = (np.uint64(xxhash.xxh3_64_intdigest(s)) for s in (b" ", b"\n", b"\t"))
+_FRAME = np.array([0, START, END, NONE], np.uint64)
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+_ASKED = "group int, part int, chunk long, learn boolean, size long, numbers binary, rare binary, ids binary"
+_NOTES = "group int, part int, size long, numbers binary, rare binary"
+_ANSWERS = "chunk long, size long, sums binary, ids binary, tokens long"
+_SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, each cut into planes of bytes, which compress well."""
+    return pa.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes()
+                                for c in columns), codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, size: int, kind) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+def _unpacked(data: bytes, size: int, *kinds) -> list[np.ndarray]:
+    widths = [np.dtype(k).itemsize for k in kinds]
+    raw = np.frombuffer(pa.decompress(data, size * sum(widths), "zstd", asbytes=True), np.uint8)
+    ends = np.cumsum(widths) * size
+    return [np.ascontiguousarray(raw[end - w * size:end].reshape(w, size).T).reshape(-1).view(k)
+            for k, w, end in zip(kinds, widths, ends)]
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed(left + mixed(right))
 
 
-def _low_bytes(keys: np.ndarray) -> bytes:
-    return (keys & _LOW).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _from_low_bytes(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return wide.view(np.uint64)[:, 0]
-
-
-def _runs(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``left, right, owner`` of all runs of 2 to ``ORDER`` words: the keys of a
-    run without its last and without its first word, and the text it is from."""
-    left = np.concatenate([np.r_[np.uint64(START), t] for t in texts])
-    right = np.concatenate([np.r_[t, np.uint64(END)] for t in texts])
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
-    yield left, right, owner
-    for _ in range(2, ORDER):
-        keys, same = _pair_keys(left, right), owner[1:] == owner[:-1]
-        left, right, owner = keys[:-1][same], keys[1:][same], owner[1:][same]
-        yield left, right, owner
-
-
-def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(48)) * np.uint64(parts) >> np.uint64(16)).astype(np.int64)
-
-
-def _summed(left: np.ndarray, right: np.ndarray, n: np.ndarray | None) -> tuple:
-    """Distinct pairs and the sums of their counts, in the order of their keys."""
-    keys = _pair_keys(left, right)
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    n = np.diff(np.r_[first, len(keys)]) if n is None else (
-        np.add.reduceat(n[order], first) if len(first) else n)
-    return left[order][first], right[order][first], n, keys[first]
-
-
-def _texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[dict, np.ndarray]]:
-    hashes = WordHashes()
-    for batch in batches:
-        names = batch.schema.names
-        for values in zip(*(c.to_pylist() for c in batch.columns)):
-            row = dict(zip(names, values))
-            yield row, hashes.of((row[column] or b"").lower().split())
-
-
-def _count(parts: int):
-    """Counts of runs, in blocks for each part of the model and length of run."""
-    def flush(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        runs = [(left, right) for left, right, _ in _runs(texts)]
-        words = runs[0][1]
-        for longer, pairs in enumerate([(np.full(len(words), _NONE, np.uint64), words), *runs]):
-            a, b, n, keys = _summed(*pairs, None)
-            part = _parts(keys, parts)
-            # Keys are sorted, and so are parts; equal histories side by side pack well.
-            bounds = np.searchsorted(part, np.arange(parts + 1))
-            for p, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-                if start < stop:
-                    order = np.argsort(a[start:stop], kind="stable") + start
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p * ORDER + longer], pa.int32()), pa.array([stop - start], pa.int64()),
-                         *(pa.array([_packed(x[order])]) for x in (a, b, n.astype(np.int64)))],
-                        ["part", "size", "left", "right", "n"])
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, where each is first found, and the group of every key."""
+    return np.unique(keys, return_index=True, return_inverse=True)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class _Numbers:
+    """Short numbers of frequent words (0: none), and into how many slices a word is dealt."""
+
+    def __init__(self, words: np.ndarray, slices: np.ndarray):
+        self.words = np.concatenate([_FRAME, words])
+        self.slices = np.concatenate([np.ones(len(_FRAME), np.int64), slices])
+        self.order = np.argsort(self.words[1:]) + 1
+        self.sorted = self.words[self.order]
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        at, found = _find(self.sorted, words)
+        return np.where(found, self.order[at], 0).astype(np.uint32)
+
+    def rare(self, *columns: tuple[np.ndarray, np.ndarray]) -> bytes:
+        return _packed(np.concatenate([words[numbers == 0] for numbers, words in columns]))
+
+    def restored(self, rare: bytes, *columns: np.ndarray) -> list[np.ndarray]:
+        sizes = [int((c == 0).sum()) for c in columns]
+        rest, = _unpacked(rare, sum(sizes), np.uint64)
+        out = []
+        for numbers, words in zip(columns, np.split(rest, np.cumsum(sizes)[:-1])):
+            out.append(self.words[numbers])
+            out[-1][numbers == 0] = words
+        return out
+
+
+def _home(words: np.ndarray, piece: np.ndarray, parts: int) -> np.ndarray:
+    keys = mixed(words + piece.astype(np.uint64))
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _group(part, parts: int):
+    """The group of a part."""
+    return part % max(math.ceil(parts / GROUP), min(parts, GROUPS))
+
+
+def _by_part(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for part in sorted(set(rows["part"].to_pylist())):
+        yield part, rows.filter(pc.equal(rows["part"], part))
+
+
+def _table(rows: list[tuple], *columns: tuple[str, pa.DataType]) -> pa.Table:
+    return pa.table([pa.array(c, k) for c, (_, k) in zip(list(zip(*rows)) or [()] * len(columns), columns)],
+                    names=[name for name, _ in columns])
+
+
+def _bounds(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``part, start, stop`` of each run of equal values."""
+    first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
+    yield from zip(part[first].tolist() if len(part) else [], first, [*first[1:], len(part)])
+
+
+def _frequent_words(docs: DataFrame, size: int) -> _Numbers:
+    share = min(1.0, SAMPLE / max(size, 1))
+    most = COMMON_WORDS
+
+    def most_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                found.update((text or b"").lower().split())
+        top = found.most_common(most)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.array([xxhash.xxh3_64_intdigest(w) for w, _ in top], np.uint64).view(np.int64)),
+             pa.array([n for _, n in top], pa.int64())], ["word", "n"])
+
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    texts = texts if share == 1 else texts.sample(share, seed=1)
+    table = texts.mapInArrow(most_found, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "word").limit(most).toArrow()
+    return _Numbers(table["word"].to_numpy().view(np.uint64),
+                    np.ceil(table["n"].to_numpy() / share / SLICE).astype(np.int64))
+
+
+def _places(parts: int, shared):
+    """Every word with its neighbours, in a block for each part of the model."""
+    def flush(chunk: int, ids: list[int], texts: list[np.ndarray], learn: bool) -> Iterator[pa.RecordBatch]:
+        numbers = shared.value
+        middle = np.concatenate([x for t in texts for x in (_FRAME[1:2], t, _FRAME[2:3])])
+        doc = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(t) + 2 for t in texts])
+        short = numbers.of(middle)
+        # 1, 2 and 3 are the numbers of the start, the end and nothing.
+        left, right = np.r_[NONE, middle[:-1]], np.r_[middle[1:], NONE]
+        short_left, short_right = np.r_[np.uint32(3), short[:-1]], np.r_[short[1:], np.uint32(3)]
+        left[short == 1], short_left[short == 1] = NONE, 3
+        right[short == 2], short_right[short == 2] = NONE, 3
+        part = _home(middle, mixed(left) % numbers.slices[short].astype(np.uint64), parts)
+        order = np.argsort(part.astype(np.uint64) << np.uint64(48) | short.astype(np.uint64) << np.uint64(28)
+                           | np.where(short == 0, middle >> np.uint64(36), np.uint64(0)), kind="stable")
+        rows = []
+        for p, start, stop in _bounds(part[order]):
+            at = order[start:stop]
+            columns = short[at], short_left[at], short_right[at]
+            rows.append((_group(p, parts), p, chunk, learn, len(at),
+                         _packed(np.diff(columns[0], prepend=np.uint32(0)), *columns[1:], doc[at]),
+                         numbers.rare(*zip(columns, (middle[at], left[at], right[at]))),
+                         None if rows else np.array(ids, np.int64).tobytes()))
+        yield from _table(rows, ("group", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("learn", pa.bool_()),
+                          ("size", pa.int64()), ("numbers", pa.binary()), ("rare", pa.binary()), ("ids", pa.binary())
+                          ).to_batches(max_chunksize=1000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for _, words in _texts(batches):
-            waiting.append(words)
-            size += len(words) + 1
-            if size >= CHUNK:
-                yield from flush(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield from flush(waiting)
+        hashes = WordHashes()
+        chunks = count(TaskContext.get().partitionId() << 32)
+        waiting = {True: ([], []), False: ([], [])}
+        sizes = {True: 0, False: 0}
+        for batch in batches:
+            for doc_id, text, learn in zip(*(c.to_pylist() for c in batch.columns)):
+                words = hashes.of((text or b"").lower().split())
+                waiting[learn][0].append(doc_id)
+                waiting[learn][1].append(words)
+                sizes[learn] += len(words) + 2
+                if sizes[learn] >= CHUNK:
+                    yield from flush(next(chunks), *waiting[learn], learn)
+                    waiting[learn], sizes[learn] = ([], []), 0
+        for learn, (ids, texts) in waiting.items():
+            if ids:
+                yield from flush(next(chunks), ids, texts, learn)
     return run
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of one part at a time.  ``order`` is the number of words in a
-    run; its negative says how many such runs have the count ``right``."""
-    for part, rows in rows_by_key(batches, "part"):
-        order = part % ORDER + 1
-        blocks = [[_unpacked(r[c], r["size"], k) for c, k in
-                   (("left", np.uint64), ("right", np.uint64), ("n", np.int64))] for r in rows]
-        left, right, n, keys = _summed(*(np.concatenate(c) for c in zip(*blocks)))
-        yield _ngrams(order, left, right, keys, n)
-        counts = np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2)
-        none = np.zeros(RELIABLE + 2, np.uint64)
-        yield _ngrams(-order, none, np.arange(RELIABLE + 2, dtype=np.uint64), none, counts)
+def _read(numbers: _Numbers, asked: pa.Table, learn: bool | None = None) -> list[np.ndarray]:
+    """The words of a part with their neighbours: three columns of numbers, three of hashes,
+    then the text's place in its chunk and the row."""
+    found = [[np.zeros(0, k)] for k in (*[np.uint32] * 3, *[np.uint64] * 3, np.uint32, np.int32)]
+    for i, row in enumerate(r for b in asked.to_batches() for r in b.to_pylist()):
+        if learn in (None, row["learn"]):
+            middle, left, right, doc = _unpacked(row["numbers"], row["size"], *[np.uint32] * 4)
+            short = np.cumsum(middle, dtype=np.uint32), left, right
+            for column, values in zip(found, (*short, *numbers.restored(row["rare"], *short), doc,
+                                              np.full(len(doc), i, np.int32))):
+                column.append(values)
+    return [np.concatenate(c) for c in found]
+
+
+def _histogram(n: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, ... up to one more than ``RELIABLE``."""
+    return np.bincount(n[(n > 0) & (n <= RELIABLE + 1)], minlength=RELIABLE + 2)
+
+
+def _tally(shared):
+    """Counts of counts, the sum and number of rare words' counts, and the counts of frequent words."""
+    def of(numbers: _Numbers, asked: pa.Table) -> np.ndarray:
+        short, _, _, middle, left, right, _, _ = _read(numbers, asked, True)
+        word = short != 1
+        rare = np.unique(middle[short == 0], return_counts=True)[1]
+        pairs = _pair_keys(left[word], middle[word])
+        longer = right[word] != NONE
+        runs = _pair_keys(pairs[longer], right[word][longer])
+        return np.concatenate([
+            _histogram(rare), *(_histogram(np.unique(k, return_counts=True)[1]) for k in (pairs, runs)),
+            [rare.sum(), len(rare), rare[rare > RELIABLE].sum()],
+            np.bincount(short[(short > 0) & word], minlength=len(numbers.words))]).astype(np.int64)
+
+    def run(asked: pa.Table) -> pa.Table:
+        totals = sum(of(shared.value, rows) for _, rows in _by_part(asked))
+        return pa.table({"one": pa.array([1], pa.int32()), "totals": [_packed(totals)]})
+    return run
 
 
-def _ngrams(order: int, left: np.ndarray, right: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [_signed(left), _signed(right), _signed(keys), pa.array(n.astype(np.int64)),
-         pa.array(np.full(len(n), order, np.int32))], ["left", "right", "key", "n", "order"])
+_HEAD = 3 * (RELIABLE + 2) + 3
+
+
+def _added(shared):
+    def run(tallies: pa.Table) -> pa.Table:
+        size = _HEAD + len(shared.value.words)
+        totals = np.zeros(size, np.int64)
+        for data in tallies["totals"]:
+            totals += _unpacked(data.as_py(), size, np.int64)[0]
+        return pa.table({"size": [size], "numbers": [_packed(totals)]})
+    return run
+
+
+def _followers(parts: int, shared):
+    """Counts of pairs for the parts of their first words: where the second word is rare,
+    or the first one is dealt to several parts."""
+    def of(numbers: _Numbers, asked: pa.Table) -> Iterator[tuple]:
+        short, short_left, _, middle, left, _, _, _ = _read(numbers, asked, True)
+        slices = numbers.slices[short_left]
+        some = np.flatnonzero((short != 1) & ((short == 0) | (slices > 1)))
+        _, first, group = _groups(_pair_keys(left[some], middle[some]))
+        n = np.bincount(group, minlength=len(first))
+        _, of, word = _groups(middle[some])
+        # Only rare words have all their places here; the others' counts are totals.
+        times = np.where(short[some][of] == 0, np.bincount(word, minlength=len(of)), 0)[word[first]]
+        at = some[first]
+        copies = slices[at]
+        piece = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        at, n, times = (np.repeat(x, copies) for x in (at, n, times))
+        part = _home(left[at], piece, parts)
+        order = np.lexsort((short_left[at], part))
+        for p, start, stop in _bounds(part[order]):
+            o = order[start:stop]
+            columns = short_left[at[o]], short[at[o]]
+            yield (_group(p, parts), p, stop - start, _packed(*columns, n[o].astype(np.int64), times[o].astype(np.int64)),
+                   numbers.rare(*zip(columns, (left[at[o]], middle[at[o]]))))
+
+    def run(asked: pa.Table) -> pa.Table:
+        return _table([row for _, rows in _by_part(asked) for row in of(shared.value, rows)], (
+            "group", pa.int32()), ("part", pa.int32()), ("size", pa.int64()), ("numbers", pa.binary()), ("rare", pa.binary()))
+    return run
 
 
 def discounts(counts: dict[int, int]) -> list[float]:
@@ -177,220 +303,216 @@ def discounts(counts: dict[int, int]) -> list[float]:
     return found
 
 
-def _discounted(counts: dict[int, int]) -> Column:
-    factor = F.element_at(F.array(*map(F.lit, discounts(counts))), F.least(
-        F.col("n"), F.lit(RELIABLE)).cast("int"))
-    return F.when(F.col("n") > RELIABLE, F.col("n").cast("double")).otherwise(factor * F.col("n"))
-
-
-class KatzModel:
-    """``words`` (``word, n, log_p, log_a``) and ``longer``, a table ``left, right,
-    key, gain, log_a`` for each length of run from 2 words on, with the numbers
-    that apply to all texts; logarithms have base 10."""
-
-    def __init__(self, texts: DataFrame, total_words: int):
-        spark = texts.sparkSession
-        self.parts = min(1 << 16, max(1, math.ceil(total_words / PART)))
-        path = scratch_path(spark, "ngrams")
-        texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(
-            _count(self.parts), "part int, size long, left binary, right binary, n binary").repartition(
-            self.parts * ORDER, "part").sortWithinPartitions("part").mapInArrow(
-            _merge, "left long, right long, key long, n long, order int").write.partitionBy("order").parquet(path)
-        ngrams = spark.read.schema("left long, right long, key long, n long, order int").parquet(path)
-        shape: dict[int, dict[int, int]] = {-order: {} for order in range(1, ORDER + 1)}
-        for r in ngrams.where("order < 0").groupBy("order", "right").agg(F.sum("n").alias("n")).collect():
-            shape[r["order"]][r["right"]] = r["n"]
-
-        words = ngrams.where("order = 1").select(F.col("right").alias("word"), "n")
-        mass = _discounted(shape[-1])
-        total = words.agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.sum(mass).alias("mass")).first()
-        self.tokens, self.types = total["n"] or 0, total["types"]
-        seen = (total["mass"] or 0.0) / max(self.tokens, 1)
-        unknown = max(1 - seen, 1 / (self.tokens + 1))
-        self.log_unknown = math.log10(unknown)
-        share = (1 - unknown) / seen / self.tokens if seen else 0.0
-        words = words.withColumn("p", mass * F.lit(share))
-
-        # The start precedes a word as often as there are ends.
-        start, end = (int(np.uint64(x).astype(np.int64)) for x in (START, END))
-        times = words.select(F.when(F.col("word") == end, F.lit(start)).otherwise(
-            F.col("word")).alias("left"), F.col("n").alias("times"))
-        lower = words.select(F.col("word").alias("right"), "p")
-        runs, weights = [], []
-        for order in range(2, ORDER + 1):
-            seen_runs = stored(ngrams.where(F.col("order") == order).join(lower, "right").select(
-                "left", "right", "key", "n", "p"), "ngram-runs").withColumn("mass", _discounted(shape[-order]))
-            free = seen_runs.groupBy("left").agg(F.sum("mass").alias("mass"), F.sum("p").alias("p"))
-            free = free.join(times, "left").withColumn("left_over", F.greatest(
-                1 - F.col("mass") / F.col("times"), F.lit(0.5) / F.col("times")))
-            weights.append(stored(free.select(
-                "left", F.log10(F.col("left_over") / (1 - F.col("p"))).alias("log_a"),
-                ((1 - F.col("left_over")) / F.col("mass")).alias("share")), "ngram-weights"))
-            shared = seen_runs.join(weights[-1], "left").withColumn("q", F.col("mass") * F.col("share"))
-            runs.append(shared.select("left", "right", "key", (
-                F.log10("q") - F.col("log_a") - F.log10("p")).alias("gain")))
-            times = seen_runs.select(F.col("key").alias("left"), F.col("n").alias("times"))
-            lower = shared.select(F.col("key").alias("right"), F.col("q").alias("p"))
-        # The longest runs are no histories, nor are those that end a text.
-        self.longer = [r.join(w.select(F.col("left").alias("key"), "log_a"), "key", "left").select(
-            "left", "right", "key", "gain", F.coalesce("log_a", F.lit(0.0)).alias("log_a"))
-            for r, w in zip(runs, weights[1:])] + [runs[-1].withColumn("log_a", F.lit(0.0))]
-        weights = weights[0]
-        self.words = stored(words.join(weights.select(F.col("left").alias("word"), "log_a"), "word", "left").select(
-            "word", "n", F.log10("p").alias("log_p"), F.coalesce("log_a", F.lit(0.0)).alias("log_a")),
-            "ngram-words")
-        first = weights.where(F.col("left") == start).select("log_a").first()
-        last = self.words.where(F.col("word") == end).first()
-        # What the start and the end add to every text.
-        self.log_frame = (first["log_a"] if first else 0.0) + (last["log_p"] if last else self.log_unknown)
-        self.ends = last["n"] if last else 0
-
-
-def _look_up(parts: int, shared, scale: float, log_unknown: float, log_frame: float, ends: int):
-    """Sums of each text over frequent words, and blocks of lookups for the rest."""
-    nothing = pa.array([None], pa.binary())
-
-    def flush(ids: list[int], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        common, numbers = shared.value
-        words = np.concatenate(texts)
-        sizes = np.array([len(t) for t in texts])
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-        known = common[at] == words if len(common) else np.zeros(len(words), bool)
-        # Other words count as unknown here; the model's part adds the difference.
-        values = np.where(known, numbers[0][at], log_unknown) if len(common) else np.full(len(words), log_unknown)
-        counts = np.where(known, numbers[1][at], 0) if len(common) else np.zeros(len(words))
-        ones = np.bincount(owner, minlength=len(texts))
-        sums = np.stack([
-            ones + 1, np.bincount(owner, known, len(texts)) + (ends > 0),
-            np.bincount(owner, np.log10(counts + 1), len(texts)) + math.log10(ends + 1) + (ones + 1) * scale,
-            np.bincount(owner, values, len(texts)) + log_frame])
-        rare = words[~known]
-        runs = [*_runs(texts), (np.full(len(rare), _NONE, np.uint64), rare, owner[~known])]
-        keys = np.concatenate([_pair_keys(left, right) for left, right, _ in runs])
-        owner = np.concatenate([of for _, _, of in runs])
-        part = _parts(keys, parts)
-        order = np.lexsort((owner, part))
-        keys, owner, part = keys[order], owner[order], part[order]
-        bounds = np.searchsorted(part, np.arange(parts + 1))
-        id_bytes = np.array(ids, np.int64)
-        for p, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-            held = pa.array([sums.tobytes()]) if p == ids[0] % parts else nothing
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p], pa.int32()), pa.array([stop - start], pa.int64()),
-                 pa.array([len(ids)], pa.int64()), pa.array([_packed(id_bytes)]),
-                 pa.array([_packed(owner[start:stop].astype(np.int32))]),
-                 pa.array([_low_bytes(keys[start:stop])]), held],
-                ["part", "size", "texts", "ids", "owner", "keys", "sums"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, waiting, size = [], [], 0
-        for row, words in _texts(batches):
-            ids.append(row["doc_id"])
-            waiting.append(words)
-            size += len(words) + 1
-            if size >= CHUNK:
-                yield from flush(ids, waiting)
-                ids, waiting, size = [], [], 0
-        if ids:
-            yield from flush(ids, waiting)
+class Totals:
+    """What all parts of the model share."""
+
+    def __init__(self, totals: np.ndarray):
+        width = RELIABLE + 2
+        self.counts = totals[_HEAD:]
+        shape = totals[:3 * width].reshape(3, width).copy()
+        shape[0] += _histogram(self.counts)
+        self.factors = [np.array([0.0, *discounts(dict(enumerate(s.tolist()))), 1.0]) for s in shape]
+        tokens, types, reliable = totals[3 * width:_HEAD].tolist()
+        self.tokens = tokens + int(self.counts.sum())
+        self.types = types + int((self.counts > 0).sum())
+        reliable += int(self.counts[self.counts > RELIABLE].sum())
+        kept = reliable + float((shape[0] * np.arange(width) * self.factors[0])[:-1].sum())
+        seen = kept / max(self.tokens, 1)
+        self.unknown = max(1 - seen, 1 / (self.tokens + 1))
+        self.share = (1 - self.unknown) / kept if kept else 0.0
+
+    def mass(self, order: int, n: np.ndarray) -> np.ndarray:
+        return n * self.factors[order - 1][np.minimum(n, RELIABLE + 1)]
+
+    def p(self, n: np.ndarray) -> np.ndarray:
+        return np.where(n > 0, self.mass(1, n) * self.share, self.unknown)
+
+
+def _weights(kept: np.ndarray, times: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each history: the share of its seen runs' mass, and the logarithm of its backoff weight."""
+    seen = times > 0
+    times, kept = np.where(seen, times, 1), np.where(seen, kept, 1)
+    left_over = np.maximum(1 - kept / times, 0.5 / times)
+    return (1 - left_over) / kept, np.log10(left_over / np.where(seen, 1 - lower, left_over))
+
+
+class _Part:
+    """The runs around the words of one part."""
+
+    def __init__(self, numbers: _Numbers, totals: Totals, asked: pa.Table, notes: pa.Table):
+        (self.short, _, short_right, self.middle, self.left, self.right, self.doc, self.row) = _read(numbers, asked)
+        learn = np.array(asked["learn"].to_pylist(), bool)[self.row] if len(self.row) else np.zeros(0, bool)
+        known = [[np.zeros(0, k)] for k in (np.uint64, np.uint64, np.int64, np.int64)]
+        self.totals = totals
+        for r in notes.to_pylist():
+            a, b, n, times = _unpacked(r["numbers"], r["size"], np.uint32, np.uint32, np.int64, np.int64)
+            for column, values in zip(known, (*numbers.restored(r["rare"], a, b), n,
+                                              np.where(b > 0, totals.counts[b], times))):
+                column.append(values)
+
+        # Single words, and whether training has seen them after the word before.
+        self.words, first, self.word = _groups(self.middle)
+        self.n = np.where(self.short[first] > 0, totals.counts[self.short[first]],
+                          np.bincount(self.word, learn, len(first)).astype(np.int64))
+        _, _, self.history = _groups(_pair_keys(self.left, self.middle))
+        self.new = np.bincount(self.history, learn)[self.history] == 0 if len(learn) else learn
+
+        # Pairs that begin with this part's words.
+        self.next = np.flatnonzero(self.right != NONE)
+        middle, right, taught = self.middle[self.next], self.right[self.next], learn[self.next]
+        keys, first, self.pair = _groups(_pair_keys(middle, right))
+        n = np.bincount(self.pair, taught, len(first)).astype(np.int64)
+        place = self.next[first]
+        own = (n > 0) & (short_right[place] > 0) & (numbers.slices[self.short[place]] == 1)
+        for column, values in zip(known, (middle[first], right[first], n, totals.counts[short_right[place]])):
+            column.append(values[own])
+        before, after, n, times = (np.concatenate(c) for c in known)
+        # Two slices of one word may lie in the same part.
+        seen, first = np.unique(_pair_keys(before, after), return_index=True)
+        self.before, self.after, n, times = (x[first] for x in (before, after, n, times))
+        heads, _, head = _groups(self.before)
+        kept = totals.mass(2, n)
+        share, back = _weights(*(np.bincount(head, x, len(heads)) for x in (kept, n, totals.p(times))))
+        self.q = kept * share[head]
+        self.gain = np.log10(self.q) - back[head] - np.log10(totals.p(times))
+        at, found = _find(heads, self.words)
+        self.back = np.where(found, back[at], 0.0) if len(heads) else np.zeros(len(self.words))
+        at, found = _find(seen, keys)
+        q = np.where(found, self.q[at], 0.0) if len(seen) else np.zeros(len(keys))
+        pairs = np.where(q > 0, np.log10(np.where(q > 0, q, 1)), self.back[self.word[place]])
+
+        # Runs of three words around them.
+        self.values = pairs[self.pair]
+        inner = np.flatnonzero(self.short[self.next] != 1)
+        place = self.next[inner]
+        _, first, run = _groups(_pair_keys(self.history[place].astype(np.uint64), self.right[place]))
+        n = np.bincount(run, taught[inner], len(first)).astype(np.int64)
+        history, pair = self.history[place[first]], self.pair[inner[first]]
+        kept = totals.mass(3, n)
+        share, back = _weights(*(np.bincount(history, x, len(self.middle)) for x in (kept, n, np.where(n > 0, q[pair], 0))))
+        values = np.where(n > 0, np.log10(np.where(n > 0, kept * share[history], 1)), back[history] + pairs[pair])
+        self.values[inner] = values[run]
+
+
+def _parts(numbers: _Numbers, asked: pa.Table, notes: pa.Table) -> Iterator[tuple[_Part, pa.Table]]:
+    """The parts of a group, one at a time, with the texts' words that they hold."""
+    if asked.num_rows:
+        shared = pc.is_null(notes["rare"])
+        row = notes.filter(shared).to_pylist()[0]
+        totals = Totals(_unpacked(row["numbers"], row["size"], np.int64)[0])
+        notes = notes.filter(pc.invert(shared))
+        for part, rows in _by_part(asked):
+            yield _Part(numbers, totals, rows, notes.filter(pc.equal(notes["part"], part))), rows
+
+
+def _score(shared):
+    """What a group of parts adds to the sums of each text."""
+    def run(asked: pa.Table, notes: pa.Table) -> pa.Table:
+        found: dict[int, np.ndarray] = {}
+        ids: dict[int, bytes] = {}
+        tokens = 0
+        for part, rows in _parts(shared.value, asked, notes):
+            totals, word = part.totals, part.short != 1
+            tokens = totals.tokens
+            score = np.where(word & part.new, np.log10(totals.p(part.n))[part.word], 0.0)
+            score[part.next] += part.values
+            base = np.where(word, (np.log10(part.n + 1) - math.log10(tokens + totals.types + 1))[part.word], 0.0)
+            known = word & (part.n > 0)[part.word]
+            ends = np.searchsorted(part.row, np.arange(rows.num_rows + 1))
+            for chunk, names, start, stop in zip(rows["chunk"].to_pylist(), rows["ids"].to_pylist(), ends, ends[1:]):
+                of = part.doc[start:stop]
+                sums = np.stack([np.bincount(of, x[start:stop]) for x in (word, known, base, score)])
+                if chunk in found:
+                    small, large = sorted((found[chunk], sums), key=lambda x: x.shape[1])
+                    large[:, :small.shape[1]] += small
+                    sums = large
+                found[chunk] = sums
+                if names is not None:
+                    ids[chunk] = names
+        rows = []
+        for chunk, sums in found.items():
+            docs = np.flatnonzero(sums.any(axis=0))
+            rows.append((chunk, len(docs), _packed(np.diff(docs, prepend=0).astype(np.uint32), *(
+                s[docs].astype(np.uint32) for s in sums[:2]), *sums[2:, docs]), ids.get(chunk), tokens))
+        return _table(rows, ("chunk", pa.int64()), ("size", pa.int64()), ("sums", pa.binary()), ("ids", pa.binary()),
+                      ("tokens", pa.int64()))
     return run
 
 
-_SUMS = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
-_ANSWER = pa.schema([(c, pa.int64() if c == "doc_id" else pa.float64()) for c in _SUMS])
-
-
-def _numbers(parts: int):
-    """The model's numbers (``key, gain, n``), in blocks for each of its parts."""
-    def flush(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, gains, counts = (np.concatenate([b[c].to_numpy() for b in waiting]) for c in ("key", "gain", "n"))
-        part = _parts(keys.view(np.uint64), parts)
-        order = np.argsort(part, kind="stable")
-        bounds = np.searchsorted(part[order], np.arange(parts + 1))
-        for p, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-            if start < stop:
-                at = order[start:stop]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p], pa.int32()), pa.array([stop - start], pa.int64()),
-                     pa.array([_low_bytes(keys.view(np.uint64)[at])]), pa.array([gains[at].tobytes()]),
-                     pa.array([_packed(counts[at])])], ["part", "size", "keys", "gains", "counts"])
+def _finish(answers: pa.Table) -> pa.Table:
+    """The scores of the texts of one chunk."""
+    ids = np.frombuffer(next(x for x in answers["ids"].to_pylist() if x is not None), np.int64)
+    sums = np.zeros((4, len(ids)))
+    for size, data in zip(answers["size"].to_pylist(), answers["sums"].to_pylist()):
+        docs, *values = _unpacked(data, size, *[np.uint32] * 3, float, float)
+        sums[:, np.cumsum(docs)] += values
+    return pa.table({"doc_id": ids, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
+                     "train_tokens": np.full(len(ids), answers["tokens"][0].as_py()), "base_score": sums[2],
+                     "score": sums[3]})
+
+
+class _Dealt:
+    """Texts (``doc_id, text, learn``) dealt to the parts of a model."""
+
+    def __init__(self, docs: DataFrame, total_words: int | None = None):
+        spark = docs.sparkSession
+        size = docs.agg(F.sum(F.octet_length("text") + 12).alias("n")).first()["n"] or 0
+        # Words are at least one byte and a blank; parts need no better estimate.
+        self.parts = min(1 << 16, max(1, math.ceil((total_words or size / 6) / PART)))
+        self.shared = spark.sparkContext.broadcast(_frequent_words(docs, size))
+        self.asked = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "learn").mapInArrow(
+            _places(self.parts, self.shared), _ASKED).groupBy("group")
+        self.totals = self.asked.applyInArrow(_tally(self.shared), "one int, totals binary").groupBy(
+            "one").applyInArrow(_added(self.shared), "size long, numbers binary")
+        groups = max(_group(part, self.parts) for part in range(self.parts)) + 1
+        everywhere = spark.range(groups).select(F.col("id").cast("int").alias("group"), F.lit(0).alias("part")).crossJoin(
+            F.broadcast(self.totals)).withColumn("rare", F.lit(None).cast("binary"))
+        self.notes = self.asked.applyInArrow(_followers(self.parts, self.shared), _NOTES).union(everywhere).groupBy("group")
+
+    def each_part(self, function, schema: str) -> DataFrame:
+        return self.asked.cogroup(self.notes).applyInArrow(function, schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += len(batch)
-            if size >= CHUNK:
-                yield from flush(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield from flush(waiting)
-    return run
 
+class KatzModel:
+    """The model as tables: ``words`` (``word, n, log_p, log_a``) and, in ``longer``, the seen
+    pairs (``left, right, gain``); logarithms have base 10.  After a word, another one has the
+    log probability ``log_p`` plus the first one's ``log_a``, plus ``gain`` where the pair was seen."""
 
-def _answer(model: pa.Table, asked: pa.Table) -> pa.Table:
-    """What one part of the model adds to the sums of each text."""
-    blocks = [(_from_low_bytes(r["keys"]), np.frombuffer(r["gains"], float), _unpacked(r["counts"], r["size"], np.int64))
-              for r in model.to_pylist()]
-    keys, gains, counts = map(np.concatenate, zip(*blocks)) if blocks else (np.zeros(0, np.uint64),) * 3
-    order = np.argsort(keys)
-    keys, gains, counts = keys[order], gains[order], counts[order]
-    out = []
-    for row in (r for batch in asked.to_batches() for r in batch.to_pylist()):
-        n = row["texts"]
-        ids = _unpacked(row["ids"], n, np.int64)
-        sums = np.zeros((4, n)) if row["sums"] is None else np.frombuffer(row["sums"], float).reshape(4, n).copy()
-        if row["size"] and len(keys):
-            wanted = _from_low_bytes(row["keys"])
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = np.flatnonzero(keys[at] == wanted)
-            owner, at = _unpacked(row["owner"], row["size"], np.int32)[hit], at[hit]
-            sums[1] += np.bincount(owner, counts[at] > 0, n)
-            sums[2] += np.bincount(owner, np.log10(counts[at] + 1), n)
-            sums[3] += np.bincount(owner, gains[at], n)
-        some = sums.any(axis=0)
-        out.append(pa.table([pa.array(ids[some]), *(pa.array(s[some]) for s in sums)], schema=_ANSWER))
-    return pa.concat_tables(out) if out else _ANSWER.empty_table()
-
-
-def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        words = b["word"].to_numpy().view(np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [_signed(_pair_keys(np.full(len(words), _NONE, np.uint64), words)), b["gain"], b["n"]], ["key", "gain", "n"])
+    def __init__(self, texts: DataFrame, total_words: int):
+        dealt = _Dealt(texts.select("doc_id", "text", F.lit(True).alias("learn")), total_words)
+        shared = dealt.shared
+        totals = dealt.totals.first()
+        size = _HEAD + len(shared.value.words)
+        self.log_unknown = math.log10(Totals(
+            _unpacked(totals["numbers"], size, np.int64)[0] if totals else np.zeros(size, np.int64)).unknown)
+
+        def words(asked: pa.Table, notes: pa.Table) -> pa.Table:
+            found = [pa.schema({"word": pa.int64(), "n": pa.int64(), "log_p": pa.float64(), "log_a": pa.float64()}).empty_table()]
+            for part, _ in _parts(shared.value, asked, notes):
+                some = part.words != START
+                found.append(pa.table({"word": part.words[some].view(np.int64), "n": part.n[some], "log_p": np.log10(
+                    part.totals.p(part.n))[some], "log_a": part.back[some]}))
+            return pa.concat_tables(found)
+
+        def pairs(asked: pa.Table, notes: pa.Table) -> pa.Table:
+            found = [pa.schema({"left": pa.int64(), "right": pa.int64(), "gain": pa.float64()}).empty_table()]
+            found += [pa.table({"left": part.before.view(np.int64), "right": part.after.view(np.int64), "gain": part.gain})
+                      for part, _ in _parts(shared.value, asked, notes)]
+            return pa.concat_tables(found)
+
+        # Words that are dealt to several parts come from each of them.
+        self.words = dealt.each_part(words, "word long, n long, log_p double, log_a double").dropDuplicates(["word"])
+        self.longer = [dealt.each_part(pairs, "left long, right long, gain double").dropDuplicates(["left", "right"])]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every text.
 
-    Rows where ``training`` holds teach the model.  ``doc_id`` is a unique
-    integer; a null text counts as empty.  ``base_score`` is the add-one estimate
+    Rows where ``training`` holds teach the model.  ``doc_id`` is an integer;
+    texts that share one are added up.  A null text counts as empty.  ``base_score`` is the add-one estimate
     from single words.
     """
-    spark = docs.sparkSession
-    # Words are at least one byte and a blank; parts need no better estimate.
-    size = docs.agg(F.sum(F.octet_length("text") / 6 + 1).alias("n")).first()["n"] or 0
-    model = KatzModel(docs.where(training), int(size))
-    common = model.words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
-    table = common.select("word", (F.col("log_p") + F.col("log_a")).alias("u"), "n").toArrow()
-    words = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    shared = spark.sparkContext.broadcast((words[order], [
-        table[c].to_numpy()[order] for c in ("u", "n")]))
-    part = _look_up(model.parts, shared, -math.log10(model.tokens + model.types + 1),
-                    model.log_unknown, model.log_frame, model.ends)
-    asked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        part, "part int, size long, texts long, ids binary, owner binary, keys binary, sums binary")
-    words = model.words.select("word", (F.col("log_p") + F.col("log_a") - F.lit(model.log_unknown)).alias("gain"), "n")
-    numbers = words.mapInArrow(_word_keys, "key long, gain double, n long")
-    for runs in model.longer:
-        numbers = numbers.union(runs.select("key", F.col("gain") + F.col("log_a"), F.lit(0).cast("long")))
-    answers = numbers.mapInArrow(
-        _numbers(model.parts), "part int, size long, keys binary, gains binary, counts binary").groupBy("part").cogroup(
-        asked.groupBy("part")).applyInArrow(_answer, ", ".join(
-            f"{c} {'long' if c == 'doc_id' else 'double'}" for c in _SUMS))
-    return answers.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in _SUMS[1:]]).select(
-        "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"),
-        F.col("n_known").cast("long").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    dealt = _Dealt(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learn")))
+    scores = dealt.each_part(_score(dealt.shared), _ANSWERS).groupBy("chunk").applyInArrow(_finish, _SCORES)
+    return scores.groupBy("doc_id").agg(*[
+        (F.max if c == "train_tokens" else F.sum)(c).alias(c) for c in scores.columns[1:]])

@@ -8,12 +8,14 @@ import random
 import zlib
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from dxlens.llm import chat, jaccard, katz, mixing, packing, quality, toxicity, url_templates, vectors, warc
 from dxlens.llm.links import Forest, components
+from dxlens.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -391,6 +393,40 @@ def test_archive_round_trip_and_salvage(spark):
             assert [o for o, _, _ in read] == [0, *np.cumsum([n for _, n, _ in read])[:-1]]
 
 
+def test_katz_scores_do_not_depend_on_how_words_are_dealt(spark, docs, monkeypatch):
+    from pyspark.sql import functions as F
+    scores = lambda: {r.doc_id: tuple(r)[1:] for r in katz.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    whole = scores()
+    # Most words are rare now, and frequent ones lie in several parts.
+    for name, value in (("COMMON_WORDS", 50), ("PART", 1_000), ("SLICE", 20)):
+        monkeypatch.setattr(katz, name, value)
+    dealt = scores()
+    assert dealt.keys() == whole.keys()
+    for i, values in whole.items():
+        assert dealt[i] == pytest.approx(values, rel=1e-9)
+
+
+def test_katz_adds_up_texts_with_one_id(spark):
+    from pyspark.sql import functions as F
+    docs = spark.createDataFrame([(1, "a b a", "en", "a", 0), (1, "b", "en", "a", 0), (2, None, "en", "a", 0)], DOCS)
+    assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in katz.score_texts(
+        docs.repartition(3), F.lit(True)).collect()} == {1: (6, 6, 7), 2: (1, 1, 7)}
+
+
+def test_katz_sends_few_bytes_for_a_word_and_stores_no_runs(spark):
+    from pyspark.sql import functions as F
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, words(rng, 5_000), "en", "a", 0) for i in range(40)], DOCS).coalesce(1)
+    folder = Path(checkpoint_dir(spark).removeprefix("file://"))
+    before = set(folder.glob("*"))
+    assert katz.score_texts(docs, F.lit(True)).count() == 40
+    assert set(folder.glob("*")) == before
+    dealt = katz._Dealt(docs.withColumn("learn", F.lit(True)))
+    sent = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(True).alias("learn")).mapInArrow(
+        katz._places(dealt.parts, dealt.shared), katz._ASKED)
+    assert sent.agg(F.sum(F.octet_length("numbers") + F.octet_length("rare"))).first()[0] < 8 * 200_000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert jaccard.linked_documents(docs).collect() == []
