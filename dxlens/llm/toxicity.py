@@ -9,19 +9,20 @@ known word get the share of toxic examples.
 
 Spark counts and weighs the words and writes the index to the shared folder, from
 which each task loads it.  It consists of inverted lists: an entry for each word
-and example.  The long lists are cut into blocks of examples, of which the greatest
-values are known, so that blocks that cannot hold a nearest example are skipped.
-The search is exact.
+and example.  The long lists form a matrix, which is multiplied in single precision
+for many texts at once; examples that can be among the nearest are then completed in
+double precision.  The search is exact.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import InitVar, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +38,17 @@ MIN_LIFT = 4.0
 MIN_ERRORS = 5.0
 TOXIC_WEIGHT = 10.0
 NEIGHBOURS = 25
-# Lists with a larger share of the examples are cut into blocks.
+# Lists with a larger share of the examples are kept as rows of a matrix.
 FREQUENT = 0.1
-BLOCK = 128
+# Examples that are weighed or multiplied at a time.
+BLOCK = 2_048
 BATCH = 128
+# Sums in single precision are nearer to the cosine than this.
+ROUNDING = 1e-4
 # Examples that are scored to calibrate the votes, at most.
 CALIBRATED = 4_000
 EVIDENCE = 3
+_ENTRY = np.dtype([("row", np.int32), ("value", np.float32)])
 _PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|<>"
 
 
@@ -51,9 +56,10 @@ class TermHashes(WordHashes):
     """Hashes of words without the punctuation around them; 0 where nothing else is there."""
 
     def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
         bare = word.strip(_PUNCTUATION)
-        value = super().__missing__(bare) if bare else 0
-        self[word] = value
+        value = self[word] = xxhash.xxh3_64_intdigest(bare) if bare else 0
         return value
 
 
@@ -63,6 +69,11 @@ def _counts(text: bytes | None, hashes: TermHashes) -> tuple[np.ndarray, np.ndar
     return np.unique(found[found != 0], return_counts=True)
 
 
+def _least(cosines: np.ndarray) -> float:
+    """The cosine that the nearest examples reach."""
+    return np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
+
+
 @dataclass
 class Examples:
     """Distinct example vectors with their votes.
@@ -73,28 +84,30 @@ class Examples:
 
     words: np.ndarray
     weights: np.ndarray
-    starts: np.ndarray
-    rows: np.ndarray
-    values: np.ndarray
+    starts: InitVar[np.ndarray]
+    rows: InitVar[np.ndarray]
+    values: InitVar[np.ndarray]
     toxic: np.ndarray
     votes: np.ndarray
     ids: list[int]
     base_rate: float
     _column: np.ndarray = field(init=False)
     _matrix: np.ndarray = field(init=False)
-    _greatest: np.ndarray = field(init=False)
-    _blocks: np.ndarray = field(init=False)
-
-    def __post_init__(self):
-        frequent = np.flatnonzero(np.diff(self.starts) > FREQUENT * len(self.ids))
-        self._column = np.full(len(self.words), -1)
-        self._column[frequent] = np.arange(len(frequent))
-        self._matrix = np.zeros((len(frequent), len(self.ids)))
-        for i, word in enumerate(frequent):
-            at = slice(self.starts[word], self.starts[word + 1])
-            self._matrix[i, self.rows[at]] = self.values[at]
-        self._blocks = np.arange(0, len(self.ids), BLOCK)
-        self._greatest = np.maximum.reduceat(self._matrix, self._blocks, axis=1) if self.ids else self._matrix
+    _lists: np.ndarray = field(init=False)
+    _starts: np.ndarray = field(init=False)
+
+    def __post_init__(self, starts: np.ndarray, rows: np.ndarray, values: np.ndarray):
+        lengths = np.diff(starts)
+        frequent = lengths > FREQUENT * len(self.ids)
+        self._column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self._matrix = np.zeros((int(frequent.sum()), len(self.ids)), np.float32)
+        listed = np.repeat(frequent, lengths)
+        self._matrix[np.repeat(self._column[frequent], lengths[frequent]), rows[listed]] = values[listed]
+        # The other lists follow each other, an example's position and value side by side.
+        entries = np.empty(int((~listed).sum()), _ENTRY)
+        entries["row"], entries["value"] = rows[~listed], values[~listed]
+        self._lists = entries.view(np.int64)
+        self._starts = np.r_[0, np.cumsum(np.where(frequent, 0, lengths))]
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of a text's known words, as a unit vector."""
@@ -108,61 +121,56 @@ class Examples:
     def nearest(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Examples and cosines for each vector, nearest first: as many as hold
         ``NEIGHBOURS`` votes, and all ties with the last."""
-        shared = np.zeros((len(vectors), len(self._matrix)))
-        found = np.zeros((len(vectors), len(self.ids)))
-        for i, (at, weights) in enumerate(vectors):
+        for (at, weights), near in zip(vectors, self._from_long_lists(vectors)):
             column = self._column[at]
-            shared[i, column[column >= 0]] = weights[column >= 0]
-            rare = column < 0
-            starts, stops = self.starts[at[rare]], self.starts[at[rare] + 1]
-            if len(starts):
-                lists = [slice(a, b) for a, b in zip(starts.tolist(), stops.tolist())]
-                found[i] = np.bincount(
-                    np.concatenate([self.rows[x] for x in lists]),
-                    np.concatenate([self.values[x] for x in lists]) * np.repeat(weights[rare], stops - starts),
-                    len(self.ids))
-        if self.ids:
-            self._add_long_lists(shared, found)
-        for cosines in found:
-            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
-            found = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-6))
-            found = found[np.lexsort((found, -cosines[found].round(9)))]
+            rare, common = column < 0, column >= 0
+            cosines = self._from_short_lists(at[rare], weights[rare])
+            near += cosines
+            found = np.flatnonzero((near > 0) & (near >= _least(near) - ROUNDING))
+            # Only these can be among the nearest; their cosines are completed in double precision.
+            cosines = cosines[found] + weights[common] @ self._matrix[column[common][:, None], found]
+            close = cosines >= _least(cosines) - 1e-6
+            found, cosines = found[close], cosines[close]
+            order = np.lexsort((found, -cosines.round(9)))
+            found, cosines = found[order], cosines[order]
             enough = np.flatnonzero(np.cumsum(self.votes[found]) >= NEIGHBOURS)
             if len(enough):
-                found = found[cosines[found] >= cosines[found[enough[0]]] - 1e-6]
-            yield found, cosines[found]
-
-    def _add_long_lists(self, shared: np.ndarray, found: np.ndarray) -> None:
-        """Complete the cosines that can be among the nearest; all others become zero."""
-        most = np.maximum.reduceat(found, self._blocks, axis=1) + shared @ self._greatest
-        wanted = np.zeros(most.shape, bool)
-        wanted[np.arange(len(most)), most.argmax(axis=1)] = True
-
-        def complete(blocks: np.ndarray) -> None:
-            for block in np.flatnonzero(blocks.any(axis=0)):
-                texts, at = np.flatnonzero(blocks[:, block]), slice(self._blocks[block], self._blocks[block] + BLOCK)
-                found[texts, at] += shared[texts] @ self._matrix[:, at]
-
-        complete(wanted)
-        # The examples of the best block say how near the others must be.
-        best = found[np.arange(len(most))[:, None], np.minimum(
-            self._blocks[most.argmax(axis=1)][:, None] + np.arange(BLOCK), len(self.ids) - 1)]
-        size = np.minimum(BLOCK, len(self.ids) - self._blocks[most.argmax(axis=1)])
-        least = np.where(size < BLOCK, 0, np.partition(best, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS])
-        more = (most >= least[:, None] - 1e-6) & ~wanted
-        complete(more)
-        skipped = ~(more | wanted)
-        found[np.repeat(skipped, BLOCK, axis=1)[:, :len(self.ids)]] = 0
+                close = cosines >= cosines[enough[0]] - 1e-6
+                found, cosines = found[close], cosines[close]
+            yield found, cosines
+
+    def _from_short_lists(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the rare words add to the cosine of each example."""
+        starts, stops = self._starts[at], self._starts[at + 1]
+        if not len(at):
+            return np.zeros(len(self.ids))
+        entries = np.concatenate([self._lists[a:b] for a, b in zip(starts.tolist(), stops.tolist())]).view(_ENTRY)
+        sums = np.repeat(weights, stops - starts)
+        sums *= entries["value"]
+        return np.bincount(entries["row"], sums, len(self.ids))
+
+    def _from_long_lists(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent words add to the cosine of each vector and example, in single precision."""
+        shared = np.zeros((len(vectors), len(self._matrix)), np.float32)
+        for i, (at, weights) in enumerate(vectors):
+            column = self._column[at]
+            shared[i, column[column >= 0]] = weights[column >= 0]
+        used = np.flatnonzero(shared.any(axis=0))
+        shared, sums = shared[:, used], np.empty((len(vectors), len(self.ids)), np.float32)
+        for start in range(0, len(self.ids), BLOCK):
+            block = slice(start, start + BLOCK)
+            sums[:, block] = shared @ self._matrix[used, block]
+        return sums
 
     def votes_for(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes, drawn to the share among all examples."""
         yes, votes = (float(cosines ** 2 @ x[found]) for x in (self.toxic, self.votes))
         return (yes + self.base_rate) / (votes + 1)
 
-    def scores(self, texts: Sequence[bytes | None]) -> list[tuple[float, list[int]]]:
+    def scores(self, texts: pa.Array) -> list[tuple[float, list[int]]]:
         hashes, out = TermHashes(), []
         for start in range(0, len(texts), BATCH):
-            vectors = [self.vector(*_counts(t, hashes)) for t in texts[start:start + BATCH]]
+            vectors = [self.vector(*_counts(t, hashes)) for t in texts[start:start + BATCH].to_pylist()]
             for found, cosines in self.nearest(vectors):
                 out.append((self.votes_for(found, cosines), [self.ids[i] for i in found[:EVIDENCE]]))
         return out
@@ -212,31 +220,44 @@ class ExampleIndex:
 
 
 def _assembled(examples: str, words: str, base_rate: float) -> Examples:
-    """The index from the stored examples and weighted words, a bounded number of each."""
+    """The index from the stored examples and weighted words, a bounded number of each.
+
+    Words are looked up and weighed for some examples at a time, so that memory holds
+    little more than the index.
+    """
     table = read_shared(words)
     known, weights = table["word"].to_numpy().view(np.uint64), table["weight"].to_numpy()
     order = np.argsort(known)
     known, weights = known[order], weights[order]
     table = read_shared(examples).sort_by("doc_id")
-    sizes = np.array([len(w) // 8 for w in table["words"].to_pylist()], np.int64)
-    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    at = np.searchsorted(known, np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)).astype(np.int32)
-    values = (1 + np.log(np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32))) * weights[at]
-    if len(sizes):
+    found, counted, parts = [], np.zeros(len(known), np.int64), range(0, table.num_rows, BLOCK)
+    for start in parts:
+        part = table.slice(start, BLOCK)
+        hashes, counts = (part[c].to_pylist() for c in ("words", "counts"))
+        sizes = np.array([len(w) // 8 for w in hashes], np.int64)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.searchsorted(known, np.frombuffer(b"".join(hashes), np.uint64)).astype(np.int32)
+        values = (1 + np.log(np.frombuffer(b"".join(counts), np.int32))) * weights[at]
         values /= np.sqrt(np.bincount(rows, values ** 2))[rows]
-        # Texts whose strongest common word is the same, as in one language, share blocks.
-        common = np.where(np.bincount(at, minlength=len(known))[at] > FREQUENT * len(sizes), values, 0)
+        counted += np.bincount(at, minlength=len(known))
+        found.append((sizes, at, values.astype(np.float32)))
+    table, marks = table.select(["doc_id", "toxic", "votes"]), []
+    for sizes, at, values in found:
+        # Texts whose strongest common word is the same, as in one language, stand together.
+        common = np.where(counted[at] > FREQUENT * table.num_rows, values, 0)
         first = np.r_[0, np.cumsum(sizes)[:-1]]
-        strongest = np.maximum.reduceat(common, first)
-        mark = np.minimum.reduceat(np.where((common == strongest[rows]) & (common > 0), at, len(known)), first)
-        order, place = np.argsort(mark, kind="stable"), np.empty(len(sizes), np.int32)
-        place[order] = np.arange(len(sizes))
-        table, rows = table.take(order), place[rows]
+        strongest = np.repeat(np.maximum.reduceat(common, first), sizes)
+        marks.append(np.minimum.reduceat(np.where((common == strongest) & (common > 0), at, len(known)), first))
+    sizes, at, values = (np.concatenate(x) for x in zip(*found)) if found else (
+        np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
+    del found
+    order, place = np.argsort(np.concatenate([np.zeros(0, np.int64), *marks]), kind="stable"), np.empty(len(sizes), np.int32)
+    place[order] = np.arange(len(sizes), dtype=np.int32)
+    table, rows = table.take(order), np.repeat(place, sizes)
     lists = np.argsort(at, kind="stable")
-    starts = np.searchsorted(at[lists], np.arange(len(known) + 1))
     toxic, votes = (table[c].to_numpy().astype(float) for c in ("toxic", "votes"))
-    return Examples(known, weights, starts, rows[lists],
-                    values[lists].astype(np.float32), toxic, votes, table["doc_id"].to_pylist(), base_rate)
+    return Examples(known, weights, np.r_[0, np.cumsum(counted)], rows[lists], values[lists], toxic, votes,
+                    table["doc_id"].to_pylist(), base_rate)
 
 
 def _written(spark: SparkSession, examples: str, words: str, base_rate: float) -> ExampleIndex:
@@ -331,7 +352,7 @@ def score_documents(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         examples = index.load()
         for texts in batches:
-            found = examples.scores(texts.to_pylist())
+            found = examples.scores(texts)
             yield pa.StructArray.from_arrays(
                 [pa.array([index.probability(s) for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], ["score", "evidence"])

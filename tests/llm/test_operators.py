@@ -221,6 +221,16 @@ def test_nearest_examples_are_exact():
         assert set(next(examples.nearest([(at, weights)]))[0]) >= set(np.flatnonzero((cosines > least + 1e-5) & (cosines > 0)))
 
 
+def test_each_word_is_remembered_once_without_its_punctuation():
+    hashes = toxicity.TermHashes()
+    bare, quoted, marks = hashes.of([b"word", b'"word",', b"..."])
+    assert bare == quoted != 0 == marks
+    assert len(hashes) == 3
+    hashes = toxicity.TermHashes()
+    hashes.of([b"(word)"])
+    assert len(hashes) == 1
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, rng.randrange(1, 400)), "en", s, 0)
