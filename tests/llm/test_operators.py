@@ -15,6 +15,7 @@ import pytest
 
 from dxlens.llm import chat, jaccard, katz, mixing, packing, quality, toxicity, url_templates, vectors, warc
 from dxlens.llm.links import Forest, components
+from dxlens.llm.words import WordHashes
 from dxlens.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -221,6 +222,13 @@ def test_nearest_examples_are_exact():
         assert set(next(examples.nearest([(at, weights)]))[0]) >= set(np.flatnonzero((cosines > least + 1e-5) & (cosines > 0)))
 
 
+def test_few_words_are_remembered_at_a_time():
+    hashes = WordHashes()
+    found = hashes.of([b"%d" % i for i in range(150_000)])
+    assert len(hashes) <= 100_000
+    assert (hashes.of([b"0", b"149999"]) == found[[0, -1]]).all()
+
+
 def test_each_word_is_remembered_once_without_its_punctuation():
     hashes = toxicity.TermHashes()
     bare, quoted, marks = hashes.of([b"word", b'"word",', b"..."])
