@@ -143,3 +143,18 @@ def test_erased_patients_leave_no_trace(spark):
     log = read_model_replies(spark, folder).where(~F.col("member_id").isin(gone))
     refresh.merge_replies(rest, replies.latest_replies(log), truth, read_experiments(spark, folder))
     assert rows(store.read("eval_experiment_summary")) == rows(rest.read("eval_experiment_summary"))
+
+
+def test_an_erasure_leaves_files_of_other_patients_alone(spark):
+    folder = data_dir("sf0.001")
+    store = ResultStore(spark, scratch_path(spark, "erase-test"))
+    jobs.replay(spark, folder, ["exp_chunk8_large"], store, history=True)
+    with store.change() as change:
+        change.write(change.read("llm_sp_results").repartition(20, "patient_id"), "llm_sp_results", ["exp_chunk8_large"])
+
+    def files():
+        return {r[0] for r in store.read("llm_sp_results").select("_metadata.file_path").distinct().collect()}
+
+    before = files()
+    refresh.erase_patients(store, [store.read("llm_sp_results").first().patient_id])
+    assert len(before) > 5 and len(before - files()) == 1
